@@ -7,7 +7,7 @@ product or payment method is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulso.functions import casts, time
@@ -104,25 +104,27 @@ def product_partials(curated: DataFrame, by: tuple[str, ...] = ("fecha",)) -> Da
 
 
 def merge_product_partials(partials: DataFrame) -> DataFrame:
-    """The product mart from its pieces (Chan's parallel moments)."""
-    totals = partials.groupBy("producto").agg(
+    """The product mart from its pieces (Chan's parallel moments).
+
+    The pieces are few (dates x products), so the per-product mean is a
+    window over them, followed by one aggregation.
+    """
+    w = Window.partitionBy("producto")
+    pieces = partials.withColumn("_mean", F.sum(F.col("mean_d") * F.col("n")).over(w) / F.sum("n").over(w))
+    merged = pieces.groupBy("producto").agg(
         F.min("sector").alias("sector"),
-        F.sum("n").alias("n_flujoeventos"),
+        F.sum("n").cast("bigint").alias("n_flujoeventos"),
         F.sum("unidades").cast("bigint").alias("unidades"),
         F.sum("monto_total").cast("decimal(38,9)").alias("monto_total"),
         F.sum("sum_precio").alias("_sum_precio"),
         F.min("precio_min").alias("precio_min"),
         F.max("precio_max").alias("precio_max"),
-        (F.sum(F.col("mean_d") * F.col("n")) / F.sum("n")).alias("_mean"),
+        F.first("_mean").alias("_mean"),
+        F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean_d") - F.col("_mean"), 2)).alias("_m2"),
     )
-    spread = partials.join(totals.select("producto", "_mean"), partials["producto"].eqNullSafe(totals["producto"]), "inner")
-    m2 = spread.groupBy(partials["producto"]).agg(
-        F.sum(F.col("m2") + F.col("n") * F.pow(F.col("mean_d") - F.col("_mean"), 2)).alias("_m2")
-    )
-    merged = totals.join(m2, totals["producto"].eqNullSafe(m2["producto"]), "inner").drop(m2["producto"])
     std = F.when(F.col("n_flujoeventos") > 1, F.sqrt(F.col("_m2") / (F.col("n_flujoeventos") - 1)))
     return merged.select(
-        "producto", "sector", F.col("n_flujoeventos").cast("bigint").alias("n_flujoeventos"), "unidades", "monto_total",
+        "producto", "sector", "n_flujoeventos", "unidades", "monto_total",
         casts.mean_money(F.col("_sum_precio"), F.col("n_flujoeventos")).alias("precio_prom"),
         "precio_min", "precio_max",
         casts.round_money(casts.money_minus(F.col("precio_max"), F.col("precio_min"))).alias("rango_precio"),

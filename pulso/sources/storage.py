@@ -43,6 +43,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def _committed(spark: SparkSession, root: str) -> list[int]:
     fs, hpath = _fs(spark, f"{root}/{_COMMITS}")
     if not fs.exists(hpath):

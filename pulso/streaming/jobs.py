@@ -1,6 +1,78 @@
-"""Streaming jobs (filled in below)."""
+"""Runnable streaming jobs: each streams an input table from the data
+folder to completion (``availableNow``) and returns the final result.
 
-def webhook_ingest_stream(spark, data_dir):
-    raise NotImplementedError
+State, checkpoints and outputs go to a fresh folder under the session's
+shared folder.
+"""
 
-raw_landing_stream = dedup_redeliveries_stream = streaming_minute_mart = streaming_product_mart = webhook_ingest_stream
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulso import config
+from pulso.operators.landing import DEAD_LETTER_SCHEMA
+from pulso.session import new_run_dir
+from pulso.sources import storage, tables
+from pulso.streaming import pipelines as pl
+
+MESSAGE_TABLE_SCHEMA = "request_id string, posicion int, payload string, huella string, ts_ingesta timestamp, fuente string"
+
+
+def webhook_ingest_stream(spark: SparkSession, data_dir: str, source: str = config.DEFAULT_SOURCE_LABEL) -> DataFrame:
+    """Stream request bodies into messages and rejects; return messages."""
+    run = new_run_dir(spark, "webhook_ingest_stream")
+    stream = pl.file_stream(spark, tables.table_path(data_dir, tables.REQUESTS), tables.REQUEST_SCHEMA)
+    query = pl.start_webhook_ingest(stream, f"{run}/mensajes", f"{run}/rechazos", f"{run}/_checkpoint", source)
+    query.awaitTermination()
+    return storage.read_or_empty(spark, f"{run}/mensajes", MESSAGE_TABLE_SCHEMA)
+
+
+def raw_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream broker messages into typed raw and dead letters; return raw."""
+    run = new_run_dir(spark, "raw_landing_stream")
+    stream = pl.file_stream(spark, tables.table_path(data_dir, tables.MESSAGES), tables.MESSAGE_SCHEMA)
+    query = pl.start_raw_landing(stream, f"{run}/eventos_bruto", f"{run}/eventos_bruto_error_records", f"{run}/_checkpoint")
+    query.awaitTermination()
+    return storage.read_or_empty(spark, f"{run}/eventos_bruto", tables.RAW_SCHEMA)
+
+
+def raw_landing_dead_letters(spark: SparkSession, run: str) -> DataFrame:
+    return storage.read_or_empty(spark, f"{run}/eventos_bruto_error_records", DEAD_LETTER_SCHEMA)
+
+
+def dedup_redeliveries_stream(spark: SparkSession, data_dir: str, horizon: str = "10 minutes") -> DataFrame:
+    """Stream messages dropping redeliveries within ``horizon``; return them."""
+    run = new_run_dir(spark, "dedup_redeliveries_stream")
+    stream = pl.file_stream(spark, tables.table_path(data_dir, tables.MESSAGES), tables.MESSAGE_SCHEMA)
+    query = pl.start_redelivery_dedup(stream, f"{run}/mensajes", f"{run}/_checkpoint", horizon)
+    query.awaitTermination()
+    return tables.conform(spark.read.parquet(f"{run}/mensajes"), tables.MESSAGE_SCHEMA)
+
+
+def _stream_marts(spark: SparkSession, data_dir: str, name: str) -> pl.MartState:
+    run = new_run_dir(spark, name)
+    state = pl.MartState(f"{run}/estado")
+    stream = pl.file_stream(spark, tables.table_path(data_dir, tables.RAW), tables.RAW_SCHEMA)
+    pl.start_mart_upkeep(stream, state, f"{run}/_checkpoint").awaitTermination()
+    return state
+
+
+def streaming_minute_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw rows into the minute mart; return it."""
+    state = _stream_marts(spark, data_dir, "streaming_minute_mart")
+    if not storage.table_exists(spark, state.minutes):
+        return spark.createDataFrame([], "minuto timestamp, producto string, n_flujoeventos bigint, monto_total decimal(38,9), precio_prom decimal(38,9)")
+    return pl.streamed_minute_mart(spark, state)
+
+
+def streaming_product_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw rows into the product mart; return it."""
+    state = _stream_marts(spark, data_dir, "streaming_product_mart")
+    if not storage.table_exists(spark, state.products):
+        return spark.createDataFrame(
+            [],
+            "producto string, sector string, n_flujoeventos bigint, unidades bigint, monto_total decimal(38,9), "
+            "precio_prom decimal(38,9), precio_min decimal(38,9), precio_max decimal(38,9), "
+            "rango_precio decimal(38,9), coef_variacion double",
+        )
+    return pl.streamed_product_mart(spark, state)
