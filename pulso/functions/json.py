@@ -138,12 +138,8 @@ def _regex_escape(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() and c != "_" else c for c in text)
 
 
-def member_text(payload: Column, v: Column, key: str) -> Column:
-    """A member's value as text: a string as is, a number with its digits
-    as written, any other value as its JSON text; null when absent or JSON
-    null."""
-    x = field(v, key)
-    kind = json_kind(x)
+def member_text_of(payload: Column, x: Column, kind: Column, key: str) -> Column:
+    """Text of an extracted member ``x`` of kind ``kind`` (see member_text)."""
     token = _number_token(payload, key)
     number_text = F.when(
         (token != "") & (token.try_cast("double") == F.try_variant_get(x, "$", "double")), token
@@ -156,23 +152,26 @@ def member_text(payload: Column, v: Column, key: str) -> Column:
     )
 
 
-def typed_member(payload: Column, v: Column, key: str, target: str) -> Column:
-    """A member converted to a raw column type, null when absent, JSON null
-    or not convertible (see ``member_fits``).
+def member_text(payload: Column, v: Column, key: str) -> Column:
+    """A member's value as text: a string as is, a number with its digits
+    as written, any other value as its JSON text; null when absent or JSON
+    null."""
+    x = field(v, key)
+    return member_text_of(payload, x, json_kind(x), key)
+
+
+def typed_value(payload: Column, x: Column, kind: Column, key: str, target: str) -> Column:
+    """An extracted member ``x`` of kind ``kind`` converted to a raw column
+    type, null when absent, JSON null or not convertible.
 
     ``target`` is one of string, double, bigint, timestamp:
     strings take a JSON string or a number's text; doubles a number or text
     holding a decimal number or nan; bigints an integral number or text of
     sign and digits; timestamps ISO text with optional offset, as UTC.
     """
-    x = field(v, key)
-    kind = json_kind(x)
     text = F.try_variant_get(x, "$", "string")
     if target == "string":
-        return (
-            F.when(kind == "string", text)
-            .when(kind == "number", member_text(payload, v, key))
-        )
+        return F.when(kind == "string", text).when(kind == "number", member_text_of(payload, x, kind, key))
     if target == "double":
         from_text = (
             F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
@@ -188,6 +187,12 @@ def typed_member(payload: Column, v: Column, key: str, target: str) -> Column:
     raise ValueError(f"unsupported target type {target!r}")
 
 
+def typed_member(payload: Column, v: Column, key: str, target: str) -> Column:
+    """The member ``key`` of ``v`` converted to a raw column type."""
+    x = field(v, key)
+    return typed_value(payload, x, json_kind(x), key, target)
+
+
 def member_present(v: Column, key: str) -> Column:
     """True when the member is present and not JSON null."""
     kind = json_kind(field(v, key))

@@ -22,16 +22,28 @@ def trim_ws(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
+# Marks a space inserted after a word boundary, removed again after
+# ``initcap``; text that already holds it takes the token-by-token path.
+_MARK = "\ue000"
+
+
 def title_case(col: Column) -> Column:
     """Lower-case the text, then upper-case the first letter of every word.
 
     A word starts after any character that is not a letter, digit or
     apostrophe, so ``luis-felipe`` becomes ``Luis-Felipe`` and ``o'neil``
     becomes ``O'neil``. Empty text stays empty; null stays null.
+
+    Spark's ``initcap`` starts words only after a space, so a marked space
+    is put after every boundary character, ``initcap`` runs, and the marks
+    are taken out again: three built-in, code-generated calls per value.
     """
+    spaced = F.regexp_replace(F.lower(col), r"([^\p{L}\p{N}'])", "$1" + _MARK + " ")
+    fast = F.regexp_replace(F.initcap(spaced), _MARK + " ", "")
     tokens = F.regexp_extract_all(F.lower(col), F.lit(_TOKENS), 0)
     capped = F.transform(tokens, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.substring(t, 2, 2147483647)))
-    return F.array_join(capped, "")
+    slow = F.array_join(capped, "")
+    return F.when(F.instr(col, _MARK) > 0, slow).otherwise(fast)
 
 
 def clean_name(col: Column) -> Column:

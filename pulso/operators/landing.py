@@ -13,22 +13,42 @@ from pulso.sources.tables import RAW_TYPES
 DEAD_LETTER_SCHEMA = "payload string, huella string, ts_ingesta timestamp, campos array<string>"
 
 
+def _members(messages: DataFrame) -> DataFrame:
+    """Messages with each field extracted once: ``_m_<field>`` (VARIANT)
+    and ``_k_<field>`` (its JSON kind).
+
+    Each step is its own projection; Spark keeps them apart because the
+    extracted values are used several times, so every payload is parsed
+    once and every member extracted once.
+    """
+    parsed = messages.withColumn("_v", F.try_parse_json(F.col("payload")))
+    members = parsed.select("*", *[jf.field(F.col("_v"), f).alias(f"_m_{f}") for f in config.TRADE_FIELDS])
+    return members.select("*", *[jf.json_kind(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in config.TRADE_FIELDS])
+
+
 def typed_messages(messages: DataFrame) -> DataFrame:
     """Messages with the ten typed raw columns and ``campos``, the fields
     that are present, not null and fail to convert (empty when it fits).
 
-    The payload is parsed once; each field is converted from its JSON kind:
-    strings keep JSON strings or a number's text; doubles take numbers or
-    decimal/nan text; bigints take integral numbers or digit text;
-    timestamps take ISO text with an optional offset, as UTC.
+    Each field is converted from its JSON kind: strings keep JSON strings
+    or a number's text; doubles take numbers or decimal/nan text; bigints
+    take integral numbers or digit text; timestamps take ISO text with an
+    optional offset, as UTC.
     """
-    parsed = messages.withColumn("_v", F.try_parse_json(F.col("payload")))
-    payload, v = F.col("payload"), F.col("_v")
-    typed = {f: jf.typed_member(payload, v, f, RAW_TYPES[f]) for f in config.TRADE_FIELDS}
-    fails = [F.when(jf.member_present(v, f) & typed[f].isNull(), F.lit(f)) for f in config.TRADE_FIELDS]
-    return parsed.select(
+    staged = _members(messages)
+    payload = F.col("payload")
+    typed = staged.select(
         "payload", "huella", "ts_ingesta", "fuente",
-        *[typed[f].cast(RAW_TYPES[f]).alias(f) for f in config.TRADE_FIELDS],
+        *[F.col(f"_k_{f}") for f in config.TRADE_FIELDS],
+        *[
+            jf.typed_value(payload, F.col(f"_m_{f}"), F.col(f"_k_{f}"), f, RAW_TYPES[f]).cast(RAW_TYPES[f]).alias(f)
+            for f in config.TRADE_FIELDS
+        ],
+    )
+    present = {f: F.col(f"_k_{f}").isNotNull() & (F.col(f"_k_{f}") != "null") for f in config.TRADE_FIELDS}
+    fails = [F.when(present[f] & F.col(f).isNull(), F.lit(f)) for f in config.TRADE_FIELDS]
+    return typed.select(
+        "payload", "huella", "ts_ingesta", "fuente", *config.TRADE_FIELDS,
         F.array_compact(F.array(*fails)).alias("campos"),
     )
 
@@ -49,8 +69,13 @@ def land_as_strings(messages: DataFrame) -> DataFrame:
     Strings as is, numbers with their digits as written, other values as
     JSON text; missing keys and JSON null give null.
     """
-    parsed = messages.withColumn("_v", F.try_parse_json(F.col("payload")))
-    return parsed.select(*[jf.member_text(F.col("payload"), F.col("_v"), f).alias(f) for f in config.TRADE_FIELDS])
+    staged = _members(messages)
+    return staged.select(
+        *[
+            jf.member_text_of(F.col("payload"), F.col(f"_m_{f}"), F.col(f"_k_{f}"), f).alias(f)
+            for f in config.TRADE_FIELDS
+        ]
+    )
 
 
 def redelivery_audit(messages: DataFrame) -> DataFrame:

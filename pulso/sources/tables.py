@@ -50,8 +50,21 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in cols])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan has fewer splits.
+
+    A large table already scans in many splits and is returned as it is; a
+    table stored as a few large row groups would otherwise run all per-row
+    work (parsing, normalising) in a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return conform(spark.read.parquet(path), schema)
+    return spread(conform(spark.read.parquet(path), schema))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,8 +130,8 @@ def test_typed_landing_and_dead_letters(spark, sf001, odd):
 def test_string_replay(spark, sf001, odd):
     for folder in (sf001, odd):
         messages = tables.read_messages(spark, folder)
-        pairs = messages.select("payload").collect()
-        replay = landing.land_as_strings(messages).collect()
-        assert len(replay) == len(pairs)
-        for src, row in zip(pairs, replay):
-            assert row.asDict() == py_text(src["payload"]), src["payload"]
+        staged = messages.select("payload")
+        replay = landing.land_as_strings(messages.select("payload", "huella", "ts_ingesta", "fuente"))
+        got = sorted((tuple(r) for r in replay.collect()), key=repr)
+        want = sorted((tuple(py_text(r["payload"]).values()) for r in staged.collect()), key=repr)
+        assert got == want
