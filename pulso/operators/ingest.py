@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from pulso import config
 from pulso.functions import json as jf
+from pulso.operators.fences import fence
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Requests with ``cuerpo``, the body as VARIANT, and ``ok``: the body
     is exactly one strict JSON value and not an empty or false-like one."""
-    value = jf.strict_json(F.col("body"))
-    return requests.withColumn("cuerpo", value).withColumn(
-        "ok", F.coalesce(value.isNotNull() & ~jf.is_falsy(value), F.lit(False))
-    )
+    parsed = fence(requests.withColumn("cuerpo", jf.strict_json(F.col("body"))))
+    value = F.col("cuerpo")
+    return fence(parsed.withColumn("ok", F.coalesce(value.isNotNull() & ~jf.is_falsy(value), F.lit(False))))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulso import config
 from pulso.functions import json as jf
+from pulso.operators.fences import fence
 from pulso.sources.tables import RAW_TYPES
 
 DEAD_LETTER_SCHEMA = "payload string, huella string, ts_ingesta timestamp, campos array<string>"
@@ -21,7 +22,7 @@ def _members(messages: DataFrame) -> DataFrame:
     extracted values are used several times, so every payload is parsed
     once and every member extracted once.
     """
-    parsed = messages.withColumn("_v", F.try_parse_json(F.col("payload")))
+    parsed = fence(messages.withColumn("_v", F.try_parse_json(F.col("payload"))))
     members = parsed.select("*", *[jf.field(F.col("_v"), f).alias(f"_m_{f}") for f in config.TRADE_FIELDS])
     return members.select("*", *[jf.json_kind(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in config.TRADE_FIELDS])
 
@@ -47,9 +48,11 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     )
     present = {f: F.col(f"_k_{f}").isNotNull() & (F.col(f"_k_{f}") != "null") for f in config.TRADE_FIELDS}
     fails = [F.when(present[f] & F.col(f).isNull(), F.lit(f)) for f in config.TRADE_FIELDS]
-    return typed.select(
-        "payload", "huella", "ts_ingesta", "fuente", *config.TRADE_FIELDS,
-        F.array_compact(F.array(*fails)).alias("campos"),
+    return fence(
+        typed.select(
+            "payload", "huella", "ts_ingesta", "fuente", *config.TRADE_FIELDS,
+            F.array_compact(F.array(*fails)).alias("campos"),
+        )
     )
 
 

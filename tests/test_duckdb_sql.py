@@ -1,4 +1,4 @@
-"""Queries against their DuckDB reference SQL on the stored tables."""
+"""Queries against DuckDB SQL stating the same results, on the stored tables."""
 
 from __future__ import annotations
 
