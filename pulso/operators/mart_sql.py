@@ -69,3 +69,48 @@ SELECT id_cliente, id_producto, fecreg, monto, producto, precio, cantidad, monto
        CAST(CAST(monto AS DECIMAL(37, 9)) - CAST(monto_calculado AS DECIMAL(37, 9)) AS DECIMAL(38, 9)) AS diferencia
 FROM curated WHERE NOT monto_coherente
 """
+
+TOP_VOLATILITY_SQL = """
+WITH curated AS ({curated}), mart AS (""" + PRODUCT_MART_SQL.replace("WITH curated AS ({curated})", "") + """)
+SELECT producto, sector, precio_min, precio_max, precio_prom, rango_precio, coef_variacion FROM mart
+WHERE n_flujoeventos >= 5
+ORDER BY rango_precio DESC, producto ASC NULLS LAST, sector ASC NULLS LAST, precio_min, precio_max, precio_prom,
+         coef_variacion ASC NULLS LAST
+LIMIT 10
+"""
+
+PAYMENT_SHARE_SQL = """
+WITH curated AS ({curated}), mart AS (""" + PAYMENT_MART_SQL.replace("WITH curated AS ({curated})", "") + """)
+SELECT forma_pago, n_flujoeventos, monto_total,
+       CAST(round(CAST(monto_total AS DECIMAL(27, 9)) * 100 / nullif(CAST(sum(monto_total) OVER () AS DECIMAL(27, 9)), 0), 2)
+            AS DECIMAL(38, 9)) AS pct_monto,
+       ticket_promedio
+FROM mart ORDER BY monto_total DESC, forma_pago ASC NULLS LAST
+"""
+
+RECENT_PULSE_SQL = """
+WITH curated AS ({curated}), mart AS (""" + MINUTE_MART_SQL.replace("WITH curated AS ({curated})", "") + """)
+SELECT minuto, CAST(sum(n_flujoeventos) AS BIGINT) AS flujoeventos, CAST(sum(monto_total) AS DECIMAL(38, 9)) AS monto_total
+FROM mart WHERE minuto >= TIMESTAMPTZ '2026-03-02 00:00:00+00' - INTERVAL 60 MINUTE
+GROUP BY minuto ORDER BY minuto
+"""
+
+FRESHNESS_SQL = """
+WITH curated AS ({curated}), latest AS (SELECT max(fecreg) AS ultimo_registro FROM curated),
+elapsed AS (
+  SELECT ultimo_registro,
+         CAST(trunc((epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00') - epoch_us(ultimo_registro)) / 60000000.0) AS BIGINT)
+           AS minutos_sin_datos
+  FROM latest
+)
+SELECT ultimo_registro, minutos_sin_datos,
+       CASE WHEN minutos_sin_datos > 5 THEN 'ALERTA: flujo detenido' ELSE 'OK: flujo activo' END AS estado_flujo
+FROM elapsed
+"""
+
+LIVE_VIEW_SQL = """
+WITH curated AS ({curated})
+SELECT id_cliente, cliente, genero, id_producto, producto, precio, cantidad, monto, forma_pago, fecreg,
+       fecha, hora, dia_semana, franja_horaria, sector, monto_calculado, date_trunc('minute', fecreg) AS minuto
+FROM curated
+"""

@@ -1,7 +1,7 @@
 -- Curated trades of the typed raw table `eventos_bruto`, in DuckDB SQL:
 -- normalise, keep valid rows, keep the first row per business key by the
 -- other columns (ascending, nulls last), then enrich. Load time is fixed to
--- the end of the feed's span. Needs the DuckDB session time zone set to UTC.
+-- the end of the feed's span. Calendar fields are taken in UTC.
 WITH base AS (
   SELECT
     CASE WHEN regexp_full_match(id_cliente, '[+-]?[0-9]+') THEN TRY_CAST(id_cliente AS BIGINT) END AS id_cliente,
@@ -46,12 +46,12 @@ enriched AS (
 )
 SELECT
   id_cliente, cliente, genero, id_producto, producto, precio, cantidad, monto, forma_pago, fecreg,
-  CAST(fecreg AS DATE) AS fecha,
-  CAST(hour(fecreg) AS BIGINT) AS hora,
-  dayname(fecreg) AS dia_semana,
-  CASE WHEN hour(fecreg) BETWEEN 0 AND 5 THEN 'Madrugada'
-       WHEN hour(fecreg) BETWEEN 6 AND 11 THEN 'Manana'
-       WHEN hour(fecreg) BETWEEN 12 AND 17 THEN 'Tarde'
+  CAST(timezone('UTC', fecreg) AS DATE) AS fecha,
+  CAST(hour(timezone('UTC', fecreg)) AS BIGINT) AS hora,
+  dayname(timezone('UTC', fecreg)) AS dia_semana,
+  CASE WHEN hour(timezone('UTC', fecreg)) BETWEEN 0 AND 5 THEN 'Madrugada'
+       WHEN hour(timezone('UTC', fecreg)) BETWEEN 6 AND 11 THEN 'Manana'
+       WHEN hour(timezone('UTC', fecreg)) BETWEEN 12 AND 17 THEN 'Tarde'
        ELSE 'Noche' END AS franja_horaria,
   sector,
   monto_calculado,

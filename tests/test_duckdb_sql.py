@@ -22,7 +22,8 @@ CURATED_SQL = resources.files("pulso.plans").joinpath("curated_trades.sql").read
 
 def _duck(folder):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # Statements must not depend on the session's zone.
+    con.execute("SET TimeZone = 'America/Santiago'")
     for name in (tables.RAW, tables.MESSAGES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables.table_path(folder, name)}')")
     return con
@@ -62,7 +63,8 @@ def test_curated(spark, folder):
 
 @pytest.mark.parametrize(
     "name",
-    ["product", "payment", "minute", "top", "unclassified", "reconciliation", "incoherent"],
+    ["product", "payment", "minute", "top", "unclassified", "reconciliation", "incoherent", "volatility", "share",
+     "pulse", "freshness", "live"],
 )
 def test_marts_and_questions(spark, folder, name):
     con = _duck(folder)
@@ -76,6 +78,11 @@ def test_marts_and_questions(spark, folder, name):
         "unclassified": (quality.unclassified_products(cur), mart_sql.UNCLASSIFIED_SQL),
         "reconciliation": (quality.reconcile_counts(raw, cur), mart_sql.RECONCILIATION_SQL),
         "incoherent": (quality.incoherent_amounts(cur), mart_sql.INCOHERENT_SQL),
+        "volatility": (questions.top_volatility(marts.product_mart(cur)), mart_sql.TOP_VOLATILITY_SQL),
+        "share": (questions.payment_share(marts.payment_mart(cur)), mart_sql.PAYMENT_SHARE_SQL),
+        "pulse": (questions.recent_pulse(marts.minute_mart(cur), AS_OF), mart_sql.RECENT_PULSE_SQL),
+        "freshness": (quality.freshness_monitor(cur, AS_OF), mart_sql.FRESHNESS_SQL),
+        "live": (curate.live_rows(raw), mart_sql.LIVE_VIEW_SQL),
     }
     df, sql = frames[name]
     _compare(df, con, sql.replace("{curated}", CURATED_SQL))
