@@ -29,15 +29,18 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parse_bodies(requests).select("request_id", "ok")
 
 
-def record_reason(rec: Column, required=config.TRADE_FIELDS, numeric=config.NUMERIC_FIELDS) -> Column:
+def record_reason(rec: Column, member=None, required=config.TRADE_FIELDS, numeric=config.NUMERIC_FIELDS) -> Column:
     """First failing validation reason of one record, or null.
 
     Not an object; then missing keys in declared order (present with null
     counts as present); then price, quantity or amount not numeric the way
     Python's float() sees it; then any of them <= 0 (NaN is not).
+    ``member(key)`` gives a member as VARIANT (extracted from ``rec`` when
+    not given).
     """
-    missing = F.array_compact(F.array(*[F.when(jf.field(rec, k).isNull(), F.lit(k)) for k in required]))
-    values = [jf.float_value(jf.field(rec, k)) for k in numeric]
+    member = member or (lambda k: jf.field(rec, k))
+    missing = F.array_compact(F.array(*[F.when(member(k).isNull(), F.lit(k)) for k in required]))
+    values = [jf.float_value(member(k)) for k in numeric]
     any_null = F.lit(False)
     any_non_positive = F.lit(False)
     for v in values:
@@ -51,21 +54,28 @@ def record_reason(rec: Column, required=config.TRADE_FIELDS, numeric=config.NUME
     )
 
 
-def with_records(parsed: DataFrame) -> DataFrame:
-    """Usable requests with ``registros``: an array of (record, motivo)
-    structs, one per array element, or one for a non-array body."""
-    body = F.col("cuerpo")
-    elements = F.when(jf.json_kind(body) == "array", F.try_variant_get(body, "$", "array<variant>")).otherwise(F.array(body))
-    checked = F.transform(elements, lambda r: F.struct(r.alias("record"), record_reason(r).alias("motivo")))
-    return parsed.filter(F.col("ok")).withColumn("registros", checked)
+def _elements(body: Column) -> Column:
+    """The records of a body: its elements when it is an array, else itself."""
+    return F.when(jf.json_kind(body) == "array", F.try_variant_get(body, "$", "array<variant>")).otherwise(F.array(body))
 
 
 def exploded(parsed: DataFrame) -> DataFrame:
-    """One row per record: request_id, recibido_en, posicion (0-based),
-    record (VARIANT) and motivo."""
-    return with_records(parsed).select(
-        "request_id", "recibido_en", F.posexplode("registros").alias("posicion", "r")
-    ).select("request_id", "recibido_en", F.col("posicion").cast("int"), "r.record", "r.motivo")
+    """One row per record of the usable requests: request_id, recibido_en,
+    posicion (0-based), record (VARIANT) and motivo.
+
+    Members are extracted once, in their own projection, and the reason is
+    computed from them; a fence keeps later filters on ``motivo`` from
+    recomputing it.
+    """
+    rows = parsed.filter(F.col("ok")).select(
+        "request_id", "recibido_en", F.posexplode(_elements(F.col("cuerpo"))).alias("posicion", "record")
+    )
+    keys = config.TRADE_FIELDS
+    members = rows.select("*", *[jf.field(F.col("record"), k).alias(f"_m_{k}") for k in keys])
+    reason = record_reason(F.col("record"), member=lambda k: F.col(f"_m_{k}"))
+    return fence(
+        members.select("request_id", "recibido_en", F.col("posicion").cast("int"), "record", reason.alias("motivo"))
+    )
 
 
 def explode_records(requests: DataFrame) -> DataFrame:
@@ -135,9 +145,7 @@ def ingest_summary(requests: DataFrame) -> DataFrame:
     Counted on each request's own record array: no explode, no shuffle.
     """
     parsed = parse_bodies(requests)
-    body = F.col("cuerpo")
-    elements = F.when(jf.json_kind(body) == "array", F.try_variant_get(body, "$", "array<variant>")).otherwise(F.array(body))
-    reasons = F.transform(elements, lambda r: record_reason(r))
+    reasons = F.transform(_elements(F.col("cuerpo")), lambda r: record_reason(r))
     received = F.size(reasons).cast("bigint")
     rejected = F.size(F.filter(reasons, lambda m: m.isNotNull())).cast("bigint")
     ok = F.col("ok")
