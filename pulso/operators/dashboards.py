@@ -26,14 +26,12 @@ def market_dashboard(live: DataFrame, producto=None, sector=None) -> DataFrame:
     the revenue of all kept rows."""
     kept = _keep(_keep(live, "producto", producto), "sector", sector)
     per_product = marts.product_mart(kept)
-    total = per_product.agg(F.sum("monto_total").alias("_total"))
-    ranked = per_product.crossJoin(F.broadcast(total)).withColumn(
-        # The ranking window runs over the per-product rows only.
-        "rango_monto", F.rank().over(Window.orderBy(F.col("monto_total").desc_nulls_last())).cast("int")
-    )
-    return ranked.select(
-        *marts.PRODUCT_MART_COLUMNS, "rango_monto",
-        casts.percent_of(F.col("monto_total"), F.col("_total")).alias("pct_total"),
+    # Rank and total are windows over the per-product rows only.
+    rank = F.rank().over(Window.orderBy(F.col("monto_total").desc_nulls_last())).cast("int")
+    total = F.sum("monto_total").over(Window.partitionBy())
+    return per_product.select(
+        *marts.PRODUCT_MART_COLUMNS, rank.alias("rango_monto"),
+        casts.percent_of(F.col("monto_total"), total).alias("pct_total"),
     )
 
 

@@ -41,13 +41,15 @@ def enrich_sector(
 ) -> DataFrame:
     """Left-join the sector by product name, case-insensitively.
 
-    Names are matched upper-cased; the dimension is reduced to one sector
-    per upper-cased name so a match never multiplies rows. The dimension is
-    broadcast when it is known to be small or checked to have at most
-    ``BROADCAST_ROW_LIMIT`` rows; otherwise it is a shuffle join.
+    Names are matched upper-cased. A dimension passed in is reduced to one
+    sector per upper-cased name so a match never multiplies rows, and is
+    broadcast only when checked to have at most ``BROADCAST_ROW_LIMIT``
+    rows, otherwise joined by shuffle. ``known_small`` marks the built-in
+    literal dimension, whose names are unique.
     """
     lookup = dim.select(F.upper(F.col("producto")).alias("_dim_key"), F.col("sector").alias("_dim_sector"))
-    lookup = lookup.groupBy("_dim_key").agg(F.min("_dim_sector").alias("_dim_sector"))
+    if not known_small:
+        lookup = lookup.groupBy("_dim_key").agg(F.min("_dim_sector").alias("_dim_sector"))
     if known_small or _fits_broadcast(dim, BROADCAST_ROW_LIMIT):
         lookup = F.broadcast(lookup)
     joined = df.join(lookup, F.upper(F.col(product)) == F.col("_dim_key"), "left")

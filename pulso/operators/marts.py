@@ -29,8 +29,9 @@ def product_mart(curated: DataFrame) -> DataFrame:
     unweighted mean price (2 places), min, max, range (2 places) and
     coefficient of variation (sample standard deviation over mean, 4
     places; null for a single trade)."""
-    agg = curated.groupBy("producto").agg(
-        F.min("sector").alias("sector"),
+    # Sector is a function of the product, so grouping by both gives the
+    # product's groups while every buffer stays hash-aggregatable.
+    agg = curated.groupBy("producto", "sector").agg(
         F.count(F.lit(1)).alias("n_flujoeventos"),
         F.sum("cantidad").cast("bigint").alias("unidades"),
         F.sum("monto").cast("decimal(38,9)").alias("monto_total"),
@@ -90,8 +91,7 @@ PRODUCT_PARTIAL_COLUMNS = [
 
 def product_partials(curated: DataFrame, by: tuple[str, ...] = ("fecha",)) -> DataFrame:
     """Product-mart pieces per ``by`` and product."""
-    return curated.groupBy(*by, "producto").agg(
-        F.min("sector").alias("sector"),
+    return curated.groupBy(*by, "producto", "sector").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("cantidad").cast("bigint").alias("unidades"),
         F.sum("monto").cast("decimal(38,9)").alias("monto_total"),
@@ -111,8 +111,7 @@ def merge_product_partials(partials: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("producto")
     pieces = partials.withColumn("_mean", F.sum(F.col("mean_d") * F.col("n")).over(w) / F.sum("n").over(w))
-    merged = pieces.groupBy("producto").agg(
-        F.min("sector").alias("sector"),
+    merged = pieces.groupBy("producto", "sector").agg(
         F.sum("n").cast("bigint").alias("n_flujoeventos"),
         F.sum("unidades").cast("bigint").alias("unidades"),
         F.sum("monto_total").cast("decimal(38,9)").alias("monto_total"),

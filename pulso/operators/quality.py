@@ -1,7 +1,7 @@
 """Data-quality controls over raw, curated and the marts.
 
-Each control returns a small DataFrame; counts are aggregated on the
-executors and only their one-row results are combined.
+Each control returns a small DataFrame. Counts of several inputs come from
+one aggregation over a tagged union, so no join combines them.
 """
 
 from __future__ import annotations
@@ -13,14 +13,23 @@ from pulso import config
 from pulso.functions import casts, time
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(name))
+def _tagged(frames: dict[str, DataFrame]) -> DataFrame:
+    """One narrow frame of (tag, 1) rows from several inputs, so their
+    counts come out of a single aggregation and no join is needed."""
+    out = None
+    for tag, df in frames.items():
+        part = df.select(F.lit(tag).alias("_tag"))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def reconcile_counts(raw: DataFrame, curated: DataFrame) -> DataFrame:
     """Raw rows, curated rows, their difference and the percent discarded
     (2 places, exact; null when raw is empty)."""
-    both = _count(raw, "filas_raw").crossJoin(_count(curated, "filas_clean"))
+    both = _tagged({"raw": raw, "clean": curated}).agg(
+        F.count_if(F.col("_tag") == "raw").alias("filas_raw"),
+        F.count_if(F.col("_tag") == "clean").alias("filas_clean"),
+    )
     dropped = F.col("filas_raw") - F.col("filas_clean")
     pct = F.round(
         F.try_divide(dropped.cast("decimal(20,0)") * F.lit(100), F.nullif(F.col("filas_raw"), F.lit(0)).cast("decimal(20,0)")),
@@ -50,11 +59,13 @@ def freshness_monitor(trades: DataFrame, as_of, minutes: int = config.FRESHNESS_
 def landing_health(spark: SparkSession, raw: DataFrame, dead_letters: DataFrame | None) -> DataFrame:
     """Row counts of the raw and dead-letter tables; a missing dead-letter
     table counts as 0."""
-    raw_n = _count(raw, "filas_raw")
-    if dead_letters is None:
-        return raw_n.select("filas_raw", F.lit(0).cast("bigint").alias("filas_error"), F.lit(False).alias("error_existe"))
-    err = _count(dead_letters, "filas_error")
-    return raw_n.crossJoin(err).select("filas_raw", "filas_error", (F.col("filas_error") > 0).alias("error_existe"))
+    frames = {"raw": raw} if dead_letters is None else {"raw": raw, "error": dead_letters}
+    counts = _tagged(frames).agg(
+        F.count_if(F.col("_tag") == "raw").alias("filas_raw"),
+        F.count_if(F.col("_tag") == "error").alias("filas_error"),
+    )
+    exists = F.lit(False) if dead_letters is None else F.col("filas_error") > 0
+    return counts.select("filas_raw", "filas_error", exists.alias("error_existe"))
 
 
 def latest_rows(raw: DataFrame, k: int = config.LATEST_ROWS_K) -> DataFrame:
@@ -83,15 +94,30 @@ def unclassified_products(curated: DataFrame, default: str = config.UNCLASSIFIED
 
 
 def mart_revenue_consistency(curated: DataFrame, product: DataFrame, payment: DataFrame, minute: DataFrame) -> DataFrame:
-    """Whether curated and the three marts total the same revenue and trades."""
-    cur = curated.agg(F.sum("monto").cast(config.MONEY).alias("total_curada"), F.count(F.lit(1)).alias("n_curada"))
-    prod = product.agg(
-        F.sum("monto_total").cast(config.MONEY).alias("total_producto"),
-        F.coalesce(F.sum("n_flujoeventos"), F.lit(0)).cast("bigint").alias("n_marts"),
+    """Whether curated and the three marts total the same revenue and trades.
+
+    The four inputs are tagged and stacked as (tag, amount, trades) rows and
+    totalled in one aggregation.
+    """
+    money = config.MONEY
+    stacked = (
+        curated.select(F.lit("cur").alias("_tag"), F.col("monto").cast(money).alias("_m"), F.lit(1).cast("bigint").alias("_n"))
+        .unionByName(product.select(F.lit("prod").alias("_tag"), F.col("monto_total").cast(money).alias("_m"), F.col("n_flujoeventos").cast("bigint").alias("_n")))
+        .unionByName(payment.select(F.lit("pay").alias("_tag"), F.col("monto_total").cast(money).alias("_m"), F.lit(0).cast("bigint").alias("_n")))
+        .unionByName(minute.select(F.lit("min").alias("_tag"), F.col("monto_total").cast(money).alias("_m"), F.lit(0).cast("bigint").alias("_n")))
+    )
+
+    def total(tag: str):
+        return F.sum(F.when(F.col("_tag") == tag, F.col("_m"))).cast(money)
+
+    row = stacked.agg(
+        total("cur").alias("total_curada"),
+        total("prod").alias("total_producto"),
+        total("pay").alias("total_pago"),
+        total("min").alias("total_minuto"),
+        F.count_if(F.col("_tag") == "cur").alias("n_curada"),
+        F.coalesce(F.sum(F.when(F.col("_tag") == "prod", F.col("_n"))), F.lit(0)).cast("bigint").alias("n_marts"),
     )
-    pay = payment.agg(F.sum("monto_total").cast(config.MONEY).alias("total_pago"))
-    mnt = minute.agg(F.sum("monto_total").cast(config.MONEY).alias("total_minuto"))
-    row = cur.crossJoin(prod).crossJoin(pay).crossJoin(mnt)
     same = (
         F.col("total_curada").eqNullSafe(F.col("total_producto"))
         & F.col("total_curada").eqNullSafe(F.col("total_pago"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulso import config
@@ -32,13 +34,13 @@ def top_volatility(product_mart: DataFrame, k: int = config.TOP_K, min_trades: i
 def payment_share(payment_mart: DataFrame) -> DataFrame:
     """Question 3a: each payment method's percent of total revenue.
 
-    The total is one aggregated row joined to every method, so no step
-    gathers the mart in one partition.
+    The total is a window over the mart, which holds one row per payment
+    label, so gathering it in one partition is cheap.
     """
-    total = payment_mart.agg(F.sum("monto_total").alias("_total"))
-    out = payment_mart.crossJoin(F.broadcast(total)).select(
+    total = F.sum("monto_total").over(Window.partitionBy())
+    out = payment_mart.select(
         "forma_pago", "n_flujoeventos", "monto_total",
-        casts.percent_of(F.col("monto_total"), F.col("_total")).alias("pct_monto"),
+        casts.percent_of(F.col("monto_total"), total).alias("pct_monto"),
         "ticket_promedio",
     )
     return out.orderBy(F.col("monto_total").desc_nulls_last(), F.col("forma_pago").asc_nulls_last())
@@ -58,3 +60,13 @@ def recent_pulse(minute_mart: DataFrame, as_of, minutes: int = config.PULSE_MINU
         )
         .orderBy("minuto")
     )
+
+
+def pulse_first_minute(as_of, minutes: int = config.PULSE_MINUTES) -> _dt.datetime:
+    """The earliest minute the pulse can hold: the cutoff rounded up to a
+    whole minute. Trades before it never reach the pulse, so a scan can skip
+    them; the business key holds the event time, so dropping them first
+    leaves deduplication unchanged."""
+    cutoff = time.as_instant(as_of) - _dt.timedelta(minutes=int(minutes))
+    floor = cutoff.replace(second=0, microsecond=0)
+    return floor if floor == cutoff else floor + _dt.timedelta(minutes=1)

@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulso import config
+from pulso.functions import time
 from pulso.operators import clean, dashboards, ingest, integration, landing, marts, quality, questions
 from pulso.plans import curate as cur
 from pulso.plans import refresh as rf
@@ -99,7 +101,11 @@ def payment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_pulse(spark: SparkSession, data_dir: str, as_of=AS_OF, minutes: int = config.PULSE_MINUTES) -> DataFrame:
-    return questions.recent_pulse(marts.minute_mart(_curated(spark, data_dir)), as_of, minutes)
+    """The pulse reads only raw rows from its first minute on: the filter on
+    the event time reaches the Parquet scan, which skips older row groups."""
+    first = questions.pulse_first_minute(as_of, minutes)
+    raw = tables.read_raw(spark, data_dir).filter(F.col("fecreg") >= time.instant_lit(first))
+    return questions.recent_pulse(marts.minute_mart(cur.curate(raw, AS_OF)), as_of, minutes)
 
 
 # Controls --------------------------------------------------------------------
