@@ -117,8 +117,11 @@ def curation_rejects(raw: DataFrame) -> DataFrame:
 
     ``sin_clave``, ``no_positivo`` and ``genero_invalido`` flag failed
     checks on the normalised values; ``duplicado`` marks a valid row whose
-    business key another row wins. Invalid rows never reach the shuffle:
-    only valid rows are ranked by key.
+    business key another row wins. Invalid rows never reach a shuffle. The
+    losing duplicates are the valid rows minus one copy of each key's
+    survivor (a multiset difference): the survivor is a per-task top-1 before
+    its shuffle, and the difference counts copies per distinct row, so even a
+    key holding a large share of all rows is combined on each task first.
     """
     n = "n_"
     flagged = raw.select(
@@ -132,16 +135,15 @@ def curation_rejects(raw: DataFrame) -> DataFrame:
     )
     raw_cols = list(config.TRADE_FIELDS)
     flags = ["sin_clave", "no_positivo", "genero_invalido", "duplicado"]
-    invalid = flagged.filter(F.col("sin_clave") | F.col("no_positivo") | F.col("genero_invalido")).withColumn(
-        "duplicado", F.lit(False)
-    )
+    bad = F.col("sin_clave") | F.col("no_positivo") | F.col("genero_invalido")
+    invalid = flagged.filter(bad).withColumn("duplicado", F.lit(False))
+    valid = flagged.filter(~bad).drop("sin_clave", "no_positivo", "genero_invalido")
     w = Window.partitionBy(*[n + k for k in config.BUSINESS_KEY]).orderBy(
         *[F.col(n + c).asc_nulls_last() for c in config.SURVIVOR_ORDER]
     )
-    losers = (
-        flagged.filter(~(F.col("sin_clave") | F.col("no_positivo") | F.col("genero_invalido")))
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") > 1)
-        .withColumn("duplicado", F.lit(True))
+    survivors = valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    losers = valid.exceptAll(survivors).select(
+        *raw_cols, F.lit(False).alias("sin_clave"), F.lit(False).alias("no_positivo"),
+        F.lit(False).alias("genero_invalido"), F.lit(True).alias("duplicado"),
     )
-    return invalid.select(*raw_cols, *flags).unionByName(losers.select(*raw_cols, *flags))
+    return invalid.select(*raw_cols, *flags).unionByName(losers)

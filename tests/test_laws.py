@@ -143,3 +143,16 @@ def test_redelivery_stream(spark, sf0001, scratch):
     assert got.exceptAll(messages).count() == 0
     repeats = got.groupBy("huella").agg((F.max("ts_ingesta").cast("long") - F.min("ts_ingesta").cast("long")).alias("span"), F.count(F.lit(1)).alias("n"))
     assert repeats.filter((F.col("n") > 1) & (F.col("span") <= 600)).count() == 0
+
+
+def test_curation_rejects_law(spark, sf001):
+    raw = tables.read_raw(spark, sf001)
+    rejects = curate.clean.curation_rejects(raw)
+    assert rejects.count() == raw.count() - curate.curate(raw, AS_OF).count()
+    dup = rejects.filter("duplicado")
+    assert dup.filter("sin_clave or no_positivo or genero_invalido").count() == 0
+    # Every raw row is either a survivor or a reject: survivors plus rejects
+    # give back the raw rows as a multiset.
+    cols = list(raw.columns)
+    kept = raw.exceptAll(rejects.select(*cols))
+    assert kept.count() == curate.curate(raw, AS_OF).count()
