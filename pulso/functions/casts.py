@@ -99,11 +99,16 @@ def mean_money(total: Column, count: Column, places: int = 2) -> Column:
 
 
 def percent_of(part: Column, whole: Column, places: int = 2) -> Column:
-    """100 x part / whole rounded to ``places``; null when whole is 0.
+    """100 x part / whole rounded to ``places``, half away from zero; null
+    when whole is 0.
 
-    The ratio keeps 11 decimals, so the percent has 9 before rounding.
+    The part is scaled by 100 before dividing, so the percent keeps 14
+    decimals (values below 10^11) or 7 (below 10^18) before the single final
+    rounding; wider values fall back to Spark's own division.
     """
-    narrow = part.try_cast("decimal(27,9)") / F.nullif(whole, F.lit(0)).try_cast("decimal(27,9)")
-    wide = F.try_divide(part, F.nullif(whole, F.lit(0)))
-    ratio = F.coalesce(narrow, wide)
-    return F.round(ratio * F.lit(100), places).cast(MONEY)
+    hundred = F.lit(100).cast("decimal(3,0)")
+    divisor = F.nullif(whole, F.lit(0))
+    exact = (part.try_cast("decimal(20,9)") * hundred) / divisor.try_cast("decimal(20,9)")
+    narrow = (part.try_cast("decimal(27,9)") * hundred) / divisor.try_cast("decimal(27,9)")
+    wide = F.try_multiply(F.try_divide(part, divisor), hundred)
+    return F.round(F.coalesce(exact, narrow, wide), places).cast(MONEY)

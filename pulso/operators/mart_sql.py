@@ -17,6 +17,14 @@ def _mean_2dp(col: str) -> str:
     )
 
 
+def _pct_2dp(part: str, whole: str) -> str:
+    """Exact 100 x part / whole of positive decimals rounded to 2 places,
+    half up, on integer nano-units; null when whole is 0."""
+    p = f"CAST({part} * 1000000000 AS HUGEINT)"
+    w = f"CAST(nullif({whole}, 0) * 1000000000 AS HUGEINT)"
+    return f"CAST(CAST((2 * {p} * 10000 + {w}) // (2 * {w}) AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(38, 9))"
+
+
 PRODUCT_MART_SQL = f"""
 WITH curated AS ({{curated}})
 SELECT producto, min(sector) AS sector, count(*) AS n_flujoeventos, CAST(sum(cantidad) AS BIGINT) AS unidades,
@@ -80,12 +88,10 @@ LIMIT 10
 """
 
 PAYMENT_SHARE_SQL = """
-WITH curated AS ({curated}), mart AS (""" + PAYMENT_MART_SQL.replace("WITH curated AS ({curated})", "") + """)
-SELECT forma_pago, n_flujoeventos, monto_total,
-       CAST(round(CAST(monto_total AS DECIMAL(27, 9)) * 100 / nullif(CAST(sum(monto_total) OVER () AS DECIMAL(27, 9)), 0), 2)
-            AS DECIMAL(38, 9)) AS pct_monto,
-       ticket_promedio
-FROM mart ORDER BY monto_total DESC, forma_pago ASC NULLS LAST
+WITH curated AS ({curated}), mart AS (""" + PAYMENT_MART_SQL.replace("WITH curated AS ({curated})", "") + """),
+tot AS (SELECT sum(monto_total) AS t FROM mart)
+SELECT forma_pago, n_flujoeventos, monto_total, """ + _pct_2dp("monto_total", "tot.t") + """ AS pct_monto, ticket_promedio
+FROM mart, tot ORDER BY monto_total DESC, forma_pago ASC NULLS LAST
 """
 
 RECENT_PULSE_SQL = """
@@ -114,3 +120,27 @@ SELECT id_cliente, cliente, genero, id_producto, producto, precio, cantidad, mon
        fecha, hora, dia_semana, franja_horaria, sector, monto_calculado, date_trunc('minute', fecreg) AS minuto
 FROM curated
 """
+
+SECTOR_MART_SQL = """
+WITH curated AS ({curated}), agg AS (
+  SELECT sector, count(DISTINCT producto) AS productos, count(*) AS n_flujoeventos,
+         CAST(sum(cantidad) AS BIGINT) AS unidades, CAST(sum(monto) AS DECIMAL(38, 9)) AS monto_total
+  FROM curated GROUP BY sector
+),
+tot AS (SELECT sum(monto_total) AS t FROM agg)
+SELECT sector, productos, n_flujoeventos, unidades, monto_total, """ + _pct_2dp("monto_total", "tot.t") + """ AS pct_monto
+FROM agg, tot ORDER BY monto_total DESC, sector
+"""
+
+CUSTOMER_CONCENTRATION_SQL = """
+WITH curated AS ({curated}),
+per AS (SELECT id_cliente, count(*) AS n_flujoeventos, CAST(sum(monto) AS DECIMAL(38, 9)) AS monto_total FROM curated GROUP BY id_cliente),
+top AS (SELECT * FROM per ORDER BY monto_total DESC, id_cliente LIMIT 10),
+tot AS (SELECT sum(monto) AS t FROM curated),
+run AS (SELECT *, sum(monto_total) OVER (ORDER BY monto_total DESC, id_cliente ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS acum
+        FROM top)
+SELECT CAST(row_number() OVER (ORDER BY monto_total DESC, id_cliente) AS INTEGER) AS puesto, id_cliente, n_flujoeventos, monto_total,
+       """ + _pct_2dp("monto_total", "tot.t") + """ AS pct_monto,
+       """ + _pct_2dp("acum", "tot.t") + """ AS pct_acumulado
+FROM run, tot ORDER BY puesto
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulso import config
 from pulso.functions import time
-from pulso.operators import clean, dashboards, ingest, integration, landing, marts, quality, questions
+from pulso.operators import clean, dashboards, ingest, insights, integration, landing, marts, quality, questions
 from pulso.plans import curate as cur
 from pulso.plans import refresh as rf
 from pulso.session import new_run_dir
@@ -247,3 +247,20 @@ def landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
     storage.append_batch(landing.dead_letters(tables.read_messages(spark, data_dir)), wh.dead_letters, "mensajes")
     errors = storage.read_table(spark, wh.dead_letters) if storage.table_exists(spark, wh.dead_letters) else None
     return quality.landing_health(spark, tables.read_raw(spark, data_dir), errors)
+
+
+# Further views ---------------------------------------------------------------
+
+def sector_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, trades and units per sector of the dimension."""
+    return insights.sector_mart(_curated(spark, data_dir))
+
+
+def customer_concentration(spark: SparkSession, data_dir: str, k: int = config.TOP_K) -> DataFrame:
+    """The customers holding the most revenue, with their shares."""
+    return insights.customer_concentration(_curated(spark, data_dir), k)
+
+
+def ingest_lag(spark: SparkSession, data_dir: str, threshold_minutes: int = config.FRESHNESS_MINUTES) -> DataFrame:
+    """How late messages are published after their trades, per product."""
+    return insights.ingest_lag(landing.typed_messages(tables.read_messages(spark, data_dir)), threshold_minutes)

@@ -11,7 +11,7 @@ from importlib import resources
 import duckdb
 import pytest
 
-from pulso.operators import landing, marts, quality, questions
+from pulso.operators import insights, landing, marts, quality, questions
 from pulso.operators import mart_sql, raw_sql
 from pulso.plans import curate
 from pulso.plans.jobs import AS_OF
@@ -64,7 +64,7 @@ def test_curated(spark, folder):
 @pytest.mark.parametrize(
     "name",
     ["product", "payment", "minute", "top", "unclassified", "reconciliation", "incoherent", "volatility", "share",
-     "pulse", "freshness", "live"],
+     "pulse", "freshness", "live", "sector", "customers"],
 )
 def test_marts_and_questions(spark, folder, name):
     con = _duck(folder)
@@ -83,6 +83,8 @@ def test_marts_and_questions(spark, folder, name):
         "pulse": (questions.recent_pulse(marts.minute_mart(cur), AS_OF), mart_sql.RECENT_PULSE_SQL),
         "freshness": (quality.freshness_monitor(cur, AS_OF), mart_sql.FRESHNESS_SQL),
         "live": (curate.live_rows(raw), mart_sql.LIVE_VIEW_SQL),
+        "sector": (insights.sector_mart(cur), mart_sql.SECTOR_MART_SQL),
+        "customers": (insights.customer_concentration(cur), mart_sql.CUSTOMER_CONCENTRATION_SQL),
     }
     df, sql = frames[name]
     _compare(df, con, sql.replace("{curated}", CURATED_SQL))

@@ -135,3 +135,24 @@ def test_string_replay(spark, sf001, odd):
         got = sorted((tuple(r) for r in replay.collect()), key=repr)
         want = sorted((tuple(py_text(r["payload"]).values()) for r in staged.collect()), key=repr)
         assert got == want
+
+
+def test_ingest_lag(spark, sf001):
+    from pulso.operators import insights
+    from tests.test_text import py_title, py_trim
+
+    messages = tables.read_messages(spark, sf001)
+    got = {r["producto"]: r for r in insights.ingest_lag(landing.typed_messages(messages), 5).collect()}
+    want = {}
+    for row in messages.collect():
+        values, _ = py_land(row["payload"])
+        if values["fecreg"] is None:
+            continue
+        ingest = row["ts_ingesta"].replace(tzinfo=dt.timezone.utc) if row["ts_ingesta"].tzinfo is None else row["ts_ingesta"]
+        lag = int((ingest - values["fecreg"]).total_seconds() * 1_000_000) // 60_000_000
+        secs = (ingest - values["fecreg"]).total_seconds()
+        lag = math.trunc(secs / 60) if abs(secs) < 10**9 else lag
+        name = None if values["producto"] is None else py_title(py_trim(values["producto"]))
+        n, late, worst = want.get(name, (0, 0, None))
+        want[name] = (n + 1, late + (lag > 5), lag if worst is None else max(worst, lag))
+    assert {k: (r["mensajes"], r["tardios"], r["retraso_max_min"]) for k, r in got.items()} == want
