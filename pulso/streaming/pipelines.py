@@ -186,24 +186,26 @@ def update_marts(spark: SparkSession, batch: DataFrame, state: MartState, dim: D
     product pieces are rewritten. Re-running a batch changes nothing.
     """
     candidates = clean.valid_trades(clean.normalize_raw(batch)).withColumn("fecha", time.utc_date(F.col("fecreg")))
-    candidates = clean.dedup_business_key(candidates).persist()
+    candidates = clean.dedup_business_key(candidates)
+    merged = candidates
+    if storage.table_exists(spark, state.survivors):
+        # One row per calendar day at most: a bounded broadcast that prunes
+        # the survivors scan to the touched date folders.
+        touched = candidates.select("fecha").distinct()
+        old = storage.read_table(spark, state.survivors).join(F.broadcast(touched), "fecha", "left_semi")
+        merged = clean.dedup_business_key(old.unionByName(candidates))
+    # The touched dates' new survivors feed all three writes.
+    merged = merged.select(*cur.CLEAN_COLUMNS, "fecha").persist()
     try:
-        if candidates.isEmpty():
+        if merged.isEmpty():
             return
-        touched = candidates.select("fecha").distinct()
-        merged = candidates
-        if storage.table_exists(spark, state.survivors):
-            # One row per calendar day at most: a bounded broadcast.
-            old = storage.read_table(spark, state.survivors).join(F.broadcast(touched), "fecha", "left_semi")
-            merged = clean.dedup_business_key(old.unionByName(candidates))
-        storage.overwrite_partitions(merged.select(*cur.CLEAN_COLUMNS, "fecha"), state.survivors, ("fecha",))
-        current = storage.read_table(spark, state.survivors).join(F.broadcast(touched), "fecha", "left_semi")
-        minute_rows = marts.minute_mart(current).withColumn("fecha", time.utc_date(F.col("minuto")))
+        storage.overwrite_partitions(merged, state.survivors, ("fecha",))
+        minute_rows = marts.minute_mart(merged).withColumn("fecha", time.utc_date(F.col("minuto")))
         storage.overwrite_partitions(minute_rows, state.minutes, ("fecha",))
-        with_sector = enrich.enrich_sector(current, dim if dim is not None else product_dimension(spark), known_small=dim is None)
+        with_sector = enrich.enrich_sector(merged, dim if dim is not None else product_dimension(spark), known_small=dim is None)
         storage.overwrite_partitions(marts.product_partials(with_sector, ("fecha",)), state.products, ("fecha",))
     finally:
-        candidates.unpersist()
+        merged.unpersist()
 
 
 def start_mart_upkeep(
