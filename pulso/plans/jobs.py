@@ -142,8 +142,8 @@ def unclassified_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_revenue_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check curated against the three marts after a refresh."""
     wh = _refreshed(spark, data_dir, "mart_revenue_consistency")
-    read = lambda path: storage.read_table(spark, path)
-    return quality.mart_revenue_consistency(read(wh.curated), read(wh.product_mart), read(wh.payment_mart), read(wh.minute_mart))
+    tables_read = [storage.read_table(spark, path) for path in (wh.curated, wh.product_mart, wh.payment_mart, wh.minute_mart)]
+    return quality.mart_revenue_consistency(*tables_read)
 
 
 def source_integration(spark: SparkSession, data_dir: str) -> DataFrame:

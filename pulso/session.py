@@ -8,14 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every pulso session wants: UTC clock, adaptive execution with
-# partition coalescing and skew splitting, Arrow for the few pandas paths.
+# partition coalescing and skew splitting, no web UI server.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
