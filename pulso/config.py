@@ -1,4 +1,4 @@
-"""Column names, labels and thresholds that form the data contract.
+"""Column names, labels and thresholds that give the tables their meaning.
 
 They are the defaults of every operator; callers may pass other values.
 """

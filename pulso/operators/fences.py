@@ -3,7 +3,7 @@
 Catalyst pushes a filter below the projection that defines its columns and
 substitutes their definitions into the predicate. For cheap columns that
 is a win; for parsed JSON it means parsing every row again for each
-reference. A one-element ``inline`` is a Generate node, which predicates do
+use. A one-element ``inline`` is a Generate node, which predicates do
 not cross, so the columns above it are evaluated once per row.
 """
 
