@@ -26,6 +26,15 @@ def normalize_raw(raw: DataFrame) -> DataFrame:
     return raw.select(*normalized_columns(raw))
 
 
+def safe_cast(raw: DataFrame) -> DataFrame:
+    """Ids and quantity to bigint, money to decimal(38,9), event time to a
+    timestamp; a value that does not convert becomes null. Text columns
+    are left as they are."""
+    kept = {"cliente", "genero", "producto", "forma_pago"}
+    cast = dict(zip(config.TRADE_FIELDS, normalized_columns(raw)))
+    return raw.select(*[F.col(c) if c in kept else cast[c] for c in config.TRADE_FIELDS])
+
+
 def normalized_columns(raw: DataFrame, prefix: str = "") -> list[Column]:
     """The ten normalised columns of ``raw`` (named ``prefix`` + field)."""
 

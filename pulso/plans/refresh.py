@@ -3,6 +3,7 @@ dates that new rows touch, and run the whole feed from webhook bodies."""
 
 from __future__ import annotations
 
+import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
@@ -117,12 +118,26 @@ def refresh(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, dim: Data
     build_marts(spark, wh)
 
 
-def _audit_row(spark: SparkSession, job_id: str, state: str, counts, message: str, as_of) -> DataFrame:
+def _audit_row(spark: SparkSession, job_id: str, state: str, counts, message: str, as_of, process: str = config.AUDIT_PROCESS) -> DataFrame:
     raw_n, clean_n, dup_n = counts
-    row = [(job_id, config.AUDIT_PROCESS, state, raw_n, clean_n, dup_n, message, time.as_instant(as_of))]
+    row = [(job_id, process, state, raw_n, clean_n, dup_n, message, time.as_instant(as_of))]
     return spark.createDataFrame(row, AUDIT_SCHEMA)
 
 
+def append_audit(
+    spark: SparkSession, path: str, process: str, state: str, counts, message: str, as_of=None, job_id: str | None = None
+) -> DataFrame:
+    """Append one row to the audit log at ``path`` (created if absent).
+
+    ``counts`` is (source rows, target rows, dropped rows); the id defaults
+    to a fresh UUID and the time to now. Returns the appended row.
+    """
+    job_id = job_id or str(uuid.uuid4())
+    stamp = as_of if as_of is not None else _dt.datetime.now(_dt.timezone.utc)
+    storage.append_batch(_audit_row(spark, job_id, state, counts, message, stamp, process), path, batch_id=job_id)
+    return storage.read_table(spark, path).filter(F.col("job_id") == job_id)
+
+
 def audited_refresh(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, dim: DataFrame | None = None) -> DataFrame:
     """Run the refresh under error control and append one audit row.
 

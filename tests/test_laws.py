@@ -156,3 +156,26 @@ def test_curation_rejects_law(spark, sf001):
     cols = list(raw.columns)
     kept = raw.exceptAll(rejects.select(*cols))
     assert kept.count() == curate.curate(raw, AS_OF).count()
+
+
+def test_append_audit_and_safe_cast(spark, sf0001, scratch):
+    row = rf.append_audit(spark, f"{scratch}/log", "etl_limpia", "OK", (3, 2, 1), "made-up run for the test", AS_OF).first()
+    assert (row["proceso"], row["estado"], row["filas_origen"], row["filas_destino"], row["filas_dup"]) == ("etl_limpia", "OK", 3, 2, 1)
+    rf.append_audit(spark, f"{scratch}/log", "etl_limpia", "OK", (0, 0, 0), "second made-up run")
+    assert storage.read_table(spark, f"{scratch}/log").count() == 2
+    raw = tables.read_raw(spark, sf0001)
+    cast = curate.clean.safe_cast(raw)
+    assert dict(cast.dtypes)["id_cliente"] == "bigint" and dict(cast.dtypes)["precio"] == "decimal(38,9)"
+    assert cast.select("cliente").exceptAll(raw.select("cliente")).count() == 0
+
+
+def test_webhook_stream_in_batches_equals_batch(spark, sf0001, scratch):
+    from pulso.operators import ingest
+
+    requests = tables.read_requests(spark, sf0001)
+    split_files(requests, f"{scratch}/in", 3)
+    stream = pl.file_stream(spark, f"{scratch}/in/*/*.parquet", tables.REQUEST_SCHEMA, max_files_per_trigger=1)
+    pl.start_webhook_ingest(stream, f"{scratch}/msgs", f"{scratch}/rej", f"{scratch}/ckpt", name="ingest_test").awaitTermination()
+    got = storage.read_table(spark, f"{scratch}/msgs")
+    assert same_rows(got, ingest.webhook_ingest(requests))
+    assert same_rows(storage.read_table(spark, f"{scratch}/rej"), ingest.ingest_rejects(requests))
