@@ -179,3 +179,37 @@ def test_webhook_stream_in_batches_equals_batch(spark, sf0001, scratch):
     got = storage.read_table(spark, f"{scratch}/msgs")
     assert same_rows(got, ingest.webhook_ingest(requests))
     assert same_rows(storage.read_table(spark, f"{scratch}/rej"), ingest.ingest_rejects(requests))
+
+
+def test_feed_end_to_end_law(spark, sf0001, scratch):
+    from pulso.operators import ingest
+
+    requests = tables.read_requests(spark, sf0001)
+    wh = rf.Warehouse(f"{scratch}/feed")
+    got = rf.feed_end_to_end(spark, requests, wh, AS_OF)
+    want = curate.curate(landing.land_typed(ingest.webhook_ingest(requests)), AS_OF)
+    assert same_rows(got, want)
+    raw_rows = storage.read_table(spark, wh.raw).count()
+    rf.feed_end_to_end(spark, requests, wh, AS_OF)
+    assert storage.read_table(spark, wh.raw).count() == raw_rows
+    assert same_rows(storage.read_table(spark, wh.curated), want)
+    assert storage.read_table(spark, wh.audit).count() == 2
+
+
+def test_stream_is_not_started_twice(spark, sf0001, scratch):
+    source = tables.table_path(sf0001, tables.MESSAGES)
+    first = pl.start_raw_landing(
+        pl.file_stream(spark, source, tables.MESSAGE_SCHEMA), f"{scratch}/raw", f"{scratch}/dead", f"{scratch}/ckpt",
+        name="landing_once", trigger={"processingTime": "1 second"},
+    )
+    try:
+        again = pl.start_raw_landing(
+            pl.file_stream(spark, source, tables.MESSAGE_SCHEMA), f"{scratch}/raw", f"{scratch}/dead", f"{scratch}/ckpt",
+            name="landing_once", trigger={"processingTime": "1 second"},
+        )
+        assert again.id == first.id
+        assert sum(1 for q in spark.streams.active if q.name == "landing_once") == 1
+        first.processAllAvailable()
+    finally:
+        first.stop()
+    assert storage.read_table(spark, f"{scratch}/raw").count() == landing.land_typed(tables.read_messages(spark, sf0001)).count()
