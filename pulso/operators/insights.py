@@ -80,3 +80,32 @@ def ingest_lag(typed_messages: DataFrame, threshold_minutes: int = config.FRESHN
         casts.percent_of(F.col("tardios"), F.col("mensajes")).alias("pct_tardios"),
         "retraso_max_min",
     )
+
+
+def hourly_profile(curated: DataFrame) -> DataFrame:
+    """Trades, revenue and mean ticket per weekday and UTC hour across the
+    whole span, Monday first, to show when the auction is busiest."""
+    iso_day = (F.pmod(F.dayofweek("fecha") + F.lit(5), F.lit(7)) + F.lit(1)).cast("int")
+    agg = curated.groupBy(iso_day.alias("n_dia"), "dia_semana", "hora").agg(
+        F.count(F.lit(1)).alias("n_flujoeventos"),
+        F.sum("monto").cast(config.MONEY).alias("monto_total"),
+    )
+    return agg.select(
+        "n_dia", "dia_semana", "hora", "n_flujoeventos", "monto_total",
+        casts.mean_money(F.col("monto_total"), F.col("n_flujoeventos")).alias("ticket_promedio"),
+    ).orderBy("n_dia", "hora")
+
+
+def payment_by_sector(curated: DataFrame) -> DataFrame:
+    """Revenue per payment method within each sector, with its percent of
+    the sector's revenue; the sector totals are a window over the few
+    aggregated rows."""
+    agg = curated.groupBy("sector", "forma_pago").agg(
+        F.count(F.lit(1)).alias("n_flujoeventos"),
+        F.sum("monto").cast(config.MONEY).alias("monto_total"),
+    )
+    sector_total = F.sum("monto_total").over(Window.partitionBy("sector"))
+    return agg.select(
+        "sector", "forma_pago", "n_flujoeventos", "monto_total",
+        casts.percent_of(F.col("monto_total"), sector_total).alias("pct_sector"),
+    ).orderBy(F.col("sector").asc_nulls_last(), F.col("monto_total").desc(), F.col("forma_pago").asc_nulls_last())

@@ -144,3 +144,19 @@ SELECT CAST(row_number() OVER (ORDER BY monto_total DESC, id_cliente) AS INTEGER
        """ + _pct_2dp("acum", "tot.t") + """ AS pct_acumulado
 FROM run, tot ORDER BY puesto
 """
+
+HOURLY_PROFILE_SQL = f"""
+WITH curated AS ({{curated}})
+SELECT CAST(isodow(fecha) AS INTEGER) AS n_dia, dia_semana, hora, count(*) AS n_flujoeventos,
+       CAST(sum(monto) AS DECIMAL(38, 9)) AS monto_total, {_mean_2dp('monto')} AS ticket_promedio
+FROM curated GROUP BY 1, 2, 3 ORDER BY n_dia, hora
+"""
+
+PAYMENT_BY_SECTOR_SQL = """
+WITH curated AS ({curated}),
+agg AS (SELECT sector, forma_pago, count(*) AS n_flujoeventos, CAST(sum(monto) AS DECIMAL(38, 9)) AS monto_total
+        FROM curated GROUP BY sector, forma_pago),
+tot AS (SELECT *, sum(monto_total) OVER (PARTITION BY sector) AS t FROM agg)
+SELECT sector, forma_pago, n_flujoeventos, monto_total, """ + _pct_2dp("monto_total", "t") + """ AS pct_sector
+FROM tot ORDER BY sector, monto_total DESC, forma_pago
+"""

@@ -264,3 +264,13 @@ def customer_concentration(spark: SparkSession, data_dir: str, k: int = config.T
 def ingest_lag(spark: SparkSession, data_dir: str, threshold_minutes: int = config.FRESHNESS_MINUTES) -> DataFrame:
     """How late messages are published after their trades, per product."""
     return insights.ingest_lag(landing.typed_messages(tables.read_messages(spark, data_dir)), threshold_minutes)
+
+
+def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and revenue per weekday and hour."""
+    return insights.hourly_profile(_curated(spark, data_dir))
+
+
+def payment_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per payment method within each sector."""
+    return insights.payment_by_sector(_curated(spark, data_dir))
