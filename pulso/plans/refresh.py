@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulso import config
+from pulso.functions import casts
 from pulso.functions import json as jf
 from pulso.functions import time
 from pulso.operators import clean, ingest, landing, marts, quality
@@ -52,6 +53,18 @@ class Warehouse:
     def minute_mart(self) -> str:
         return self.path("mart_flujo_minuto")
 
+    @property
+    def product_pieces(self) -> str:
+        return self.path("piezas_instrumento")
+
+    @property
+    def payment_pieces(self) -> str:
+        return self.path("piezas_forma_pago")
+
+    @property
+    def minute_pieces(self) -> str:
+        return self.path("piezas_flujo_minuto")
+
     @property
     def audit(self) -> str:
         return self.path("registro_procesos")
@@ -99,12 +112,43 @@ def write_curated(curated: DataFrame, wh: Warehouse) -> None:
     storage.replace_table(curated, wh.curated, cur.CURATED_PARTITION, cur.CURATED_CLUSTER)
 
 
+def _mart_pieces(curated: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per-date pieces of the three marts: counts, sums, extremes and
+    moments that merge exactly across dates."""
+    product = marts.product_partials(curated, ("fecha",))
+    payment = curated.groupBy("fecha", "forma_pago").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("monto").cast(config.MONEY).alias("monto_total")
+    )
+    minute = marts.minute_mart(curated).withColumn("fecha", time.utc_date(F.col("minuto")))
+    return product, payment, minute
+
+
 def build_marts(spark: SparkSession, wh: Warehouse) -> None:
-    """Rebuild the three marts from the written curated table."""
+    """Rebuild the three marts from the written curated table, and their
+    per-date pieces for later incremental refreshes."""
     written = storage.read_table(spark, wh.curated)
     storage.replace_table(marts.product_mart(written), wh.product_mart)
     storage.replace_table(marts.payment_mart(written), wh.payment_mart)
     storage.replace_table(marts.minute_mart(written), wh.minute_mart)
+    product, payment, minute = _mart_pieces(written)
+    storage.replace_table(product, wh.product_pieces, ("fecha",))
+    storage.replace_table(payment, wh.payment_pieces, ("fecha",))
+    storage.replace_table(minute, wh.minute_pieces, ("fecha",))
+
+
+def _marts_from_pieces(spark: SparkSession, wh: Warehouse) -> None:
+    """Replace the marts by merging their per-date pieces, which are as
+    small as the marts themselves."""
+    storage.replace_table(marts.merge_product_partials(storage.read_table(spark, wh.product_pieces)), wh.product_mart)
+    pay = storage.read_table(spark, wh.payment_pieces).groupBy("forma_pago").agg(
+        F.sum("n").cast("bigint").alias("n_flujoeventos"), F.sum("monto_total").cast(config.MONEY).alias("monto_total")
+    )
+    storage.replace_table(
+        pay.select("forma_pago", "n_flujoeventos", "monto_total",
+                   casts.mean_money(F.col("monto_total"), F.col("n_flujoeventos")).alias("ticket_promedio")),
+        wh.payment_mart,
+    )
+    storage.replace_table(storage.read_table(spark, wh.minute_pieces).select(*marts.MINUTE_MART_COLUMNS), wh.minute_mart)
 
 
 def refresh(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, dim: DataFrame | None = None) -> None:
@@ -170,7 +214,8 @@ def incremental_refresh(spark: SparkSession, new_raw: DataFrame, wh: Warehouse,
     it. Its curated rows are re-ranked together with the new valid rows;
     since the survivor of a business key is the minimum under a total
     order, and the key holds the event time, this equals a full rebuild.
-    Only the touched date folders of curated are read and written.
+    Only the touched date folders of curated, and of the marts' per-date
+    pieces, are read and written; the marts are merged from the pieces.
     """
     normalized = clean.normalize_raw(new_raw)
     touched = normalized.filter(F.col("fecreg").isNotNull()).select(time.utc_date(F.col("fecreg")).alias("fecha")).distinct()
@@ -181,7 +226,15 @@ def incremental_refresh(spark: SparkSession, new_raw: DataFrame, wh: Warehouse,
     merged = clean.dedup_business_key(old.unionByName(clean.valid_trades(normalized)))
     rebuilt = cur.curate_clean(merged, as_of, dim)
     storage.overwrite_partitions(rebuilt, wh.curated, cur.CURATED_PARTITION, cur.CURATED_CLUSTER)
-    build_marts(spark, wh)
+    if not storage.table_exists(spark, wh.product_pieces):
+        build_marts(spark, wh)
+        return
+    # Only the touched dates' mart pieces are recomputed, from their curated
+    # folders; the marts are then merged from the pieces.
+    current = storage.read_table(spark, wh.curated).join(F.broadcast(touched), "fecha", "left_semi")
+    for table, piece in zip((wh.product_pieces, wh.payment_pieces, wh.minute_pieces), _mart_pieces(current)):
+        storage.overwrite_partitions(piece, table, ("fecha",))
+    _marts_from_pieces(spark, wh)
 
 
 def transformation_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, dim: DataFrame | None = None) -> DataFrame:

@@ -63,8 +63,9 @@ def test_incremental_equals_full(spark, sf0001, scratch):
         curate.enrich.time.utc_date(F.col("fecreg"))).distinct().collect()}
     for r in got.select("fecha", "cargado_en").distinct().collect():
         assert r["cargado_en"].replace(tzinfo=UTC) == (AS_OF if r["fecha"] in touched else T0)
-    marts_total = storage.read_table(spark, wh.product_mart).agg(F.sum("n_flujoeventos")).first()[0]
-    assert marts_total == got.count()
+    assert same_rows(storage.read_table(spark, wh.product_mart), marts.product_mart(full))
+    assert same_rows(storage.read_table(spark, wh.payment_mart), marts.payment_mart(full))
+    assert same_rows(storage.read_table(spark, wh.minute_mart), marts.minute_mart(full))
     before = [sorted(map(tuple, storage.read_table(spark, wh.curated).collect()), key=repr)]
     rf.incremental_refresh(spark, new.limit(0), wh, AS_OF)
     assert sorted(map(tuple, storage.read_table(spark, wh.curated).collect()), key=repr) == before[0]
