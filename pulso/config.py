@@ -60,7 +60,6 @@ DAY_PART_OTHER = "Noche"
 AMOUNT_TOLERANCE = "0.5"
 
 ORIGIN_REALTIME = "REALTIME"
-ORIGIN_BATCH = "BATCH"
 
 # Freshness monitor.
 FRESHNESS_MINUTES = 5

@@ -21,7 +21,6 @@ _POS_INF_TEXT = r"(?i)^\+?inf(inity)?$"
 _NEG_INF_TEXT = r"(?i)^-inf(inity)?$"
 # A decimal number as text (no exponent, no white space), for landing.
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def strict_json(text: Column) -> Column:
@@ -185,15 +184,3 @@ def typed_value(payload: Column, x: Column, kind: Column, key: str, target: str)
     if target == "timestamp":
         return F.when(kind == "string", text_to_timestamp(text))
     raise ValueError(f"unsupported target type {target!r}")
-
-
-def typed_member(payload: Column, v: Column, key: str, target: str) -> Column:
-    """The member ``key`` of ``v`` converted to a raw column type."""
-    x = field(v, key)
-    return typed_value(payload, x, json_kind(x), key, target)
-
-
-def member_present(v: Column, key: str) -> Column:
-    """True when the member is present and not JSON null."""
-    kind = json_kind(field(v, key))
-    return kind.isNotNull() & (kind != "null")

@@ -16,7 +16,6 @@ PRODUCT_MART_COLUMNS = [
     "producto", "sector", "n_flujoeventos", "unidades", "monto_total", "precio_prom",
     "precio_min", "precio_max", "rango_precio", "coef_variacion",
 ]
-PAYMENT_MART_COLUMNS = ["forma_pago", "n_flujoeventos", "monto_total", "ticket_promedio"]
 MINUTE_MART_COLUMNS = ["minuto", "producto", "n_flujoeventos", "monto_total", "precio_prom"]
 
 
@@ -83,10 +82,6 @@ def minute_mart(curated: DataFrame, ts: str = "fecreg") -> DataFrame:
 # Mergeable per-partition pieces of the product mart, for incremental
 # upkeep: counts, sums, extremes and (n, mean, M2) moments combine exactly
 # across partitions.
-PRODUCT_PARTIAL_COLUMNS = [
-    "producto", "sector", "n", "unidades", "monto_total", "sum_precio",
-    "precio_min", "precio_max", "mean_d", "m2",
-]
 
 
 def product_partials(curated: DataFrame, by: tuple[str, ...] = ("fecha",)) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulso import config
-from pulso.operators.landing import DEAD_LETTER_SCHEMA
 from pulso.session import new_run_dir
 from pulso.sources import storage, tables
 from pulso.streaming import pipelines as pl
@@ -36,10 +35,6 @@ def raw_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_or_empty(spark, f"{run}/eventos_bruto", tables.RAW_SCHEMA)
 
 
-def raw_landing_dead_letters(spark: SparkSession, run: str) -> DataFrame:
-    return storage.read_or_empty(spark, f"{run}/eventos_bruto_error_records", DEAD_LETTER_SCHEMA)
-
-
 def dedup_redeliveries_stream(spark: SparkSession, data_dir: str, horizon: str = "10 minutes") -> DataFrame:
     """Stream messages dropping redeliveries within ``horizon``; return them."""
     run = new_run_dir(spark, "dedup_redeliveries_stream")

@@ -109,3 +109,14 @@ def test_empty_inputs(spark):
     assert tuple(quality.freshness_monitor(cur, AS_OF).first()) == (None, None, "OK: flujo activo")
     consistency = quality.mart_revenue_consistency(cur, marts.product_mart(cur), marts.payment_mart(cur), marts.minute_mart(cur)).first()
     assert tuple(consistency) == (None, None, None, None, 0, 0, True)
+
+
+def test_filters_one_by_one(spark, raw):
+    from pulso.operators import clean
+
+    normalized = clean.normalize_raw(raw)
+    assert clean.require_keys(normalized).count() == 12
+    assert clean.require_positive(normalized).count() == 13
+    assert clean.require_domain(normalized).count() == 12
+    assert clean.valid_trades(normalized).count() == 9
+    assert clean.dedup_business_key(clean.valid_trades(normalized)).count() == 7
