@@ -124,22 +124,20 @@ def _mart_pieces(curated: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def build_marts(spark: SparkSession, wh: Warehouse) -> None:
-    """Rebuild the three marts from the written curated table, and their
-    per-date pieces for later incremental refreshes."""
+    """Rebuild the marts and their per-date pieces from the written curated
+    table. The product mart is aggregated directly (its standard deviation
+    exactly as one pass gives it); the payment and minute marts are merged
+    from their pieces, which is exact and saves two scans of curated."""
     written = storage.read_table(spark, wh.curated)
     storage.replace_table(marts.product_mart(written), wh.product_mart)
-    storage.replace_table(marts.payment_mart(written), wh.payment_mart)
-    storage.replace_table(marts.minute_mart(written), wh.minute_mart)
     product, payment, minute = _mart_pieces(written)
     storage.replace_table(product, wh.product_pieces, ("fecha",))
     storage.replace_table(payment, wh.payment_pieces, ("fecha",))
     storage.replace_table(minute, wh.minute_pieces, ("fecha",))
+    _payment_and_minute_from_pieces(spark, wh)
 
 
-def _marts_from_pieces(spark: SparkSession, wh: Warehouse) -> None:
-    """Replace the marts by merging their per-date pieces, which are as
-    small as the marts themselves."""
-    storage.replace_table(marts.merge_product_partials(storage.read_table(spark, wh.product_pieces)), wh.product_mart)
+def _payment_and_minute_from_pieces(spark: SparkSession, wh: Warehouse) -> None:
     pay = storage.read_table(spark, wh.payment_pieces).groupBy("forma_pago").agg(
         F.sum("n").cast("bigint").alias("n_flujoeventos"), F.sum("monto_total").cast(config.MONEY).alias("monto_total")
     )
@@ -151,6 +149,13 @@ def _marts_from_pieces(spark: SparkSession, wh: Warehouse) -> None:
     storage.replace_table(storage.read_table(spark, wh.minute_pieces).select(*marts.MINUTE_MART_COLUMNS), wh.minute_mart)
 
 
+def _marts_from_pieces(spark: SparkSession, wh: Warehouse) -> None:
+    """Replace the marts by merging their per-date pieces, which are as
+    small as the marts themselves."""
+    storage.replace_table(marts.merge_product_partials(storage.read_table(spark, wh.product_pieces)), wh.product_mart)
+    _payment_and_minute_from_pieces(spark, wh)
+
+
 def refresh(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, dim: DataFrame | None = None) -> None:
     """Rebuild curated from all of ``raw``, then the marts from curated.
 
