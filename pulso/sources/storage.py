@@ -144,20 +144,23 @@ def overwrite_partitions(df: DataFrame, root: str, partition_by: tuple[str, ...]
     _commit(spark, root, version + 1, manifest)
 
 
-def append_batch(df: DataFrame, root: str, batch_id: str | None = None) -> bool:
+def append_batch(df: DataFrame, root: str, batch_id: str | None = None, partition_by: tuple[str, ...] = ()) -> bool:
     """Append ``df`` as one batch; a batch id seen before is skipped.
 
-    Returns True when rows were committed, False when the batch was
-    already in the table.
+    With ``partition_by`` the batch's rows go to folders by those columns,
+    so readers filtering on them skip other folders. Returns True when rows
+    were committed, False when the batch was already in the table.
     """
     spark = df.sparkSession
     version, old = _manifest(spark, root)
     batch = batch_id or uuid.uuid4().hex
     if old is not None and batch in old["batches"]:
         return False
+    if old is not None and list(partition_by) != old["partition_by"]:
+        raise ValueError(f"table {root} is partitioned by {old['partition_by']}, not {list(partition_by)}")
     token = f"{version + 1}-{uuid.uuid4().hex[:8]}"
-    folders = _write_parts(df, root, (), (), _BATCH, token)
-    base = old or {"schema": df.schema.json(), "partition_by": [], "parts": [], "batches": []}
+    folders = _write_parts(df, root, tuple(partition_by), (), _BATCH, token)
+    base = old or {"schema": df.schema.json(), "partition_by": list(partition_by), "parts": [], "batches": []}
     manifest = dict(base, parts=sorted(base["parts"] + folders), batches=base["batches"] + [batch])
     _commit(spark, root, version + 1, manifest)
     return True

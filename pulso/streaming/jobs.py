@@ -41,7 +41,7 @@ def dedup_redeliveries_stream(spark: SparkSession, data_dir: str, horizon: str =
     stream = pl.file_stream(spark, tables.table_path(data_dir, tables.MESSAGES), tables.MESSAGE_SCHEMA)
     query = pl.start_redelivery_dedup(stream, f"{run}/mensajes", f"{run}/_checkpoint", horizon)
     query.awaitTermination()
-    return tables.conform(spark.read.parquet(f"{run}/mensajes"), tables.MESSAGE_SCHEMA)
+    return tables.conform(storage.read_or_empty(spark, f"{run}/mensajes", tables.MESSAGE_SCHEMA), tables.MESSAGE_SCHEMA)
 
 
 def _stream_marts(spark: SparkSession, data_dir: str, name: str) -> pl.MartState:

@@ -7,9 +7,11 @@ resumes where it stopped.
 * Webhook ingest and raw landing are stateless. Each micro-batch writes its
   two outputs with ``append_batch`` keyed by the batch id: a batch replayed
   after a failure is recognised and not added twice.
-* Redelivery dedup keeps bounded state: a watermark on the *ingest* time
-  and ``dropDuplicatesWithinWatermark`` on the fingerprint. Event times in
-  the payload play no part, so late records are never dropped.
+* Redelivery dedup keeps the first delivery per fingerprint in each batch
+  and drops deliveries within a horizon of ingest time of one already kept;
+  the kept deliveries, partitioned by ingest day, are its bounded state.
+  Event times in the payload play no part, so late records are never
+  dropped.
 * The streaming marts keep the curated survivors by event date. A
   micro-batch re-ranks only the dates its rows touch and rewrites those
   dates' mart pieces; the marts are merged from the pieces on read.
@@ -17,9 +19,10 @@ resumes where it stopped.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -135,28 +138,63 @@ def start_raw_landing(
     return _start(typed, name, checkpoint, write, trigger or {"availableNow": True})
 
 
+def _minutes(horizon) -> int:
+    if isinstance(horizon, _dt.timedelta):
+        return int(horizon.total_seconds() // 60)
+    if isinstance(horizon, str):
+        number, unit = horizon.split()
+        return int(number) * (60 if unit.startswith("hour") else 1)
+    return int(horizon)
+
+
 def start_redelivery_dedup(
     messages: DataFrame,
     output: str,
     checkpoint: str,
-    horizon: str = "10 minutes",
+    horizon="10 minutes",
     name: str = "redelivery_dedup",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Drop repeated deliveries by fingerprint within ``horizon`` of ingest
-    time; the dedup state is bounded by the horizon and checkpointed."""
-    running = _active(messages.sparkSession, name)
-    if running is not None:
-        return running
-    deduped = messages.withWatermark("ts_ingesta", horizon).dropDuplicatesWithinWatermark(["huella"])
-    return (
-        deduped.writeStream.queryName(name)
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start(output)
-    )
+    time.
+
+    Each micro-batch keeps its first delivery per fingerprint (a per-task
+    top-1 before the shuffle, so a fingerprint delivered very many times is
+    combined on each task), then drops those within ``horizon`` of a
+    delivery already kept. Kept deliveries are the state: an append table
+    partitioned by ingest day, of which a batch reads only the days its
+    window reaches. Event times in the payload play no part, so late records
+    are never dropped.
+    """
+    spark = messages.sparkSession
+    window_us = _minutes(horizon) * 60_000_000
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        w = Window.partitionBy("huella").orderBy(F.col("ts_ingesta").asc_nulls_last(), "payload", "fuente")
+        first = (
+            batch.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+            .withColumn("dia", time.utc_date(F.col("ts_ingesta")))
+            .persist()
+        )
+        try:
+            fresh = first
+            if storage.table_exists(spark, output):
+                low, high = first.agg(F.min("ts_ingesta"), F.max("ts_ingesta")).first()
+                if low is not None:
+                    reach = _dt.timedelta(microseconds=window_us)
+                    days = (time.as_instant(low) - reach).date(), (time.as_instant(high) + reach).date()
+                    kept = storage.read_table(spark, output).filter(F.col("dia").between(*days)).select(
+                        F.col("huella").alias("_h"), F.col("ts_ingesta").alias("_t")
+                    )
+                    near = (F.col("huella") == F.col("_h")) & (
+                        F.abs(F.unix_micros(F.col("ts_ingesta")) - F.unix_micros(F.col("_t"))) <= F.lit(window_us)
+                    )
+                    fresh = first.join(kept, near, "left_anti")
+            storage.append_batch(fresh, output, f"{name}-{batch_id}", partition_by=("dia",))
+        finally:
+            first.unpersist()
+
+    return _start(messages, name, checkpoint, write, trigger or {"availableNow": True})
 
 
 class MartState:

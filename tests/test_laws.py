@@ -136,14 +136,20 @@ def test_landing_stream_restart(spark, sf0001, scratch):
 
 def test_redelivery_stream(spark, sf0001, scratch):
     messages = tables.read_messages(spark, sf0001)
+    split_files(messages, f"{scratch}/in", 3)
     out = f"{scratch}/out"
-    stream = pl.file_stream(spark, tables.table_path(sf0001, tables.MESSAGES), tables.MESSAGE_SCHEMA)
+    stream = pl.file_stream(spark, f"{scratch}/in/*/*.parquet", tables.MESSAGE_SCHEMA, max_files_per_trigger=1)
     pl.start_redelivery_dedup(stream, out, f"{scratch}/ckpt", "10 minutes", name="dedup_test").awaitTermination()
-    got = spark.read.parquet(out)
+    got = storage.read_table(spark, out).select(*messages.columns)
     assert got.select("huella").distinct().count() == messages.select("huella").distinct().count()
     assert got.exceptAll(messages).count() == 0
-    repeats = got.groupBy("huella").agg((F.max("ts_ingesta").cast("long") - F.min("ts_ingesta").cast("long")).alias("span"), F.count(F.lit(1)).alias("n"))
-    assert repeats.filter((F.col("n") > 1) & (F.col("span") <= 600)).count() == 0
+    pairs = got.alias("a").join(got.alias("b"), "huella").filter(F.col("a.ts_ingesta") < F.col("b.ts_ingesta"))
+    close = pairs.filter(F.unix_micros(F.col("b.ts_ingesta")) - F.unix_micros(F.col("a.ts_ingesta")) <= 600_000_000)
+    assert close.count() == 0
+    assert got.groupBy("huella", "ts_ingesta").count().filter("count > 1").count() == 0
+    again = pl.file_stream(spark, f"{scratch}/in/*/*.parquet", tables.MESSAGE_SCHEMA, max_files_per_trigger=1)
+    pl.start_redelivery_dedup(again, out, f"{scratch}/ckpt", "10 minutes", name="dedup_test").awaitTermination()
+    assert storage.read_table(spark, out).count() == got.count()
 
 
 def test_curation_rejects_law(spark, sf001):
