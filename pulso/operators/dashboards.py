@@ -26,9 +26,10 @@ def market_dashboard(live: DataFrame, producto=None, sector=None) -> DataFrame:
     the revenue of all kept rows."""
     kept = _keep(_keep(live, "producto", producto), "sector", sector)
     per_product = marts.product_mart(kept)
-    # Rank and total are windows over the per-product rows only.
+    # The rank is a window over the per-product rows (one per catalogue
+    # product); the total is a scalar subquery.
     rank = F.rank().over(Window.orderBy(F.col("monto_total").desc_nulls_last())).cast("int")
-    total = F.sum("monto_total").over(Window.partitionBy())
+    total = per_product.agg(F.sum("monto_total")).scalar()
     return per_product.select(
         *marts.PRODUCT_MART_COLUMNS, rank.alias("rango_monto"),
         casts.percent_of(F.col("monto_total"), total).alias("pct_total"),

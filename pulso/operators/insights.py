@@ -12,15 +12,14 @@ from pulso.functions.text import clean_name
 
 def sector_mart(curated: DataFrame) -> DataFrame:
     """Per sector: products traded, trades, units, revenue and its percent
-    of all revenue, largest first. The total is a window over the sector
-    rows, which are few."""
+    of all revenue, largest first. The total is a scalar subquery."""
     agg = curated.groupBy("sector").agg(
         F.countDistinct("producto").alias("productos"),
         F.count(F.lit(1)).alias("n_flujoeventos"),
         F.sum("cantidad").cast("bigint").alias("unidades"),
         F.sum("monto").cast(config.MONEY).alias("monto_total"),
     )
-    total = F.sum("monto_total").over(Window.partitionBy())
+    total = agg.agg(F.sum("monto_total")).scalar()
     return agg.select(
         "sector", "productos", "n_flujoeventos", "unidades", "monto_total",
         casts.percent_of(F.col("monto_total"), total).alias("pct_monto"),

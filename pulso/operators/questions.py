@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulso import config
@@ -34,10 +34,11 @@ def top_volatility(product_mart: DataFrame, k: int = config.TOP_K, min_trades: i
 def payment_share(payment_mart: DataFrame) -> DataFrame:
     """Question 3a: each payment method's percent of total revenue.
 
-    The total is a window over the mart, which holds one row per payment
-    label, so gathering it in one partition is cheap.
+    The total is a scalar subquery: Spark computes it as its own small
+    aggregation and hands the value to every row, with no join and no
+    single-partition window.
     """
-    total = F.sum("monto_total").over(Window.partitionBy())
+    total = payment_mart.agg(F.sum("monto_total")).scalar()
     out = payment_mart.select(
         "forma_pago", "n_flujoeventos", "monto_total",
         casts.percent_of(F.col("monto_total"), total).alias("pct_monto"),
