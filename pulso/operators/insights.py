@@ -108,3 +108,24 @@ def payment_by_sector(curated: DataFrame) -> DataFrame:
         "sector", "forma_pago", "n_flujoeventos", "monto_total",
         casts.percent_of(F.col("monto_total"), sector_total).alias("pct_sector"),
     ).orderBy(F.col("sector").asc_nulls_last(), F.col("monto_total").desc(), F.col("forma_pago").asc_nulls_last())
+
+
+def daily_customer_activity(curated: DataFrame) -> DataFrame:
+    """Per event date: distinct customers who traded, customers trading for
+    the first time in the table, trades and revenue.
+
+    Both customer counts are aggregations on (date, customer) pairs, which
+    Spark combines on each task first; the per-day results, one row per day,
+    are then joined on the date.
+    """
+    daily = curated.groupBy("fecha").agg(
+        F.countDistinct("id_cliente").alias("clientes_activos"),
+        F.count(F.lit(1)).alias("n_flujoeventos"),
+        F.sum("monto").cast(config.MONEY).alias("monto_total"),
+    )
+    first_day = curated.groupBy("id_cliente").agg(F.min("fecha").alias("fecha"))
+    newcomers = first_day.groupBy("fecha").agg(F.count(F.lit(1)).alias("clientes_nuevos"))
+    return daily.join(newcomers, "fecha", "left").select(
+        "fecha", "clientes_activos", F.coalesce(F.col("clientes_nuevos"), F.lit(0)).cast("bigint").alias("clientes_nuevos"),
+        "n_flujoeventos", "monto_total",
+    ).orderBy("fecha")

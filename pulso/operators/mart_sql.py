@@ -160,3 +160,13 @@ tot AS (SELECT *, sum(monto_total) OVER (PARTITION BY sector) AS t FROM agg)
 SELECT sector, forma_pago, n_flujoeventos, monto_total, """ + _pct_2dp("monto_total", "t") + """ AS pct_sector
 FROM tot ORDER BY sector, monto_total DESC, forma_pago
 """
+
+DAILY_CUSTOMER_ACTIVITY_SQL = """
+WITH curated AS ({curated}),
+daily AS (SELECT fecha, count(DISTINCT id_cliente) AS clientes_activos, count(*) AS n_flujoeventos,
+                 CAST(sum(monto) AS DECIMAL(38, 9)) AS monto_total FROM curated GROUP BY fecha),
+firsts AS (SELECT min(fecha) AS fecha FROM curated GROUP BY id_cliente),
+newcomers AS (SELECT fecha, count(*) AS clientes_nuevos FROM firsts GROUP BY fecha)
+SELECT d.fecha, d.clientes_activos, CAST(coalesce(n.clientes_nuevos, 0) AS BIGINT) AS clientes_nuevos, d.n_flujoeventos, d.monto_total
+FROM daily d LEFT JOIN newcomers n ON d.fecha = n.fecha ORDER BY d.fecha
+"""

@@ -274,3 +274,8 @@ def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per payment method within each sector."""
     return insights.payment_by_sector(_curated(spark, data_dir))
+
+
+def daily_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and first-time customers per day."""
+    return insights.daily_customer_activity(_curated(spark, data_dir))

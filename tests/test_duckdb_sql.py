@@ -64,7 +64,7 @@ def test_curated(spark, folder):
 @pytest.mark.parametrize(
     "name",
     ["product", "payment", "minute", "top", "unclassified", "reconciliation", "incoherent", "volatility", "share",
-     "pulse", "freshness", "live", "sector", "customers", "hourly", "paysector"],
+     "pulse", "freshness", "live", "sector", "customers", "hourly", "paysector", "daily"],
 )
 def test_marts_and_questions(spark, folder, name):
     con = _duck(folder)
@@ -87,6 +87,7 @@ def test_marts_and_questions(spark, folder, name):
         "customers": (insights.customer_concentration(cur), mart_sql.CUSTOMER_CONCENTRATION_SQL),
         "hourly": (insights.hourly_profile(cur), mart_sql.HOURLY_PROFILE_SQL),
         "paysector": (insights.payment_by_sector(cur), mart_sql.PAYMENT_BY_SECTOR_SQL),
+        "daily": (insights.daily_customer_activity(cur), mart_sql.DAILY_CUSTOMER_ACTIVITY_SQL),
     }
     df, sql = frames[name]
     _compare(df, con, sql.replace("{curated}", CURATED_SQL))
