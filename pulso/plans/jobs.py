@@ -115,8 +115,14 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile_counts(raw, cur.curate(raw, AS_OF))
 
 
-def freshness_monitor(spark: SparkSession, data_dir: str, as_of=AS_OF, minutes: int = config.FRESHNESS_MINUTES) -> DataFrame:
-    return quality.freshness_monitor(_curated(spark, data_dir), as_of, minutes)
+def freshness_monitor(
+    spark: SparkSession, data_dir: str, as_of=AS_OF, minutes: int = config.FRESHNESS_MINUTES, watch_live: bool = False
+) -> DataFrame:
+    """Alert when the feed stops. It watches curated trades, or with
+    ``watch_live`` the live view, so a stale refresh is not mistaken for a
+    stopped feed."""
+    trades = live_operations_view(spark, data_dir) if watch_live else _curated(spark, data_dir)
+    return quality.freshness_monitor(trades, as_of, minutes)
 
 
 def raw_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

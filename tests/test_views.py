@@ -84,3 +84,11 @@ def test_controls_after_refresh(spark, sf0001, scratch):
     health = quality.landing_health(spark, raw, dead).first()
     assert tuple(health) == (raw.count(), dead.count(), dead.count() > 0)
     assert tuple(quality.landing_health(spark, raw, None).first()) == (raw.count(), 0, False)
+
+
+def test_freshness_on_live_view(spark, sf0001):
+    from pulso.plans import jobs
+
+    curated = jobs.freshness_monitor(spark, sf0001).first()
+    live = jobs.freshness_monitor(spark, sf0001, watch_live=True).first()
+    assert tuple(curated) == tuple(live)
