@@ -1,9 +1,9 @@
 """Webhook ingest: request bodies to validated, fingerprinted messages.
 
-Each body is parsed once into a VARIANT. Its records are an array column
-on the request row, and every record's validation reason is computed on
-that array with higher-order functions, so the per-request summary needs no
-shuffle. Per-record outputs explode the array.
+Each body is parsed once into a VARIANT. Per-record outputs explode the
+body's records and validate each one from members extracted once. The
+per-request summary instead validates the record array in place with
+higher-order functions, so it needs no shuffle.
 """
 
 from __future__ import annotations
