@@ -129,3 +129,30 @@ def daily_customer_activity(curated: DataFrame) -> DataFrame:
         "fecha", "clientes_activos", F.coalesce(F.col("clientes_nuevos"), F.lit(0)).cast("bigint").alias("clientes_nuevos"),
         "n_flujoeventos", "monto_total",
     ).orderBy("fecha")
+
+
+def product_price_bands(curated: DataFrame, bands: int = 5) -> DataFrame:
+    """Trades, revenue and mean price per product and price band: the
+    product's range from lowest to highest price cut into ``bands`` equal
+    bands, numbered from 1 (the top price falls in the last band; a product
+    with one price has only band 1).
+
+    Extremes are one aggregated row per product, joined back on the product
+    (adaptive execution splits a hot product's side of the join); the band
+    is exact decimal arithmetic.
+    """
+    extremes = curated.groupBy("producto").agg(F.min("precio").alias("_lo"), F.max("precio").alias("_hi"))
+    joined = curated.join(extremes, curated["producto"].eqNullSafe(extremes["producto"]), "inner").drop(extremes["producto"])
+    offset = casts.money_minus(F.col("precio"), F.col("_lo")).try_cast("decimal(24,9)") * F.lit(bands).cast("decimal(13,0)")
+    width = casts.money_minus(F.col("_hi"), F.col("_lo")).try_cast("decimal(24,9)")
+    index = F.floor(offset / F.nullif(width, F.lit(0)))
+    band = (F.least(F.coalesce(index, F.lit(0)), F.lit(bands - 1)) + F.lit(1)).cast("int")
+    agg = joined.groupBy("producto", band.alias("banda")).agg(
+        F.count(F.lit(1)).alias("n_flujoeventos"),
+        F.sum("monto").cast(config.MONEY).alias("monto_total"),
+        F.sum("precio").alias("_sum_precio"),
+    )
+    return agg.select(
+        "producto", "banda", "n_flujoeventos", "monto_total",
+        casts.mean_money(F.col("_sum_precio"), F.col("n_flujoeventos")).alias("precio_prom"),
+    )

@@ -170,3 +170,17 @@ newcomers AS (SELECT fecha, count(*) AS clientes_nuevos FROM firsts GROUP BY fec
 SELECT d.fecha, d.clientes_activos, CAST(coalesce(n.clientes_nuevos, 0) AS BIGINT) AS clientes_nuevos, d.n_flujoeventos, d.monto_total
 FROM daily d LEFT JOIN newcomers n ON d.fecha = n.fecha ORDER BY d.fecha
 """
+
+PRICE_BANDS_SQL = f"""
+WITH curated AS ({{curated}}),
+ext AS (SELECT producto, min(precio) AS lo, max(precio) AS hi FROM curated GROUP BY producto),
+banded AS (
+  SELECT c.*, CAST(least(coalesce(
+           (CAST((c.precio - e.lo) * 1000000000 AS HUGEINT) * 5) // nullif(CAST((e.hi - e.lo) * 1000000000 AS HUGEINT), 0),
+           0), 4) + 1 AS INTEGER) AS banda
+  FROM curated c JOIN ext e ON c.producto IS NOT DISTINCT FROM e.producto
+)
+SELECT producto, banda, count(*) AS n_flujoeventos, CAST(sum(monto) AS DECIMAL(38, 9)) AS monto_total,
+       {_mean_2dp('precio')} AS precio_prom
+FROM banded GROUP BY producto, banda
+"""

@@ -285,3 +285,8 @@ def payment_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and first-time customers per day."""
     return insights.daily_customer_activity(_curated(spark, data_dir))
+
+
+def product_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where in its price range each product trades."""
+    return insights.product_price_bands(_curated(spark, data_dir))

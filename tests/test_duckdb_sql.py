@@ -64,7 +64,7 @@ def test_curated(spark, folder):
 @pytest.mark.parametrize(
     "name",
     ["product", "payment", "minute", "top", "unclassified", "reconciliation", "incoherent", "volatility", "share",
-     "pulse", "freshness", "live", "sector", "customers", "hourly", "paysector", "daily"],
+     "pulse", "freshness", "live", "sector", "customers", "hourly", "paysector", "daily", "bands"],
 )
 def test_marts_and_questions(spark, folder, name):
     con = _duck(folder)
@@ -88,6 +88,7 @@ def test_marts_and_questions(spark, folder, name):
         "hourly": (insights.hourly_profile(cur), mart_sql.HOURLY_PROFILE_SQL),
         "paysector": (insights.payment_by_sector(cur), mart_sql.PAYMENT_BY_SECTOR_SQL),
         "daily": (insights.daily_customer_activity(cur), mart_sql.DAILY_CUSTOMER_ACTIVITY_SQL),
+        "bands": (insights.product_price_bands(cur), mart_sql.PRICE_BANDS_SQL),
     }
     df, sql = frames[name]
     _compare(df, con, sql.replace("{curated}", CURATED_SQL))
