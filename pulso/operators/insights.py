@@ -156,3 +156,24 @@ def product_price_bands(curated: DataFrame, bands: int = 5) -> DataFrame:
         "producto", "banda", "n_flujoeventos", "monto_total",
         casts.mean_money(F.col("_sum_precio"), F.col("n_flujoeventos")).alias("precio_prom"),
     )
+
+
+def buyer_retention(curated: DataFrame) -> DataFrame:
+    """Per ISO week (Monday start): customers who traded, how many of them
+    trade again the following week, and that share in percent.
+
+    Customer-weeks are distinct pairs (combined on each task first), so the
+    join on (customer, week) pairs one row with at most one row.
+    """
+    weeks = curated.select(
+        "id_cliente", F.to_date(F.date_trunc("week", F.col("fecha").cast("timestamp"))).alias("semana")
+    ).distinct()
+    following = weeks.select(F.col("id_cliente"), F.date_sub(F.col("semana"), 7).alias("semana"), F.lit(1).alias("_vuelve"))
+    joined = weeks.join(following, ["id_cliente", "semana"], "left")
+    agg = joined.groupBy("semana").agg(
+        F.count(F.lit(1)).alias("clientes"),
+        F.count("_vuelve").alias("vuelven"),
+    )
+    return agg.select(
+        "semana", "clientes", "vuelven", casts.percent_of(F.col("vuelven"), F.col("clientes")).alias("pct_vuelven")
+    ).orderBy("semana")

@@ -184,3 +184,16 @@ SELECT producto, banda, count(*) AS n_flujoeventos, CAST(sum(monto) AS DECIMAL(3
        {_mean_2dp('precio')} AS precio_prom
 FROM banded GROUP BY producto, banda
 """
+
+BUYER_RETENTION_SQL = """
+WITH curated AS ({curated}),
+weeks AS (SELECT DISTINCT id_cliente, CAST(date_trunc('week', fecha) AS DATE) AS semana FROM curated),
+agg AS (
+  SELECT w.semana, count(*) AS clientes, count(n.id_cliente) AS vuelven
+  FROM weeks w LEFT JOIN weeks n ON n.id_cliente = w.id_cliente AND n.semana = w.semana + INTERVAL 7 DAY
+  GROUP BY w.semana
+)
+SELECT semana, clientes, vuelven,
+       """ + _pct_2dp("CAST(vuelven AS DECIMAL(20, 0))", "CAST(clientes AS DECIMAL(20, 0))") + """ AS pct_vuelven
+FROM agg ORDER BY semana
+"""

@@ -290,3 +290,8 @@ def daily_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in its price range each product trades."""
     return insights.product_price_bands(_curated(spark, data_dir))
+
+
+def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's customers who trade again the next week."""
+    return insights.buyer_retention(_curated(spark, data_dir))

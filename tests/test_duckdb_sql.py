@@ -64,7 +64,7 @@ def test_curated(spark, folder):
 @pytest.mark.parametrize(
     "name",
     ["product", "payment", "minute", "top", "unclassified", "reconciliation", "incoherent", "volatility", "share",
-     "pulse", "freshness", "live", "sector", "customers", "hourly", "paysector", "daily", "bands"],
+     "pulse", "freshness", "live", "sector", "customers", "hourly", "paysector", "daily", "bands", "retention"],
 )
 def test_marts_and_questions(spark, folder, name):
     con = _duck(folder)
@@ -89,6 +89,7 @@ def test_marts_and_questions(spark, folder, name):
         "paysector": (insights.payment_by_sector(cur), mart_sql.PAYMENT_BY_SECTOR_SQL),
         "daily": (insights.daily_customer_activity(cur), mart_sql.DAILY_CUSTOMER_ACTIVITY_SQL),
         "bands": (insights.product_price_bands(cur), mart_sql.PRICE_BANDS_SQL),
+        "retention": (insights.buyer_retention(cur), mart_sql.BUYER_RETENTION_SQL),
     }
     df, sql = frames[name]
     _compare(df, con, sql.replace("{curated}", CURATED_SQL))
