@@ -177,3 +177,20 @@ def buyer_retention(curated: DataFrame) -> DataFrame:
     return agg.select(
         "semana", "clientes", "vuelven", casts.percent_of(F.col("vuelven"), F.col("clientes")).alias("pct_vuelven")
     ).orderBy("semana")
+
+
+def reject_trend(records: DataFrame) -> DataFrame:
+    """Refused webhook records per reason and UTC arrival day, with the
+    number of requests they came in. Input is ``ingest.exploded`` records."""
+    refused = records.filter(F.col("motivo").isNotNull()).withColumn("dia", time.utc_date(F.col("recibido_en")))
+    return refused.groupBy("dia", "motivo").agg(
+        F.count(F.lit(1)).alias("registros"),
+        F.countDistinct("request_id").alias("solicitudes"),
+    )
+
+
+def dead_letter_fields(typed_messages: DataFrame) -> DataFrame:
+    """Dead letters per failing field and source label: how many messages
+    each loader rule sets aside. Input is ``landing.typed_messages``."""
+    failed = typed_messages.filter(F.size("campos") > 0).select("fuente", F.explode("campos").alias("campo"))
+    return failed.groupBy("campo", "fuente").agg(F.count(F.lit(1)).alias("mensajes"))

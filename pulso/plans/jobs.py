@@ -295,3 +295,13 @@ def product_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each week's customers who trade again the next week."""
     return insights.buyer_retention(_curated(spark, data_dir))
+
+
+def reject_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused webhook records per reason and arrival day."""
+    return insights.reject_trend(ingest.exploded(ingest.parse_bodies(tables.read_requests(spark, data_dir))))
+
+
+def dead_letter_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dead letters per failing field and source label."""
+    return insights.dead_letter_fields(landing.typed_messages(tables.read_messages(spark, data_dir)))

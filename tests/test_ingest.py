@@ -170,3 +170,24 @@ def test_reject_counts_total(spark, sf001):
     counts = ingest.reject_reason_counts(rejects)
     assert counts.agg(F.sum("registros")).first()[0] == rejects.count()
     assert rejects.count() == ingest.ingest_summary(requests).agg(F.sum("descartados")).first()[0]
+
+
+def test_reject_trend(spark, sf001):
+    from collections import defaultdict
+
+    from pulso.functions.time import as_instant
+    from pulso.operators import insights
+
+    requests = tables.read_requests(spark, sf001)
+    got = {(r["dia"], r["motivo"]): (r["registros"], r["solicitudes"])
+           for r in insights.reject_trend(ingest.exploded(ingest.parse_bodies(requests))).collect()}
+    records, ids = defaultdict(int), defaultdict(set)
+    for row in requests.collect():
+        recs = py_records(row["body"])
+        for rec in recs or []:
+            reason = py_reason(rec)
+            if reason is not None:
+                day = as_instant(row["recibido_en"]).date()
+                records[(day, reason)] += 1
+                ids[(day, reason)].add(row["request_id"])
+    assert got == {k: (records[k], len(ids[k])) for k in records}

@@ -156,3 +156,18 @@ def test_ingest_lag(spark, sf001):
         n, late, worst = want.get(name, (0, 0, None))
         want[name] = (n + 1, late + (lag > 5), lag if worst is None else max(worst, lag))
     assert {k: (r["mensajes"], r["tardios"], r["retraso_max_min"]) for k, r in got.items()} == want
+
+
+def test_dead_letter_fields(spark, sf001):
+    from collections import Counter
+
+    from pulso.operators import insights
+
+    messages = tables.read_messages(spark, sf001)
+    got = {(r["campo"], r["fuente"]): r["mensajes"] for r in insights.dead_letter_fields(landing.typed_messages(messages)).collect()}
+    want = Counter()
+    for row in messages.collect():
+        _, failed = py_land(row["payload"])
+        for f in failed:
+            want[(f, row["fuente"])] += 1
+    assert got == dict(want)
