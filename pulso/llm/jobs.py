@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulso.llm import language_id, quality_vote, toxicity
+from pulso.llm.decontamination import overlaps
+from pulso.llm.examples import labelled_texts
+from pulso.llm.near_duplicates import near_duplicates
 from pulso.llm.quality_rules import quality_rules
 from pulso.llm.sharding import shard_rows
 from pulso.llm.source_mix import mix_sources
@@ -33,6 +37,23 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").filter(~held_out(5, 0))
+    model = quality_vote.learn(labelled_texts(docs, labels, "quality", quality_vote.MAX_EXAMPLES))
+    scored = quality_vote.score_quality(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of those that name theirs."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.learn(docs.filter(~held_out(4, 2)))
+    scored = language_id.identify(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document, whether it fails the base rules, and the verdict on it."""
     judged = quality_rules(table(spark, data_dir, "documents"), ["doc_id"])
@@ -63,3 +84,22 @@ def shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_rows(rows, 8).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labels."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").filter(~held_out(3, 1))
+    model = toxicity.learn(labelled_texts(docs, labels, "toxic", toxicity.MAX_EXAMPLES))
+    scored = toxicity.score_toxicity(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with that item and the matching stretch."""
+    return overlaps(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), ["doc_id"])
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
