@@ -1,10 +1,10 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 Every source's documents are shuffled and laid end to end, and that stream is
-cut into blocks of equally many words. Slot i of the mix falls at the i-th
-van der Corput point, and the source whose share of the cumulative weights
-covers that point fills it with its next block. Any stretch of slots therefore
-holds the sources close to their weights. A source that runs out
+cut into blocks of equally many words. Slot i of the mix falls at the
+golden ratio point frac(i * 0.618...), and the source whose share of the
+cumulative weights covers that point fills it with its next block. Any stretch
+of slots therefore holds the sources close to their weights. A source that runs out
 starts over, so a document is repeated at most as often as its source.
 
 Null sources form a source of their own, sorted last. Documents without words
@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ WORDS = r"[^\x20\x09-\x0D]++"
 BLOCK_WORDS = 128
 #: Rows are numbered within hash ranges of about this many rows, then the ranges are chained.
 RANGE_ROWS = 2_000
-POINT_BITS = 44
+#: The golden ratio's fraction in units of 2**-64; multiples of it wrap to their own fractions.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_count(text: Column) -> Column:
@@ -89,18 +92,18 @@ def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """
     rows = [r for r in sorted(sources.collect(), key=lambda r: r["source_no"]) if r["target"]]
     total = sum(r["target"] for r in rows)
-    edge, edges = 0.0, []
-    for r in rows:
-        edge += r["target"] / total
-        edges.append(edge)
+    edges = np.cumsum([r["target"] / total for r in rows])[:-1]
+    numbers = np.array([r["source_no"] for r in rows])
     slots = math.ceil(1.01 * total / block_words) + 4 * len(rows)
-    # Van der Corput: the slot number's binary digits, mirrored at the point.
-    point = F.conv(F.reverse(F.lpad(F.bin("id"), POINT_BITS, "0")), 2, 10).cast("double") / float(1 << POINT_BITS)
-    passed = F.size(F.filter(F.array(*(F.lit(e) for e in edges[:-1])).cast("array<double>"), lambda e: e <= point))
-    numbers = F.array(*(F.lit(r["source_no"]) for r in rows)).cast("array<int>")
+
+    @F.pandas_udf("int")
+    def filled_by(slot: pd.Series) -> pd.Series:
+        points = (slot.to_numpy().astype(np.uint64) * GOLDEN_RATIO >> np.uint64(11)) / float(1 << 53)
+        return pd.Series(numbers[np.searchsorted(edges, points, "right")])
+
     placed = sources.sparkSession.range(slots if rows else 0).select(
         F.col("id").alias("slot"),
-        F.get(numbers, passed).alias("source_no"),
+        filled_by("id").alias("source_no"),
         F.floor(F.col("id") / (4 * RANGE_ROWS)).alias("stretch"),
     )
     return running(placed, "source_no", "stretch", [F.col("slot")], F.lit(1), "turn")
