@@ -1,21 +1,23 @@
 """Group near-duplicate documents with order MinHash.
 
 Texts are read as sequences of five-word shingles, each labelled with how often
-it occurred before. A sketch takes the few smallest of them under a random
+it occurred before. Of a repeated shingle the first, second, fourth, eighth and
+so on count, so a line repeated a thousand times does not make unrelated texts
+alike. A sketch takes the few smallest of them under a random
 order and hashes them in the order in which the text has them, so two texts
 share a sketch only if they have the same words in the same order. Texts that
 share one of several sketches are candidates, and a banded alignment of their
 shingles decides.
 
 Two texts are near duplicates if their aligned shingles are at least
-``SIMILARITY`` of all shingles in either, or cover ``COVERAGE`` of the words of
-both: single exchanged words far apart break five shingles each, but leave
-nearly all words in place. Classes are the connected components.
+``SIMILARITY`` of all shingles in either, or their aligned words ``COVERAGE`` of
+the longer text: single exchanged words far apart break five shingles each, but
+leave nearly all words in place. Classes are the connected components.
 
 Exact copies are merged first and stand as one text. Each bucket of a shared
-sketch is compared with its first text, and whatever differs from that one is
-compared within the bucket again, so no link is lost and no bucket is paired
-in full. A null text, or one without a word, is a class of its own; texts of
+sketch is compared with its first text. Texts that differ from it, and that no
+other bucket has tied to it, are compared within the bucket again, so no link
+is lost and no bucket is paired in full. A null text, or one without a word, is a class of its own; texts of
 fewer than five words are one shingle. Repeated rows count as copies.
 """
 
@@ -38,8 +40,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 COVERAGE = 0.9
 #: Sketches of each text, and the shingles in each.
-SKETCHES = 20
-PICKED = 3
+SKETCHES = 32
+PICKED = 5
 #: Aligned shingles may be shifted by this share of the longer text.
 BAND = 0.25
 
@@ -70,7 +72,9 @@ def shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts = np.flatnonzero(np.concatenate([[True], own[again][1:] != own[again][:-1]])) if len(again) else again
         count = np.arange(len(again)) - np.repeat(starts, np.diff(np.append(starts, len(again))))
         keys[again] = tb.mixed(keys[again] + count.astype(np.uint64))
-        yield keys, np.searchsorted(at, words.bounds)
+        kept = np.ones(len(keys), bool)
+        kept[again[count & (count + 1) != 0]] = False
+        yield keys[kept], np.searchsorted(at[kept], words.bounds)
 
 
 def sketch(keys: np.ndarray) -> np.ndarray:
@@ -103,26 +107,42 @@ def increasing(places: np.ndarray) -> np.ndarray:
     return kept
 
 
-def covered(places: np.ndarray, size: int) -> float:
-    """Share of a text's words inside shingles at sorted ``places``."""
-    return (np.minimum(np.diff(places), SHINGLE).sum() + SHINGLE) / (size + SHINGLE - 1)
+def joined(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of a text, sorted, and where each first occurs."""
+    keys = np.zeros(len(words) - SHINGLE + 1, np.uint64)
+    for k in range(SHINGLE):
+        keys = keys * _ODD[0] + words[k : k + len(keys)]
+    return np.unique(keys, return_index=True)
 
 
 def near(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sequences of labelled shingles align well enough."""
+    """Whether two texts, given as word hashes, align well enough.
+
+    Shared shingles within the band anchor the alignment; words between two
+    anchors are compared one to one.
+    """
     small, large = sorted((len(a), len(b)))
-    if small < min(SIMILARITY, COVERAGE) * large - SHINGLE:
-        return False
-    _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    if small < SHINGLE or small < min(SIMILARITY, COVERAGE) * large - SHINGLE:
+        return np.array_equal(a, b)
+    (own, at), (other, to) = joined(a), joined(b)
+    _, i, j = np.intersect1d(own, other, assume_unique=True, return_indices=True)
+    at, to = at[i], to[j]
     order = np.argsort(at)
-    at, to = at[order], to[order]
-    inside = np.abs(at - to) <= BAND * large + SHINGLE
-    at, to = at[inside], to[inside]
-    if len(at) < 0.4 * large or not len(at):
+    order = order[np.abs(at - to)[order] <= BAND * large + SHINGLE]
+    if not len(order):
         return False
+    at, to = at[order], to[order]
     kept = increasing(to)
     at, to = at[kept], to[kept]
-    return len(at) >= SIMILARITY * (len(a) + len(b) - len(at)) or min(covered(at, len(a)), covered(to, len(b))) >= COVERAGE
+    shift = (to - at)[np.maximum(np.searchsorted(at, np.arange(len(a)), "right") - 1, 0)]
+    place = np.arange(len(a)) + shift
+    same = (place >= 0) & (place < len(b))
+    same &= a == b[np.clip(place, 0, len(b) - 1)]
+    if same.sum() >= COVERAGE * large:
+        return True
+    runs = np.lib.stride_tricks.sliding_window_view(same, SHINGLE).all(1) & (shift[: 1 - SHINGLE] == shift[SHINGLE - 1 :])
+    shared = runs.sum()
+    return bool(shared >= SIMILARITY * (len(a) + len(b) - 2 * SHINGLE + 2 - shared))
 
 
 def sketched(docs: DataFrame, doc: str, text: str) -> DataFrame:
@@ -155,16 +175,20 @@ def distinct_texts(sketches: DataFrame) -> DataFrame:
 
 
 def sequences(docs: DataFrame, wanted: DataFrame, doc: str, text: str) -> DataFrame:
-    """Shingles of the ``wanted`` texts, each read from its first document."""
+    """Word hashes of the ``wanted`` texts, each read from its first document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [keys[i:j].astype(np.uint32).tobytes() for keys, ends in shingles(batch.column(1)) for i, j in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["node", "shingles"])
+            rows = []
+            for part in tb.slices(pc.utf8_lower(batch.column(1).cast(pa.large_string()))):
+                found = tb.words(part)
+                hashes = tb.span_hashes(part.data, found.starts, found.ends).astype(np.uint32)
+                rows += [hashes[i:j].tobytes() for i, j in zip(found.bounds[:-1], found.bounds[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["node", "words"])
 
     texts = docs.select(F.col(doc).alias("doc"), F.col(text).alias("text"), *text_hashes(text))
     same = (texts["text_a"] == wanted["text_a"]) & (texts["text_b"] == wanted["text_b"]) & texts["doc"].eqNullSafe(wanted["first.doc"])
-    return texts.join(wanted, same).select("node", "text").mapInArrow(run, "node long, shingles binary").dropDuplicates(["node"])
+    return texts.join(wanted, same).select("node", "text").mapInArrow(run, "node long, words binary").dropDuplicates(["node"])
 
 
 def compared(links: DataFrame, texts: DataFrame) -> DataFrame:
@@ -176,8 +200,8 @@ def compared(links: DataFrame, texts: DataFrame) -> DataFrame:
             found = [near(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in pairs]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.bool_())], ["high", "low", "near"])
 
-    high, low = texts.toDF("high", "high_shingles"), texts.toDF("low", "low_shingles")
-    pairs = links.join(high, "high").join(low, "low").select("high", "low", "high_shingles", "low_shingles")
+    high, low = texts.toDF("high", "high_words"), texts.toDF("low", "low_words")
+    pairs = links.join(high, "high").join(low, "low").select("high", "low", "high_words", "low_words")
     return pairs.mapInArrow(run, "high long, low long, near boolean")
 
 
@@ -200,7 +224,7 @@ def compared_within(rest: DataFrame, texts: DataFrame) -> DataFrame:
                     low.append(min(node, like))
             yield pa.RecordBatch.from_arrays([pa.array(high, pa.int64()), pa.array(low, pa.int64())], ["high", "low"])
 
-    rows = rest.join(texts, "node").select("sketch", "node", "shingles")
+    rows = rest.join(texts, "node").select("sketch", "node", "words")
     return rows.repartition("sketch").sortWithinPartitions("sketch", "node").mapInArrow(run, "high long, low long")
 
 
@@ -213,12 +237,16 @@ def text_classes(docs: DataFrame, sketches: DataFrame, doc: str, text: str) -> D
     links = shared.select("high", "low").distinct()
     named = links.select("high").union(links.select("low")).distinct().toDF("node")
     wanted = texts.drop("sketches", "copies").join(named, "node")
-    read = staged(sequences(docs, wanted, doc, text), "shingles")
+    read = staged(sequences(docs, wanted, doc, text), "word-hashes")
     checked = staged(compared(links, read), "compared")
-    rest = shared.join(checked.filter("not near"), ["high", "low"]).select("sketch", F.col("high").alias("node"))
+    tied = components(checked.filter("near").select("high", "low"))
+    high, low = tied.toDF("high", "high_root"), tied.toDF("low", "low_root")
+    differing = shared.join(checked.filter("not near"), ["high", "low"]).join(high, "high", "left").join(low, "low", "left")
+    apart = F.coalesce("high_root", "high") != F.coalesce("low_root", "low")
+    rest = staged(differing.filter(apart).select("sketch", F.col("high").alias("node")), "differing")
     several = rest.groupBy("sketch").count().filter("count > 1").select("sketch")
-    more = compared_within(rest.join(several, "sketch"), read)
-    roots = components(checked.filter("near").select("high", "low").union(more))
+    more = staged(compared_within(rest.join(several, "sketch"), read).distinct(), "compared-within")
+    roots = tied if more.isEmpty() else components(more.union(tied.filter("node > root")))
     return texts.drop("sketches").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
