@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from pulso.config import MONEY
 
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # YYYY-MM-DD, optionally followed by ' ' or 'T', HH:MM:SS, a fraction of up
 # to six digits and a 'Z' or +-HH:MM offset.
 _TIMESTAMP_TEXT = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 
@@ -86,29 +86,27 @@ def round_money(col: Column, places: int = 2) -> Column:
     return F.round(col, places).cast(MONEY)
 
 
-def mean_money(total: Column, count: Column, places: int = 2) -> Column:
-    """total / count rounded to ``places``, half away from zero.
+def _rounded_ratio(part: Column, whole: Column, power: int, places: int) -> Column:
+    """part x 10^power / whole rounded to ``places``, half away from zero.
 
-    The quotient keeps 18 decimals before the final rounding, so the result
-    is exact for any realistic count; totals too wide for that fall back to
-    Spark's own division.
+    The quotient is a whole-number division and its remainder decides the
+    rounding, so no digit is lost at any size. Null when ``whole`` is 0 or the
+    scaled part needs more than 38 digits.
     """
-    narrow = total.try_cast("decimal(29,9)") / count.try_cast("decimal(19,0)")
-    wide = F.try_divide(total, count.cast("decimal(20,0)"))
-    return F.round(F.coalesce(narrow, wide), places).cast(MONEY)
+    digits = power + places + 1
+    scaled = part.try_cast(f"decimal({38 - digits},9)") * F.lit(10 ** (power + places)).cast(f"decimal({digits},0)")
+    divisor = F.nullif(whole.try_cast("decimal(36,9)"), F.lit(0))
+    half_up = F.when(2 * F.abs(scaled % divisor) >= F.abs(divisor), F.signum(scaled) * F.signum(divisor)).otherwise(0)
+    whole_units = F.call_function("div", scaled, divisor) + half_up.cast("bigint")
+    return (whole_units.cast("decimal(20,0)") * F.lit(f"{10 ** -places:.{places}f}").cast(f"decimal({places + 1},{places})")).cast(MONEY)
+
+
+def mean_money(total: Column, count: Column, places: int = 2) -> Column:
+    """total / count rounded to ``places``, half away from zero."""
+    return _rounded_ratio(total, count, 0, places)
 
 
 def percent_of(part: Column, whole: Column, places: int = 2) -> Column:
     """100 x part / whole rounded to ``places``, half away from zero; null
-    when whole is 0.
-
-    The part is scaled by 100 before dividing, so the percent keeps 14
-    decimals (values below 10^11) or 7 (below 10^18) before the single final
-    rounding; wider values fall back to Spark's own division.
-    """
-    hundred = F.lit(100).cast("decimal(3,0)")
-    divisor = F.nullif(whole, F.lit(0))
-    exact = (part.try_cast("decimal(20,9)") * hundred) / divisor.try_cast("decimal(20,9)")
-    narrow = (part.try_cast("decimal(27,9)") * hundred) / divisor.try_cast("decimal(27,9)")
-    wide = F.try_multiply(F.try_divide(part, divisor), hundred)
-    return F.round(F.coalesce(exact, narrow, wide), places).cast(MONEY)
+    when whole is 0."""
+    return _rounded_ratio(part, whole, 2, places)

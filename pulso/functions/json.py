@@ -15,12 +15,12 @@ from pulso.functions.text import trim_ws
 
 # Text that Python's float() reads as a number: decimal or exponent form,
 # nan or infinity, after trimming.
-_FLOAT_TEXT = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)$"
-_NAN_TEXT = r"(?i)^[+-]?nan$"
-_POS_INF_TEXT = r"(?i)^\+?inf(inity)?$"
-_NEG_INF_TEXT = r"(?i)^-inf(inity)?$"
+_FLOAT_TEXT = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity)\z"
+_NAN_TEXT = r"(?i)^[+-]?nan\z"
+_POS_INF_TEXT = r"(?i)^\+?inf(inity)?\z"
+_NEG_INF_TEXT = r"(?i)^-inf(inity)?\z"
 # A decimal number as text (no exponent, no white space), for landing.
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def strict_json(text: Column) -> Column:

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pulso import config
 from pulso.functions import casts, time
 
-# A lookup table is broadcast only below this many rows; larger ones are
-# joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
 
 
 def add_calendar(df: DataFrame, ts: str = "fecreg", minute: bool = False) -> DataFrame:
@@ -28,10 +25,6 @@ def add_day_part(df: DataFrame, hour: str = "hora", bands=config.DAY_PARTS) -> D
     return df.withColumn("franja_horaria", time.day_part(F.col(hour), bands))
 
 
-def _fits_broadcast(df: DataFrame, limit: int) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def enrich_sector(
     df: DataFrame,
     dim: DataFrame,
@@ -42,16 +35,13 @@ def enrich_sector(
     """Left-join the sector by product name, case-insensitively.
 
     Names are matched upper-cased. A dimension passed in is reduced to one
-    sector per upper-cased name so a match never multiplies rows, and is
-    broadcast only when checked to have at most ``BROADCAST_ROW_LIMIT``
-    rows, otherwise joined by shuffle. ``known_small`` marks the built-in
+    sector per upper-cased name so a match never multiplies rows. Spark
+    chooses the join by the dimension's size. ``known_small`` marks the built-in
     literal dimension, whose names are unique.
     """
     lookup = dim.select(F.upper(F.col("producto")).alias("_dim_key"), F.col("sector").alias("_dim_sector"))
     if not known_small:
         lookup = lookup.groupBy("_dim_key").agg(F.min("_dim_sector").alias("_dim_sector"))
-    if known_small or _fits_broadcast(dim, BROADCAST_ROW_LIMIT):
-        lookup = F.broadcast(lookup)
     joined = df.join(lookup, F.upper(F.col(product)) == F.col("_dim_key"), "left")
     return joined.withColumn("sector", F.coalesce(F.col("_dim_sector"), F.lit(default))).drop("_dim_key", "_dim_sector")
 

@@ -145,7 +145,7 @@ def product_price_bands(curated: DataFrame, bands: int = 5) -> DataFrame:
     joined = curated.join(extremes, curated["producto"].eqNullSafe(extremes["producto"]), "inner").drop(extremes["producto"])
     offset = casts.money_minus(F.col("precio"), F.col("_lo")).try_cast("decimal(24,9)") * F.lit(bands).cast("decimal(13,0)")
     width = casts.money_minus(F.col("_hi"), F.col("_lo")).try_cast("decimal(24,9)")
-    index = F.floor(offset / F.nullif(width, F.lit(0)))
+    index = F.call_function("div", offset, F.nullif(width, F.lit(0)))
     band = (F.least(F.coalesce(index, F.lit(0)), F.lit(bands - 1)) + F.lit(1)).cast("int")
     agg = joined.groupBy("producto", band.alias("banda")).agg(
         F.count(F.lit(1)).alias("n_flujoeventos"),
@@ -160,7 +160,8 @@ def product_price_bands(curated: DataFrame, bands: int = 5) -> DataFrame:
 
 def buyer_retention(curated: DataFrame) -> DataFrame:
     """Per ISO week (Monday start): customers who traded, how many of them
-    trade again the following week, and that share in percent.
+    trade again the following week, and that share in percent. Both are null
+    for the newest week, whose following week has not been seen.
 
     Customer-weeks are distinct pairs (combined on each task first), so the
     join on (customer, week) pairs one row with at most one row.
@@ -174,7 +175,9 @@ def buyer_retention(curated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("clientes"),
         F.count("_vuelve").alias("vuelven"),
     )
-    return agg.select(
+    newest = weeks.agg(F.max("semana").alias("semana")).select("semana", F.lit(True).alias("_ultima"))
+    known = agg.join(newest, "semana", "left").withColumn("vuelven", F.when(F.col("_ultima").isNull(), F.col("vuelven")))
+    return known.select(
         "semana", "clientes", "vuelven", casts.percent_of(F.col("vuelven"), F.col("clientes")).alias("pct_vuelven")
     ).orderBy("semana")
 

@@ -189,7 +189,8 @@ BUYER_RETENTION_SQL = """
 WITH curated AS ({curated}),
 weeks AS (SELECT DISTINCT id_cliente, CAST(date_trunc('week', fecha) AS DATE) AS semana FROM curated),
 agg AS (
-  SELECT w.semana, count(*) AS clientes, count(n.id_cliente) AS vuelven
+  SELECT w.semana, count(*) AS clientes,
+         CASE WHEN w.semana < (SELECT max(semana) FROM weeks) THEN count(n.id_cliente) END AS vuelven
   FROM weeks w LEFT JOIN weeks n ON n.id_cliente = w.id_cliente AND n.semana = w.semana + INTERVAL 7 DAY
   GROUP BY w.semana
 )

@@ -225,9 +225,9 @@ def incremental_refresh(spark: SparkSession, new_raw: DataFrame, wh: Warehouse,
     normalized = clean.normalize_raw(new_raw)
     touched = normalized.filter(F.col("fecreg").isNotNull()).select(time.utc_date(F.col("fecreg")).alias("fecha")).distinct()
     existing = storage.read_table(spark, wh.curated)
-    # One row per calendar day at most: a bounded broadcast that prunes the
-    # curated scan to the touched date folders.
-    old = existing.join(F.broadcast(touched), "fecha", "left_semi").select(*cur.CLEAN_COLUMNS)
+    # One row per calendar day at most, which prunes the curated scan to the
+    # touched date folders.
+    old = existing.join(touched, "fecha", "left_semi").select(*cur.CLEAN_COLUMNS)
     merged = clean.dedup_business_key(old.unionByName(clean.valid_trades(normalized)))
     rebuilt = cur.curate_clean(merged, as_of, dim)
     storage.overwrite_partitions(rebuilt, wh.curated, cur.CURATED_PARTITION, cur.CURATED_CLUSTER)
@@ -236,12 +236,27 @@ def incremental_refresh(spark: SparkSession, new_raw: DataFrame, wh: Warehouse,
         return
     # Only the touched dates' mart pieces are recomputed, from their curated
     # folders; the marts are then merged from the pieces.
-    current = storage.read_table(spark, wh.curated).join(F.broadcast(touched), "fecha", "left_semi")
+    current = storage.read_table(spark, wh.curated).join(touched, "fecha", "left_semi")
     for table, piece in zip((wh.product_pieces, wh.payment_pieces, wh.minute_pieces), _mart_pieces(current)):
         storage.overwrite_partitions(piece, table, ("fecha",))
     _marts_from_pieces(spark, wh)
 
 
+def _curated(spark: SparkSession, wh: Warehouse, as_of) -> DataFrame:
+    """The curated table, without rows as long as no refresh has written it."""
+    if storage.table_exists(spark, wh.curated):
+        return storage.read_table(spark, wh.curated)
+    return cur.curate(spark.createDataFrame([], RAW_SCHEMA), as_of)
+
+
+def _content_id(messages: DataFrame) -> str:
+    """An id that differs for different sets of messages, whatever their order."""
+    count, first, second = messages.agg(
+        F.count("*"), F.bit_xor(F.xxhash64(*messages.columns)), F.bit_xor(F.xxhash64(F.lit(1), *messages.columns))
+    ).first()
+    return f"feed-{count}-{(first or 0) & (2**64 - 1):016x}{(second or 0) & (2**64 - 1):016x}"
+
+
 def transformation_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, dim: DataFrame | None = None) -> DataFrame:
     """The batch transformation: stop on empty raw without writing;
     otherwise write the dimension, run the audited refresh, define the live
@@ -252,7 +267,7 @@ def transformation_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of
     storage.replace_table(dim, wh.dimension)
     audited_refresh(spark, raw, wh, as_of, storage.read_table(spark, wh.dimension))
     cur.live_rows(raw, storage.read_table(spark, wh.dimension)).createOrReplaceTempView(LIVE_VIEW_NAME)
-    return quality.reconcile_counts(raw, storage.read_table(spark, wh.curated))
+    return quality.reconcile_counts(raw, _curated(spark, wh, as_of))
 
 
 def ingest_requests(spark: SparkSession, requests: DataFrame, wh: Warehouse, source: str = config.DEFAULT_SOURCE_LABEL) -> None:
@@ -294,16 +309,18 @@ def feed_end_to_end(
     wh: Warehouse,
     as_of,
     source: str = config.DEFAULT_SOURCE_LABEL,
-    batch_id: str = "feed",
+    batch_id: str | None = None,
 ) -> DataFrame:
     """Webhook bodies to curated trades: ingest, land typed raw with dead
     letters, then the audited refresh. Returns the curated table.
 
     Repeated and retried records collapse to one curated trade per business
-    key; a rerun of the same batch lands nothing twice.
+    key; a rerun of the same requests lands nothing twice. ``batch_id``
+    names the batch; by default it follows from the messages' content.
     """
     ingest_requests(spark, requests, wh, source)
-    land_messages(spark, storage.read_table(spark, wh.messages), wh, batch_id)
+    messages = storage.read_table(spark, wh.messages)
+    land_messages(spark, messages, wh, batch_id or _content_id(messages))
     raw = storage.read_or_empty(spark, wh.raw, RAW_SCHEMA)
     audited_refresh(spark, raw, wh, as_of)
-    return storage.read_table(spark, wh.curated)
+    return _curated(spark, wh, as_of)

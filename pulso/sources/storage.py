@@ -3,8 +3,8 @@
 A table is a folder with a ``data`` sub-folder of Parquet files and a
 ``_commits`` folder of numbered manifests. Each manifest lists the data
 folders that make up one version of the table, plus its schema. Every write
-puts its rows in new folders and then creates the next manifest with a
-create-if-absent, which is the only step that must be atomic. So:
+puts its rows in new folders and then renames the next manifest into
+place without overwriting, which is the only step that must be atomic. So:
 
 * readers always see a whole version, never a running or failed write;
 * replacing a table, rewriting some of its partitions and appending a
@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,10 @@ _VERSION = "version_"
 _BATCH = "lote_"
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed the same version first."""
+
+
 def _fs(spark: SparkSession, path: str):
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
@@ -52,7 +57,11 @@ def _committed(spark: SparkSession, root: str) -> list[int]:
 
 
 def _read_manifest(spark: SparkSession, root: str, version: int) -> dict:
-    fs, hpath = _fs(spark, f"{root}/{_COMMITS}/{version:012d}")
+    return _read_json(spark, f"{root}/{_COMMITS}/{version:012d}")
+
+
+def _read_json(spark: SparkSession, path: str) -> dict:
+    fs, hpath = _fs(spark, path)
     stream = fs.open(hpath)
     try:
         text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -61,6 +70,11 @@ def _read_manifest(spark: SparkSession, root: str, version: int) -> dict:
     return json.loads(text)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Structured Streaming stored in a checkpoint folder."""
+    return _read_json(spark, f"{checkpoint}/metadata")["id"]
+
+
 def _manifest(spark: SparkSession, root: str) -> tuple[int, dict | None]:
     versions = _committed(spark, root)
     if not versions:
@@ -69,12 +83,28 @@ def _manifest(spark: SparkSession, root: str) -> tuple[int, dict | None]:
 
 
 def _commit(spark: SparkSession, root: str, version: int, manifest: dict) -> None:
-    fs, hpath = _fs(spark, f"{root}/{_COMMITS}/{version:012d}")
-    out = fs.create(hpath, False)  # raises if another writer took this version
+    """Write the manifest under a temporary name and rename it into place.
+
+    A crash leaves at most an unread temporary file. Raises ``CommitConflict``
+    if another writer took this version.
+    """
+    final = f"{root}/{_COMMITS}/{version:012d}"
+    fs, draft = _fs(spark, f"{root}/{_COMMITS}/.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    _, hpath = _fs(spark, final)
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(hpath.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, hpath, no_options)
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExistsException" not in str(error.java_exception):
+            raise
+        raise CommitConflict(final) from error
 
 
 def table_exists(spark: SparkSession, root: str) -> bool:
@@ -160,10 +190,17 @@ def append_batch(df: DataFrame, root: str, batch_id: str | None = None, partitio
         raise ValueError(f"table {root} is partitioned by {old['partition_by']}, not {list(partition_by)}")
     token = f"{version + 1}-{uuid.uuid4().hex[:8]}"
     folders = _write_parts(df, root, tuple(partition_by), (), _BATCH, token)
-    base = old or {"schema": df.schema.json(), "partition_by": list(partition_by), "parts": [], "batches": []}
-    manifest = dict(base, parts=sorted(base["parts"] + folders), batches=base["batches"] + [batch])
-    _commit(spark, root, version + 1, manifest)
-    return True
+    while True:
+        base = old or {"schema": df.schema.json(), "partition_by": list(partition_by), "parts": [], "batches": []}
+        manifest = dict(base, parts=sorted(base["parts"] + folders), batches=base["batches"] + [batch])
+        try:
+            _commit(spark, root, version + 1, manifest)
+            return True
+        except CommitConflict:
+            # Another writer was first: add the same folders to its version.
+            version, old = _manifest(spark, root)
+            if old is not None and batch in old["batches"]:
+                return False
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,11 @@ MESSAGES = "mensajes"
 BATCH_HISTORY = "operaciones_batch"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's JSON parser take objects that repeat a key, keeping the last value."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -50,21 +55,8 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in cols])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan has fewer splits.
-
-    A large table already scans in many splits and is returned as it is; a
-    table stored as a few large row groups would otherwise run all per-row
-    work (parsing, normalising) in a few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spread(conform(spark.read.parquet(path), schema))
+    return conform(spark.read.parquet(path), schema)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +68,12 @@ def read_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read(spark, table_path(data_dir, REQUESTS), REQUEST_SCHEMA)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read(spark, table_path(data_dir, MESSAGES), MESSAGE_SCHEMA)
 
 

@@ -58,8 +58,13 @@ def _active(spark: SparkSession, name: str) -> StreamingQuery | None:
     return None
 
 
-def _start(stream: DataFrame, name: str, checkpoint: str, batch_fn: Callable[[DataFrame, int], None], trigger: dict) -> StreamingQuery:
-    """Start a foreachBatch query, unless one with this name is running."""
+def _start(stream: DataFrame, name: str, checkpoint: str, batch_fn: Callable[[DataFrame, str], None], trigger: dict) -> StreamingQuery:
+    """Start a foreachBatch query, unless one with this name is running.
+
+    ``batch_fn`` gets a key for each batch that holds the id stored in the
+    checkpoint: a replayed batch keeps its key, and a new checkpoint, whose
+    batch numbers begin at 0 again, gets other keys.
+    """
     running = _active(stream.sparkSession, name)
     if running is not None:
         return running
@@ -67,7 +72,7 @@ def _start(stream: DataFrame, name: str, checkpoint: str, batch_fn: Callable[[Da
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(batch_fn)
+        .foreachBatch(lambda batch, number: batch_fn(batch, f"{name}-{storage.stream_id(stream.sparkSession, checkpoint)}-{number}"))
         .start()
     )
 
@@ -92,7 +97,7 @@ def start_webhook_ingest(
         F.when(F.col("motivo").isNull(), jf.fingerprint(F.col("record"))).alias("huella"),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_key: str) -> None:
         staged = batch.persist()
         try:
             accepted = staged.filter(F.col("motivo").isNull()).select(
@@ -102,8 +107,8 @@ def start_webhook_ingest(
             refused = staged.filter(F.col("motivo").isNotNull()).select(
                 "request_id", "posicion", "motivo", F.col("texto").alias("record")
             )
-            storage.append_batch(accepted, messages_table, f"{name}-{batch_id}")
-            storage.append_batch(refused, rejects_table, f"{name}-{batch_id}")
+            storage.append_batch(accepted, messages_table, batch_key)
+            storage.append_batch(refused, rejects_table, batch_key)
         finally:
             staged.unpersist()
 
@@ -125,26 +130,32 @@ def start_raw_landing(
     """
     typed = landing.typed_messages(messages)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_key: str) -> None:
         staged = batch.persist()
         try:
             rows = staged.filter(F.size("campos") == 0).select(*config.TRADE_FIELDS)
             misfits = staged.filter(F.size("campos") > 0).select("payload", "huella", "ts_ingesta", "campos")
-            storage.append_batch(rows, raw_table, f"{name}-{batch_id}")
-            storage.append_batch(misfits, dead_letter_table, f"{name}-{batch_id}")
+            storage.append_batch(rows, raw_table, batch_key)
+            storage.append_batch(misfits, dead_letter_table, batch_key)
         finally:
             staged.unpersist()
 
     return _start(typed, name, checkpoint, write, trigger or {"availableNow": True})
 
 
-def _minutes(horizon) -> int:
-    if isinstance(horizon, _dt.timedelta):
-        return int(horizon.total_seconds() // 60)
-    if isinstance(horizon, str):
-        number, unit = horizon.split()
-        return int(number) * (60 if unit.startswith("hour") else 1)
-    return int(horizon)
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def _horizon(value: _dt.timedelta | str | int) -> _dt.timedelta:
+    """A span from a timedelta, a number of minutes, or text such as "30 seconds"."""
+    if isinstance(value, _dt.timedelta):
+        return value
+    if not isinstance(value, str):
+        return _dt.timedelta(minutes=value)
+    number, unit = value.split()
+    if unit.removesuffix("s") not in _UNIT_SECONDS:
+        raise ValueError(f"unknown unit in horizon {value!r}; use one of {', '.join(_UNIT_SECONDS)}")
+    return _dt.timedelta(seconds=float(number) * _UNIT_SECONDS[unit.removesuffix("s")])
 
 
 def start_redelivery_dedup(
@@ -167,9 +178,10 @@ def start_redelivery_dedup(
     are never dropped.
     """
     spark = messages.sparkSession
-    window_us = _minutes(horizon) * 60_000_000
+    reach = _horizon(horizon)
+    window_us = reach // _dt.timedelta(microseconds=1)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_key: str) -> None:
         w = Window.partitionBy("huella").orderBy(F.col("ts_ingesta").asc_nulls_last(), "payload", "fuente")
         first = (
             batch.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
@@ -181,16 +193,16 @@ def start_redelivery_dedup(
             if storage.table_exists(spark, output):
                 low, high = first.agg(F.min("ts_ingesta"), F.max("ts_ingesta")).first()
                 if low is not None:
-                    reach = _dt.timedelta(microseconds=window_us)
-                    days = (time.as_instant(low) - reach).date(), (time.as_instant(high) + reach).date()
-                    kept = storage.read_table(spark, output).filter(F.col("dia").between(*days)).select(
+                    span = time.as_instant(low) - reach, time.as_instant(high) + reach
+                    recent = F.col("dia").between(span[0].date(), span[1].date()) & F.col("ts_ingesta").between(*span)
+                    kept = storage.read_table(spark, output).filter(recent).select(
                         F.col("huella").alias("_h"), F.col("ts_ingesta").alias("_t")
                     )
                     near = (F.col("huella") == F.col("_h")) & (
                         F.abs(F.unix_micros(F.col("ts_ingesta")) - F.unix_micros(F.col("_t"))) <= F.lit(window_us)
                     )
                     fresh = first.join(kept, near, "left_anti")
-            storage.append_batch(fresh, output, f"{name}-{batch_id}", partition_by=("dia",))
+            storage.append_batch(fresh, output, batch_key, partition_by=("dia",))
         finally:
             first.unpersist()
 
@@ -227,10 +239,10 @@ def update_marts(spark: SparkSession, batch: DataFrame, state: MartState, dim: D
     candidates = clean.dedup_business_key(candidates)
     merged = candidates
     if storage.table_exists(spark, state.survivors):
-        # One row per calendar day at most: a bounded broadcast that prunes
-        # the survivors scan to the touched date folders.
+        # One row per calendar day at most, which prunes the survivors scan to
+        # the touched date folders.
         touched = candidates.select("fecha").distinct()
-        old = storage.read_table(spark, state.survivors).join(F.broadcast(touched), "fecha", "left_semi")
+        old = storage.read_table(spark, state.survivors).join(touched, "fecha", "left_semi")
         merged = clean.dedup_business_key(old.unionByName(candidates))
     # The touched dates' new survivors feed all three writes.
     merged = merged.select(*cur.CLEAN_COLUMNS, "fecha").persist()
