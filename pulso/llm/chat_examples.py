@@ -65,7 +65,7 @@ def reply_examples(conversations: DataFrame) -> DataFrame:
     )
 
 
-def trainable(example: Column = F.col("text")) -> Column:
+def trainable(example: Column) -> Column:
     """The text under an example's loss mask as it was before escaping; empty if there is none."""
     return F.coalesce(unescaped(F.substring(example, F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))), F.lit(""))
 
@@ -88,7 +88,7 @@ def conversation_digest(examples: DataFrame) -> DataFrame:
     """
     turns = F.when(F.col("last"), read_turns(F.col("text")))
     said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    read = examples.select("conv_id", "example", F.length("text").alias("chars"), trainable().alias("reply"), turns.alias("turns"))
+    read = examples.select("conv_id", "example", F.length("text").alias("chars"), trainable(F.col("text")).alias("reply"), turns.alias("turns"))
     per_example = read.select(
         "conv_id", "chars", F.struct("example", "reply").alias("reply"),
         F.size("turns").alias("n"), F.sha2(F.array_join(said, ""), 256).alias("sha"),

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulso.llm import text_bytes as tb
+from pulso.llm.staging import in_batches
 
 #: Positions that count (1) and that are ignored (0).
 SEEDS = ("110101111", "111011011", "11110010111")
@@ -160,7 +161,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str], item: str =
                     rows = batch.select(range(len(keep))).take(pa.array(at))
                     yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, values)], [*keep, item, "from_word", "n_words", "n_equal"])
 
-        some = source.mapInArrow(run, schema)
+        some = in_batches(source).mapInArrow(run, schema)
         found = some if found is None else found.unionByName(some)
     return docs.sparkSession.createDataFrame([], schema) if found is None else found
 
@@ -177,5 +178,5 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, item: str = "item_id",
                     clean[[part.first + hit.text for hit in search(part, index)]] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = in_batches(docs).mapInArrow(run, docs.schema)
     return docs

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pulso.llm import text_bytes as tb
 from pulso.llm.examples import picked
 from pulso.llm.ngrams import gram_cells
+from pulso.llm.staging import in_batches
 
 BITS = 12
 GRAMS = (1, 2, 3, 4)
@@ -107,4 +108,4 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
     source = docs.select(*columns, F.col(text).alias("scored_text"), has_letter.alias("has_letter"))
-    return source.mapInArrow(run, f"{fields}, lang_pred string, score double")
+    return in_batches(source).mapInArrow(run, f"{fields}, lang_pred string, score double")

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from pulso.llm import text_bytes as tb
 from pulso.llm.components import components
-from pulso.llm.staging import staged
+from pulso.llm.staging import in_batches, staged
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -155,7 +155,7 @@ def sketched(docs: DataFrame, doc: str, text: str) -> DataFrame:
 
     kind = docs.schema[doc].dataType.simpleString()
     source = docs.select(F.col(doc).alias("doc"), *text_hashes(text), F.col(text).alias("text"))
-    return source.mapInArrow(run, f"doc {kind}, text_a long, text_b long, sketches array<long>")
+    return in_batches(source).mapInArrow(run, f"doc {kind}, text_a long, text_b long, sketches array<long>")
 
 
 def text_hashes(text: str) -> list:
@@ -188,7 +188,7 @@ def sequences(docs: DataFrame, wanted: DataFrame, doc: str, text: str) -> DataFr
 
     texts = docs.select(F.col(doc).alias("doc"), F.col(text).alias("text"), *text_hashes(text))
     same = (texts["text_a"] == wanted["text_a"]) & (texts["text_b"] == wanted["text_b"]) & texts["doc"].eqNullSafe(wanted["first.doc"])
-    return texts.join(wanted, same).select("node", "text").mapInArrow(run, "node long, words binary").dropDuplicates(["node"])
+    return in_batches(texts).join(wanted, same).select("node", "text").mapInArrow(run, "node long, words binary").dropDuplicates(["node"])
 
 
 def compared(links: DataFrame, texts: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulso.llm import text_bytes as tb
-from pulso.llm.staging import staged
+from pulso.llm.staging import in_batches, staged
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_letters")
 SYMBOLS = b"#*$%&|<>"
@@ -73,7 +73,7 @@ def measured(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
 
     picked = docs.select(*keep, F.col(text).alias("measured_text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in picked.schema[:-1])
-    return picked.mapInArrow(run, ", ".join([fields, *(f"{name} bigint" for name in MEASURES)]))
+    return in_batches(picked).mapInArrow(run, ", ".join([fields, *(f"{name} bigint" for name in MEASURES)]))
 
 
 def rules() -> dict[str, tuple[Column, Column]]:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pulso.llm import text_bytes as tb
 from pulso.llm.ngrams import gram_cells
 from pulso.llm.quality_rules import measure_texts
+from pulso.llm.staging import in_batches
 
 BITS = 10
 LATENT = 48
@@ -68,11 +69,11 @@ def learn(examples: DataFrame) -> Model:
             rows = [row.astype(np.float16).tobytes() for part in tb.slices(batch.column(0)) for row in terms(part)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], ["terms", "label"])
 
-    table = examples.select("text", F.col("label").cast("double")).mapInArrow(run, "terms binary, label double").toArrow()
+    table = in_batches(examples).select("text", F.col("label").cast("double")).mapInArrow(run, "terms binary, label double").toArrow()
     labels = table.column(1).to_numpy()
+    if not len(labels):
+        return Model(np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32), labels)
     rows = np.frombuffer(b"".join(table.column(0).to_pylist()), np.float16).reshape(len(labels), -1).astype(np.float32)
-    if not len(rows):
-        return Model(np.zeros((0, 0), np.float32), rows, labels)
     _, vectors = np.linalg.eigh((rows.T @ rows).astype(float))
     projection = vectors[:, -LATENT:].astype(np.float32)
     return Model(projection, scaled(rows @ projection), labels)
@@ -100,4 +101,4 @@ def score_quality(docs: DataFrame, model: Model, keep: list[str], text: str = "t
 
     source = docs.select(*keep, F.col(text).alias("scored_text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1])
-    return source.mapInArrow(run, f"{fields}, score double")
+    return in_batches(source).mapInArrow(run, f"{fields}, score double")

@@ -55,9 +55,9 @@ def draw(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
     for k, places in enumerate(map(int, room)):
         if rest < EXACT_POPULATION:
             got[k] = rng.hypergeometric(places, rest - places, rows) if rest else 0
-        else:
+        elif rest:
             part = places / rest
-            spread = np.sqrt(rows * part * (1 - part) * (rest - rows) / (rest - 1))
+            spread = np.sqrt(rows * part * (1 - part) * (rest - rows) / max(rest - 1, 1))
             got[k] = np.clip(round(rng.normal(rows * part, spread)), max(0, rows - (rest - places)), min(rows, places))
         rest, rows = rest - places, rows - int(got[k])
     return got

@@ -16,3 +16,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_batches(df: DataFrame, rows: int = 1_000) -> DataFrame:
+    """``df``, whose rows the session now hands to Python in batches of ``rows``.
+
+    Spark's own ten thousand are too many for whole texts: a worker holds a
+    batch and several copies of it.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return df

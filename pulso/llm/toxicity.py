@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulso.llm import text_bytes as tb
+from pulso.llm.staging import in_batches
 
 #: Positions of the second and third letter after the first, and the decay per letter spanned.
 GAPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
@@ -296,4 +297,4 @@ def score_toxicity(docs: DataFrame, model: Model, keep: list[str], text: str = "
 
     source = docs.select(*keep, F.col(text).alias("scored_text"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1])
-    return source.mapInArrow(run, f"{fields}, score double")
+    return in_batches(source).mapInArrow(run, f"{fields}, score double")
