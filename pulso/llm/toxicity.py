@@ -215,7 +215,7 @@ def trained(known: Vocabulary, bad: np.ndarray, hard: np.ndarray, others: np.nda
     def kernel(words: np.ndarray) -> np.ndarray:
         at, code, value = known.rows(words)
         out = np.zeros((len(words), len(marks)), np.float32)
-        for part in np.array_split(np.arange(len(at)), 1 + len(at) // 100_000):
+        for part in np.array_split(np.arange(len(at)), 1 + len(at) // 20_000):
             rows, first = np.unique(at[part], return_index=True)
             if len(rows):
                 out[rows] += np.add.reduceat(table[code[part]] * value[part, None].astype(np.float32), first)
