@@ -42,6 +42,8 @@ COVERAGE = 0.9
 #: Sketches of each text, and the shingles in each.
 SKETCHES = 32
 PICKED = 5
+#: Values that a long text's sketches are picked from at a time.
+SKETCH_BLOCK = 1 << 18
 #: Aligned shingles may be shifted by this share of the longer text.
 BAND = 0.25
 
@@ -81,9 +83,11 @@ def sketch(keys: np.ndarray) -> np.ndarray:
     """The order MinHash sketches of one text."""
     if not len(keys):
         return np.zeros(0, np.int64)
-    k = min(PICKED, len(keys))
-    values = keys[None, :] * _ODD[:, None]
-    least = np.argpartition(values, k - 1, axis=1)[:, :k] if k < len(keys) else np.tile(np.arange(k), (SKETCHES, 1))
+    if len(keys) > PICKED:
+        orders = np.array_split(_ODD, min(SKETCHES, 1 + SKETCHES * len(keys) // SKETCH_BLOCK))
+        least = np.concatenate([np.argpartition(keys * some[:, None], PICKED - 1, axis=1)[:, :PICKED] for some in orders])
+    else:
+        least = np.tile(np.arange(len(keys)), (SKETCHES, 1))
     picked = keys[np.sort(least, axis=1)]
     total = _ODD.copy()
     for column in picked.T:

@@ -18,11 +18,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_batches(df: DataFrame, rows: int = 1_000) -> DataFrame:
-    """``df``, whose rows the session now hands to Python in batches of ``rows``.
+def in_batches(df: DataFrame, rows: int = 1_000, size: int = 4 << 20) -> DataFrame:
+    """``df``, whose rows the session now hands to Python in batches of at most ``rows``.
 
-    Spark's own ten thousand are too many for whole texts: a worker holds a
-    batch and several copies of it.
+    A batch also ends once it holds ``size`` bytes. Spark's own limits are too
+    high for whole texts: a worker holds a batch and several copies of it.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     return df

@@ -1,7 +1,7 @@
 """Vectorised access to the words of many texts at once.
 
 An Arrow string column is one run of UTF-8 bytes with offsets. These helpers
-cut a column into slices of about a megabyte (texts stay whole) and find and
+cut a column into slices of about a quarter megabyte (texts stay whole) and find and
 hash words with numpy, without a Python object per word. Words are runs of
 bytes other than space and ``\\t\\n\\v\\f\\r``.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _WORD_STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -104,7 +104,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of data[start:end], equal for equal bytes in any slice and process."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(19, int(len(data)).bit_length())
     up, down = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_letters()[data] * up[: len(data)], dtype=np.uint64, out=total[1:])
