@@ -120,8 +120,10 @@ def freshness_monitor(
 ) -> DataFrame:
     """Alert when the feed stops. It watches curated trades, or with
     ``watch_live`` the live view, so a stale refresh is not mistaken for a
-    stopped feed."""
-    trades = live_operations_view(spark, data_dir) if watch_live else _curated(spark, data_dir)
+    stopped feed. Copies of a trade share their event time, so the newest one
+    is found among all valid rows, without deduplicating them."""
+    valid = clean.valid_trades(clean.normalize_raw(tables.read_raw(spark, data_dir)))
+    trades = live_operations_view(spark, data_dir) if watch_live else valid
     return quality.freshness_monitor(trades, as_of, minutes)
 
 
