@@ -15,9 +15,9 @@ the longer text: single exchanged words far apart break five shingles each, but
 leave nearly all words in place. Classes are the connected components.
 
 Exact copies are merged first and stand as one text. Each bucket of a shared
-sketch is compared with its first text. Texts that differ from it, and that no
-other bucket has tied to it, are compared within the bucket again, so no link
-is lost and no bucket is paired in full. A null text, or one without a word, is a class of its own; texts of
+sketch is compared with its first text, and then with the text that has the most
+links. Where a bucket still holds several classes, all its pairs from different
+classes are compared, block by block, so no link is lost. A null text, or one without a word, is a class of its own; texts of
 fewer than five words are one shingle. Repeated rows count as copies.
 """
 
@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulso.llm import text_bytes as tb
@@ -46,6 +46,9 @@ PICKED = 5
 SKETCH_BLOCK = 1 << 18
 #: Aligned shingles may be shifted by this share of the longer text.
 BAND = 0.25
+#: Texts, and bytes of their word hashes, that a task compares with others at a time.
+BLOCK_TEXTS = 128
+BLOCK_BYTES = 4 << 20
 
 _ODD = tb.mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -209,48 +212,106 @@ def compared(links: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.mapInArrow(run, "high long, low long, near boolean")
 
 
-def compared_within(rest: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links among the texts of each bucket, each compared with those before it that differ from one another."""
+def labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add to the texts of each bucket the ``label`` of the class that they are tied to so far."""
+    return members.join(roots, "node", "left").select("sketch", "node", F.coalesce("root", "node").alias("label"))
+
+
+def hub_links(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of each text with the text of its bucket that has the most links, where their classes differ."""
+    degrees = links.select("high").union(links.select("low")).toDF("node").groupBy("node").agg(F.count("*").alias("degree"))
+    ranked = members.join(degrees, "node", "left").select("sketch", "label", F.struct(F.coalesce("degree", F.lit(0)), "node", "label").alias("text"))
+    hubs = ranked.groupBy("sketch").agg(F.max("text").alias("hub"), F.min("label").alias("least"), F.max("label").alias("most"))
+    apart = members.join(hubs.filter("least < most"), "sketch").filter(F.col("label") != F.col("hub.label"))
+    return apart.select(F.greatest("node", "hub.node").alias("high"), F.least("node", "hub.node").alias("low")).distinct()
+
+
+def dealt(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Copies of the texts of each bucket, so that all pairs from different classes meet in some ``part``.
+
+    Texts outside the largest class of their bucket are loose, and each such
+    pair has one. Every block of loose texts (``held``) meets every block of
+    the bucket, so no part grows with the bucket.
+    """
+    sized = members.join(texts.select("node", F.length("words").alias("size")), "node")
+    classes = sized.groupBy("sketch", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    buckets = classes.groupBy("sketch").agg(F.max(F.struct("n", "size", "label")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+
+    def blocks(n: str, size: str) -> Column:
+        return F.ceil(F.greatest(F.expr(n) / BLOCK_TEXTS, F.expr(size) / BLOCK_BYTES)).cast("int")
+
+    plan = buckets.filter("n > main.n").select(
+        "sketch",
+        F.col("main.label").alias("main"),
+        blocks("n - main.n", "size - main.size").alias("n_loose"),
+        blocks("n", "size").alias("n_all"),
+    )
+    placed = members.join(plan, "sketch").withColumn("loose", F.col("label") != F.col("main"))
+
+    def copies(rows: DataFrame, own: str, other: str, held: bool) -> DataFrame:
+        block, met = F.pmod(F.xxhash64("node"), F.col(own)).cast("int"), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        found = rows.select("sketch", "node", "label", "loose", F.lit(held).alias("held"), block.alias("own"), met.alias("met"))
+        return found.withColumn("part", F.struct(*(F.col(c).alias(k) for c, k in zip(("own", "met") if held else ("met", "own"), "ab")))).drop("own", "met")
+
+    return copies(placed.filter("loose"), "n_loose", "n_all", True).union(copies(placed, "n_all", "n_loose", False))
+
+
+def compared_across(members: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Links between the classes of each bucket: every pair is compared that no other link has tied yet.
+
+    A pair that shares several sketches is compared in the bucket of the first.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, firsts = None, []
+        part, held, joined_to = None, [], {}
+
+        def label_of(label: int) -> int:
+            while label in joined_to:
+                label = joined_to[label]
+            return label
+
         for batch in batches:
             high, low = [], []
-            for key, node, raw in zip(*(column.to_pylist() for column in batch.columns)):
-                if key != bucket:
-                    bucket, firsts = key, []
-                own = np.frombuffer(raw, np.uint32)
-                like = next((n for n, other in firsts if near(own, other)), None)
-                if like is None:
-                    firsts.append((node, own))
-                elif like != node:
-                    high.append(max(node, like))
-                    low.append(min(node, like))
+            for sketch, a, b, is_held, node, label, loose, own, raw in zip(*(column.to_pylist() for column in batch.columns)):
+                if (sketch, a, b) != part:
+                    part, held, joined_to = (sketch, a, b), [], {}
+                own, words = np.array(own), np.frombuffer(raw, np.uint32)
+                if is_held:
+                    held.append((node, label, own, words))
+                    continue
+                for other, other_label, others, other_words in held:
+                    if (loose and other <= node) or label_of(label) == label_of(other_label):
+                        continue
+                    if own[np.argmax(own == others)] == sketch and near(words, other_words):
+                        joined_to[label_of(label)] = label_of(other_label)
+                        high.append(max(node, other))
+                        low.append(min(node, other))
             yield pa.RecordBatch.from_arrays([pa.array(high, pa.int64()), pa.array(low, pa.int64())], ["high", "low"])
 
-    rows = rest.join(texts, "node").select("sketch", "node", "words")
-    return rows.repartition("sketch").sortWithinPartitions("sketch", "node").mapInArrow(run, "high long, low long")
+    rows = dealt(members, texts).join(texts.join(sketches, "node"), "node")
+    rows = rows.select("sketch", "part.a", "part.b", "held", "node", "label", "loose", "sketches", "words")
+    key = ["sketch", "a", "b"]
+    return rows.repartition(*key).sortWithinPartitions(*key, F.desc("held")).mapInArrow(run, "high long, low long")
 
 
 def text_classes(docs: DataFrame, sketches: DataFrame, doc: str, text: str) -> DataFrame:
     """Every distinct text with words, and the ``root`` that its class shares."""
     texts = staged(distinct_texts(sketches), "texts")
     buckets = texts.select("node", F.explode("sketches").alias("sketch"))
-    heads = buckets.groupBy("sketch").agg(F.min("node").alias("low"), F.count("*").alias("n")).filter("n > 1")
-    shared = staged(buckets.join(heads, "sketch").filter("node > low").select("sketch", F.col("node").alias("high"), "low"), "shared-sketches")
-    links = shared.select("high", "low").distinct()
-    named = links.select("high").union(links.select("low")).distinct().toDF("node")
-    wanted = texts.drop("sketches", "copies").join(named, "node")
+    heads = buckets.groupBy("sketch").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
+    shared = staged(buckets.join(heads, "sketch").select("sketch", "node", "head"), "shared-sketches")
+    wanted = texts.drop("sketches", "copies").join(shared.select("node").distinct(), "node")
     read = staged(sequences(docs, wanted, doc, text), "word-hashes")
-    checked = staged(compared(links, read), "compared")
-    tied = components(checked.filter("near").select("high", "low"))
-    high, low = tied.toDF("high", "high_root"), tied.toDF("low", "low_root")
-    differing = shared.join(checked.filter("not near"), ["high", "low"]).join(high, "high", "left").join(low, "low", "left")
-    apart = F.coalesce("high_root", "high") != F.coalesce("low_root", "low")
-    rest = staged(differing.filter(apart).select("sketch", F.col("high").alias("node")), "differing")
-    several = rest.groupBy("sketch").count().filter("count > 1").select("sketch")
-    more = staged(compared_within(rest.join(several, "sketch"), read).distinct(), "compared-within")
-    roots = tied if more.isEmpty() else components(more.union(tied.filter("node > root")))
+    first = shared.filter("node > head").select(F.col("node").alias("high"), F.col("head").alias("low")).distinct()
+    links = staged(compared(first, read).filter("near").select("high", "low"), "compared")
+    roots = components(links)
+    hubs = compared(hub_links(labelled(shared, roots), links), read).filter("near").select("high", "low")
+    links = staged(links.union(hubs), "compared-with-hubs")
+    roots = components(links)
+    members = staged(labelled(shared, roots), "labelled")
+    more = staged(compared_across(members, read, texts.select("node", "sketches")).distinct(), "compared-across")
+    if not more.isEmpty():
+        roots = components(more.union(roots.filter("node > root").toDF("high", "low")))
     return texts.drop("sketches").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 

@@ -95,6 +95,23 @@ def test_near_duplicates_share_a_class(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_variants_of_one_text_share_its_class(spark, monkeypatch):
+    """Each variant is near the original, but hardly any two are near each other."""
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(5000)}" for _ in range(400)]
+    rows = [(50, " ".join(original))]
+    for i in range(100):
+        words = list(original)
+        for at in rng.sample(range(0, 384, 13), 3):
+            words[at : at + 12] = [f"v{i}x{at + k}" for k in range(12)]
+        rows.append((100 + i, " ".join(words)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.near_duplicates(texts).collect()} == {50}
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
+    monkeypatch.setattr(near_duplicates, "hub_links", lambda members, links: links.limit(0))
+    assert {r.class_id for r in near_duplicates.near_duplicates(texts).collect()} == {50}
+
+
 def test_benchmark_passages_are_found_despite_exchanged_words(spark, docs, none):
     item = [f"w{i}" for i in range(30)]
     changed = [w if i % 12 != 5 else "other" for i, w in enumerate(item)]
