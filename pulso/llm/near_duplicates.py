@@ -46,6 +46,8 @@ PICKED = 5
 SKETCH_BLOCK = 1 << 18
 #: Aligned shingles may be shifted by this share of the longer text.
 BAND = 0.25
+#: Words of a text that are aligned with another text at a time.
+ALIGN_BLOCK = 1 << 13
 #: Texts, and bytes of their word hashes, that a task compares with others at a time.
 BLOCK_TEXTS = 128
 BLOCK_BYTES = 4 << 20
@@ -114,24 +116,63 @@ def increasing(places: np.ndarray) -> np.ndarray:
     return kept
 
 
-def joined(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of a text, sorted, and where each first occurs."""
+def joined(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Shingles of a text, each labelled with how often it occurred before, sorted; where they are; and whether any repeats."""
     keys = np.zeros(len(words) - SHINGLE + 1, np.uint64)
     for k in range(SHINGLE):
         keys = keys * _ODD[0] + words[k : k + len(keys)]
-    return np.unique(keys, return_index=True)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    if new.all():
+        return keys, order, False
+    place = np.arange(len(keys))
+    labelled = tb.mixed(keys + (place - np.maximum.accumulate(np.where(new, place, 0))).astype(np.uint64) * _ODD[1])
+    found, at = np.unique(np.where(new, keys, labelled), return_index=True)
+    return found, order[at], True
+
+
+def most_aligned(a: np.ndarray, b: np.ndarray) -> int:
+    """Length of the longest common subsequence.
+
+    ``a`` is taken a block at a time. Bit i of ``free`` is 0 where one more word
+    of the block aligns, so a word of ``b`` takes a few operations on one long
+    integer, whose overflow goes on to the next block.
+    """
+    aligned, carried, others = 0, bytearray(len(b)), b.tolist()
+    for start in range(0, len(a), ALIGN_BLOCK):
+        places: dict[int, int] = {}
+        for i, word in enumerate(a[start : start + ALIGN_BLOCK].tolist()):
+            places[word] = places.get(word, 0) | 1 << i
+        size = min(ALIGN_BLOCK, len(a) - start)
+        free = full = (1 << size) - 1
+        for k, word in enumerate(others):
+            matched = free & places.get(word, 0)
+            total = free + matched + carried[k]
+            carried[k] = total >> size
+            free = (total | free - matched) & full
+        aligned += size - free.bit_count()
+    return aligned
+
+
+def common_words(a: np.ndarray, b: np.ndarray) -> int:
+    """Words that both texts have, in any order."""
+    (own, n), (other, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
+    _, i, j = np.intersect1d(own, other, assume_unique=True, return_indices=True)
+    return int(np.minimum(n[i], m[j]).sum())
 
 
 def near(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two texts, given as word hashes, align well enough.
 
     Shared shingles within the band anchor the alignment; words between two
-    anchors are compared one to one.
+    anchors are compared one to one. Repeated shingles may anchor at the wrong
+    repetition, so texts that have some are also aligned word by word.
     """
     small, large = sorted((len(a), len(b)))
     if small < SHINGLE or small < min(SIMILARITY, COVERAGE) * large - SHINGLE:
         return np.array_equal(a, b)
-    (own, at), (other, to) = joined(a), joined(b)
+    (own, at, repeats), (other, to, repeated) = joined(a), joined(b)
     _, i, j = np.intersect1d(own, other, assume_unique=True, return_indices=True)
     at, to = at[i], to[j]
     order = np.argsort(at)
@@ -149,7 +190,10 @@ def near(a: np.ndarray, b: np.ndarray) -> bool:
         return True
     runs = np.lib.stride_tricks.sliding_window_view(same, SHINGLE).all(1) & (shift[: 1 - SHINGLE] == shift[SHINGLE - 1 :])
     shared = runs.sum()
-    return bool(shared >= SIMILARITY * (len(a) + len(b) - 2 * SHINGLE + 2 - shared))
+    if shared >= SIMILARITY * (len(a) + len(b) - 2 * SHINGLE + 2 - shared):
+        return True
+    least = COVERAGE * large
+    return (repeats or repeated) and common_words(a, b) >= least and most_aligned(a, b) >= least
 
 
 def sketched(docs: DataFrame, doc: str, text: str) -> DataFrame:

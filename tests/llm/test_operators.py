@@ -112,6 +112,14 @@ def test_variants_of_one_text_share_its_class(spark, monkeypatch):
     assert {r.class_id for r in near_duplicates.near_duplicates(texts).collect()} == {50}
 
 
+@pytest.mark.parametrize("period, times, every", [(100, 3, 300), (50, 8, 25), (10, 50, 25)])
+def test_edited_repetitions_stay_near(period, times, every):
+    text = np.tile(np.arange(period, dtype=np.uint32), times)
+    longer = np.insert(text, np.arange(period + period // 2, len(text), every), 9_999)
+    assert near_duplicates.near(text, longer) and near_duplicates.near(longer, text)
+    assert not near_duplicates.near(text, np.tile(np.arange(period, dtype=np.uint32)[::-1], times))
+
+
 def test_benchmark_passages_are_found_despite_exchanged_words(spark, docs, none):
     item = [f"w{i}" for i in range(30)]
     changed = [w if i % 12 != 5 else "other" for i, w in enumerate(item)]
