@@ -6,7 +6,8 @@ seeds of all benchmark items are looked up at every position of every document.
 Around each hit the item is laid over the document, and the stretch in which
 most words agree is measured. A document is contaminated by an item if that
 stretch has at least ``MIN_WORDS`` equal words, or nearly the whole of a
-shorter item.
+shorter item, or if ``MIN_SHARE`` of the whole item agrees wherever the
+different words are.
 
 Words are runs of letters and digits without case, so marks and spacing do not
 matter. Null and empty texts match nothing, and items of fewer words than a
@@ -30,8 +31,11 @@ from pulso.llm.staging import in_batches
 
 #: Positions that count (1) and that are ignored (0).
 SEEDS = ("110101111", "111011011", "11110010111")
+#: For items of fewer words than ``SHORT_ITEM``, where a few different words can spoil every window of the other seeds.
+SHORT_SEED = "10111"
+SHORT_ITEM = 21
 MIN_WORDS = 13
-#: Share of an item of fewer words that must agree.
+#: Share of a whole item that is enough.
 MIN_SHARE = 0.8
 #: Equal words are worth 1, different ones cost this much, so a stretch keeps three equal words in four.
 MISMATCH = 3
@@ -88,8 +92,10 @@ def build(texts: pa.Array, items: list) -> Index:
     part = next(tb.slices(lowered(texts), 1 << 62))
     words, bounds = word_hashes(part)
     hashes, places, maybe = [], [], []
-    for seed in (*SEEDS, "1"):
+    for seed in (*SEEDS, SHORT_SEED, "1"):
         found, at = seed_hashes(words, bounds, seed)
+        if seed == SHORT_SEED:
+            at = at[np.diff(bounds)[np.searchsorted(bounds, at, "right") - 1] < SHORT_ITEM]
         if seed == "1":
             at = bounds[:-1][(np.diff(bounds) > 0) & (np.diff(bounds) < max(map(len, SEEDS)))]
         order = np.argsort(found[at], kind="stable")
@@ -113,7 +119,7 @@ def search(texts: tb.Texts, index: Index) -> Iterator[Hit]:
     """The best stretch of each item in each text that has one."""
     words, bounds = word_hashes(texts)
     laid = [np.zeros((0, 3), np.int64)]
-    for seed, hashes, places, maybe in zip((*SEEDS, "1"), index.hashes, index.places, index.maybe):
+    for seed, hashes, places, maybe in zip((*SEEDS, SHORT_SEED, "1"), index.hashes, index.places, index.maybe):
         found, at = seed_hashes(words, bounds, seed)
         at = at[maybe[found[at] & np.uint64((1 << _FILTER_BITS) - 1)]]
         first, last = (np.searchsorted(hashes, found[at], side) for side in ("left", "right"))
@@ -128,7 +134,11 @@ def search(texts: tb.Texts, index: Index) -> Iterator[Hit]:
         equal = index.words[start:end] == words[start + shift : end + shift]
         low, high = best_stretch(equal)
         n_equal, length = int(equal[low:high].sum()), int(index.bounds[item + 1] - index.bounds[item])
-        if n_equal >= min(MIN_WORDS, max(1, np.ceil(MIN_SHARE * length))) and n_equal > getattr(best.get((text, item)), "n_equal", 0):
+        nearly_whole = max(1, np.ceil(MIN_SHARE * length))
+        if n_equal < nearly_whole <= equal.sum():
+            same = np.flatnonzero(equal)
+            low, high, n_equal = int(same[0]), int(same[-1]) + 1, len(same)
+        if n_equal >= min(MIN_WORDS, nearly_whole) and n_equal > getattr(best.get((text, item)), "n_equal", 0):
             best[text, item] = Hit(int(text), index.items[item], int(start + shift + low - bounds[text]), high - low, n_equal)
     yield from best.values()
 

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pulso.llm import decontamination, language_id, near_duplicates, quality_rules, quality_vote, sharding, source_mix, toxicity, url_filter
+from pulso.llm import decontamination, language_id, near_duplicates, quality_rules, quality_vote, sharding, source_mix, text_bytes, toxicity, url_filter
 from pulso.llm.chat_examples import conversation_digest, read_turns, reply_examples
 
 DOCS = "doc_id long, text string, lang string, source string, shard string"
@@ -133,6 +135,16 @@ def test_benchmark_passages_are_found_despite_exchanged_words(spark, docs, none)
     assert decontamination.decontaminated(none, benchmark).count() == 0
 
 
+@pytest.mark.parametrize("length", [11, 14, 15, 16, 17, 20])
+def test_short_passages_are_found_wherever_words_are_exchanged(length):
+    item = [f"w{i}" for i in range(length)]
+    index = decontamination.build(pa.array([" ".join(item)], pa.large_string()), [1])
+    spots = [at for n in range(1, length // 5 + 1) for at in combinations(range(length), n)]
+    texts = [" ".join(["before", *("other" if i in at else w for i, w in enumerate(item)), "after"]) for at in spots]
+    parts = text_bytes.slices(pa.array(texts, pa.large_string()))
+    assert {part.first + hit.text for part in parts for hit in decontamination.search(part, index)} == set(range(len(texts)))
+
+
 def test_mix_meets_its_targets(docs, none):
     rows = source_mix.mix_sources(docs, keep=("doc_id",)).collect()
     assert len(rows) == docs.count() and all(r.taken <= 2 * r.size for r in rows)
