@@ -88,7 +88,8 @@ def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     number of slots that source filled before.
 
     A hundredth more slots than needed are drawn, and each source stops at its
-    target, so an uneven start or end does not leave a source short.
+    target, so an uneven start or end leaves hardly a source short. Turns that
+    one still lacks, such as those of a source that no point fell on, follow at the end.
     """
     rows = [r for r in sorted(sources.collect(), key=lambda r: r["source_no"]) if r["target"]]
     total = sum(r["target"] for r in rows)
@@ -106,7 +107,17 @@ def schedule(sources: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
         filled_by("id").alias("source_no"),
         F.floor(F.col("id") / (4 * RANGE_ROWS)).alias("stretch"),
     )
-    return running(placed, "source_no", "stretch", [F.col("slot")], F.lit(1), "turn")
+    drawn = running(placed, "source_no", "stretch", [F.col("slot")], F.lit(1), "turn")
+    filled = {r["source_no"]: r["count"] for r in placed.groupBy("source_no").count().collect()}
+    lacking, end = [], slots
+    for r in rows:
+        had, wanted = filled.get(r["source_no"], 0), math.ceil(r["target"] / block_words)
+        if had < wanted:
+            lacking.append((r["source_no"], had, wanted, end - had))
+            end += wanted - had
+    late = sources.sparkSession.createDataFrame(lacking, "source_no int, had long, wanted long, ahead long")
+    late = late.select("source_no", "ahead", F.explode(F.sequence("had", F.col("wanted") - 1)).alias("turn"))
+    return drawn.unionByName(late.select("source_no", (F.col("turn") + F.col("ahead")).alias("slot"), "turn"))
 
 
 def laid_out(docs: DataFrame, sources: DataFrame) -> DataFrame:

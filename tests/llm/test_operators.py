@@ -156,6 +156,16 @@ def test_mix_meets_its_targets(docs, none):
     assert source_mix.mix_sources(none).count() == 0
 
 
+def test_tiny_sources_reach_their_targets(spark):
+    targets = [400_000.0, 40.0, 600_000.0, 80.0, 129.0, 300_000.0, 20.0, 1.0]
+    sources = spark.createDataFrame(list(enumerate(targets)), "source_no int, target double")
+    slots = source_mix.schedule(sources).collect()
+    assert sorted(r.slot for r in slots) == list(range(len(slots)))
+    for number, target in enumerate(targets):
+        turns = sorted(r.turn for r in slots if r.source_no == number)
+        assert turns == list(range(len(turns))) and len(turns) * source_mix.BLOCK_WORDS >= target
+
+
 def test_shards_are_exact_and_gapless(docs, none):
     rows = sharding.shard_rows(docs.repartition(5), 4, seed=3).collect()
     sizes = Counter(r.shard for r in rows)
