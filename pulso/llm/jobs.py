@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pulso.llm import language_id, quality_vote, toxicity
 from pulso.llm.decontamination import overlaps
 from pulso.llm.examples import labelled_texts
+from pulso.llm.filter_audit import audit_filters
 from pulso.llm.near_duplicates import near_duplicates
 from pulso.llm.quality_rules import quality_rules
+from pulso.llm.repeated_passages import without_repeats
 from pulso.llm.sharding import shard_rows
 from pulso.llm.source_mix import mix_sources
+from pulso.llm.target_resampling import drawn, importance
 from pulso.llm.url_filter import filter_urls
 
 URL_RULES = {
@@ -103,3 +106,20 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every language, in every order of the filters."""
+    return audit_filters(spark, f"{data_dir}/documents.parquet", table(spark, data_dir, "labels"))
+
+
+def passages_kept_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document, how many of them repeat an earlier document, and a digest of the others."""
+    cleaned = without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of the tenth that is drawn by it."""
+    scored = importance(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return drawn(scored).select("doc_id", "n_features", "weight", "score", "rank")
