@@ -41,6 +41,8 @@ CROWDED = 8
 #: Windows that a task sorts at a time, unless one bucket has more.
 BLOCK = 1 << 20
 BATCH_ROWS = 20_000
+#: Bytes of a window's code; its bucket gives the eighth.
+CODE = 7
 _LEVEL = np.uint64(58)
 
 
@@ -97,14 +99,15 @@ def runs(docs: DataFrame, text: str, levels: np.ndarray, common: bool) -> DataFr
                 first = np.flatnonzero(np.concatenate([[True], (np.diff(at) > 1) | (bucket[at][1:] != bucket[at][:-1])]))
                 start = at[first]
                 owner = np.searchsorted(words.bounds, start, "right") - 1
-                ends = np.append(first, len(at)).astype(np.int32) * 8
-                packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(windows[at])])
+                ends = np.append(first, len(at)).astype(np.int32) * CODE
+                codes = np.ascontiguousarray(windows[at].view(np.uint8).reshape(-1, 8)[:, :CODE])
+                packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
                 place = (marks[texts.first + owner] << 32) + start - words.bounds[owner]
-                columns = [pa.array(bucket[start].view(np.int64)), pa.array(docs[texts.first + owner]), pa.array(place), packed]
+                columns = [pa.array((tb.mixed(bucket[start]) >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(docs[texts.first + owner]), pa.array(place), packed]
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "doc", "place", "windows"])
 
     rows = docs.filter(F.col("doc").isNotNull()).select("doc", "mark", text)
-    return in_batches(rows, BATCH_ROWS).mapInArrow(run, "bucket long, doc long, place long, windows binary")
+    return in_batches(rows, BATCH_ROWS).mapInArrow(run, "bucket int, doc long, place long, windows binary")
 
 
 def later_windows(docs: np.ndarray, places: np.ndarray, sizes: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
@@ -127,8 +130,11 @@ def unpacked(batch: pa.RecordBatch) -> list[np.ndarray]:
     """Bucket, document, place and number of windows of each run, and the windows of all."""
     packed = batch.column(3)
     ends = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
-    codes = np.frombuffer(packed.buffers()[2], np.uint8)[ends[0] : ends[-1]]
-    return [*(batch.column(i).to_numpy() for i in range(3)), np.diff(ends) // 8, np.frombuffer(codes.tobytes(), np.int64)]
+    codes = np.frombuffer(packed.buffers()[2], np.uint8)[ends[0] : ends[-1]].reshape(-1, CODE)
+    bucket, sizes = batch.column(0).to_numpy(), np.diff(ends) // CODE
+    windows = np.empty((len(codes), 8), np.uint8)
+    windows[:, :CODE], windows[:, CODE] = codes, np.repeat(bucket & 255, sizes)
+    return [bucket, batch.column(1).to_numpy(), batch.column(2).to_numpy(), sizes, windows.view(np.int64)[:, 0]]
 
 
 def repeats_in_buckets(rows: DataFrame) -> DataFrame:
