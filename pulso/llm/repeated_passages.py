@@ -80,7 +80,7 @@ def runs(docs: DataFrame, text: str, levels: np.ndarray, common: bool) -> DataFr
     """Runs of windows with one minimiser: ``bucket``, ``doc``, ``place`` and packed ``windows``.
 
     ``place`` is the number of the run's first word, above 32 bits that tell texts
-    with one id apart. Only minimisers that are ``common``, or only others, count.
+    with one id apart, if there are any. Only minimisers that are ``common``, or only others, count.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,7 +204,8 @@ def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
 
     Input columns with the names of the two counts are replaced.
     """
-    mark = F.shiftright(F.crc32(F.coalesce(text, F.lit(""))), 1)
+    shared_ids = docs.groupBy(doc).count().filter("count > 1")
+    mark = F.lit(0).cast("long") if shared_ids.isEmpty() else F.shiftright(F.crc32(F.coalesce(text, F.lit(""))), 1)
     source = docs.select(F.col(doc).cast("long").alias("doc"), mark.alias("mark"), F.col(text).alias("text"))
     levels = word_levels(source, "text")
     rare, common = (runs(source, "text", levels, kind) for kind in (False, True))
