@@ -37,8 +37,7 @@ FILTERS = "ABCDE"
 MIN_WORDS = 100
 MIN_DISTINCT_PERCENT = 80
 MAX_CAPITALS_PERCENT = 10
-SYMBOLS = "#$%&*|"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = r"[#$%&*|]"
 COPY = "E"
 #: Batches that the files present at the start are dealt into.
 BATCHES = 8
@@ -46,17 +45,21 @@ ORDERS = ["".join(order) for order in permutations(FILTERS)]
 COUNTERS = "part string, mask string, good boolean, toxic boolean, n long"
 
 
-def text_mask(text: Column) -> Column:
-    """The letters of those of the first four filters that the text fails."""
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    capitals = F.length(text) - F.length(F.translate(text, CAPITALS, ""))
+def with_masks(docs: DataFrame) -> DataFrame:
+    """``docs`` with the letters of those of the first four filters that ``text`` fails, as ``mask``.
+
+    Words are cut, and counted, in steps of their own, so each happens once.
+    """
+    cut = docs.withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    counted = cut.withColumns({"n_words": F.size("words"), "n_distinct": F.size(F.array_distinct("words"))}).drop("words")
+    length = F.length("text")
     fails = {
-        "A": F.size(words) < MIN_WORDS,
-        "B": 100 * F.size(F.array_distinct(words)) < MIN_DISTINCT_PERCENT * F.size(words),
-        "C": 100 * capitals > MAX_CAPITALS_PERCENT * F.length(text),
-        "D": F.length(F.translate(text, SYMBOLS, "")) < F.length(text),
+        "A": F.col("n_words") < MIN_WORDS,
+        "B": 100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"),
+        "C": 100 * (length - F.length(F.regexp_replace("text", "[A-Z]+", ""))) > MAX_CAPITALS_PERCENT * length,
+        "D": F.col("text").rlike(SYMBOLS),
     }
-    return F.concat(*[F.when(fail, name).otherwise("") for name, fail in fails.items()])
+    return counted.withColumn("mask", F.concat(*[F.when(fail, name).otherwise("") for name, fail in fails.items()]))
 
 
 def count_batch(spark: SparkSession, batch: DataFrame, labels: DataFrame, number: int, root: str) -> None:
@@ -67,9 +70,8 @@ def count_batch(spark: SparkSession, batch: DataFrame, labels: DataFrame, number
         df.write.mode("overwrite").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    text = F.coalesce("text", F.lit(""))
-    hashes = F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b")
-    measured = batch.select("doc", "part", *hashes, text_mask(text).alias("mask")).join(labels, "doc", "left")
+    hashes = F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), "text").alias("text_b")
+    measured = with_masks(batch.fillna("", "text")).select("doc", "part", *hashes, "mask").join(labels, "doc", "left")
     marks = [F.coalesce(name, F.lit(False)).alias(name) for name in ("good", "toxic")]
     rows = written(measured.select("text_a", "text_b", F.struct("doc", "part", "mask", *marks).alias("new")), "documents")
 
