@@ -1,12 +1,13 @@
 """Group near-duplicate documents with order MinHash.
 
-Texts are read as sequences of five-word shingles, each labelled with how often
-it occurred before. Of a repeated shingle the first, second, fourth, eighth and
-so on count, so a line repeated a thousand times does not make unrelated texts
-alike. A sketch takes the few smallest of them under a random
-order and hashes them in the order in which the text has them, so two texts
-share a sketch only if they have the same words in the same order. Texts that
-share one of several sketches are candidates, and a banded alignment of their
+Texts are read as sequences of two-word pieces, each labelled with how often it
+occurred before. Of a repeated piece the first, second, fourth, eighth and so on
+count, so a line repeated a thousand times does not make unrelated texts alike. A
+sketch takes the few smallest pieces under a random order and hashes them in the
+order in which the text has them, so two texts share a sketch only if they have
+the same words in the same order. An exchanged word breaks just two pieces, so
+texts that differ in many single words still share one. Texts that share one of
+several sketches are candidates, and a banded alignment of their five-word
 shingles decides.
 
 Two texts are near duplicates if their aligned shingles are at least
@@ -37,6 +38,8 @@ from pulso.llm.components import components
 from pulso.llm.staging import in_batches, staged
 
 SHINGLE = 5
+#: Words of the pieces that sketches are made of.
+PIECE = 2
 SIMILARITY = 0.8
 COVERAGE = 0.9
 #: Sketches of each text, and the shingles in each.
@@ -55,18 +58,18 @@ BLOCK_BYTES = 4 << 20
 _ODD = tb.mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingles(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Labelled shingles of a slice of texts, and where each text's begin."""
+def pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Labelled pieces of a slice of texts, and where each text's begin."""
     for texts in tb.slices(pc.utf8_lower(column.cast(pa.large_string()))):
         words = tb.words(texts)
         hashes = tb.span_hashes(texts.data, words.starts, words.ends)
         sizes = np.diff(words.bounds)
-        windows, whole = tb.window_hashes(hashes, words.bounds, SHINGLE)
+        windows, whole = tb.window_hashes(hashes, words.bounds, PIECE)
         found = np.zeros(len(hashes), np.uint64)
         found[: len(windows)] = windows
         first = np.zeros(len(hashes), bool)
         first[: len(windows)] = whole
-        short = np.flatnonzero((sizes > 0) & (sizes < SHINGLE))
+        short = np.flatnonzero((sizes > 0) & (sizes < PIECE))
         for text in short:
             at = words.bounds[text]
             first[at] = True
@@ -201,7 +204,7 @@ def sketched(docs: DataFrame, doc: str, text: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [sketch(keys[i:j]) for keys, ends in shingles(batch.column(3)) for i, j in zip(ends[:-1], ends[1:])]
+            rows = [sketch(keys[i:j]) for keys, ends in pieces(batch.column(3)) for i, j in zip(ends[:-1], ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(rows, pa.list_(pa.int64()))], ["doc", "text_a", "text_b", "sketches"])
 
     kind = docs.schema[doc].dataType.simpleString()

@@ -114,6 +114,21 @@ def test_variants_of_one_text_share_its_class(spark, monkeypatch):
     assert {r.class_id for r in near_duplicates.near_duplicates(texts).collect()} == {50}
 
 
+def test_scattered_changes_keep_near_copies_together(spark):
+    """At least nine in ten of the pairs that align well enough are linked, however many words are exchanged."""
+    rng = random.Random(11)
+    rates, rows = [50, 25, 20, 16, 14, 12, 11], []
+    for i, every in enumerate(rate for rate in rates for _ in range(30)):
+        words = [f"w{rng.randrange(20_000)}" for _ in range(400)]
+        changed = [f"x{rng.randrange(20_000)}" if k % every == every // 2 else w for k, w in enumerate(words)]
+        assert near_duplicates.near(*(np.array([hash(w) & 0xFFFFFFFF for w in text], np.uint32) for text in (words, changed)))
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    linked = [found[2 * i] == found[2 * i + 1] == 2 * i for i in range(len(rows) // 2)]
+    assert all(sum(linked[k * 30 : k * 30 + 30]) >= 27 for k in range(len(rates)))
+    assert len(set(found.values())) >= len(rows) // 2
+
+
 @pytest.mark.parametrize("period, times, every", [(100, 3, 300), (50, 8, 25), (10, 50, 25)])
 def test_edited_repetitions_stay_near(period, times, every):
     text = np.tile(np.arange(period, dtype=np.uint32), times)
