@@ -20,7 +20,7 @@ MESSAGE_TABLE_SCHEMA = "request_id string, posicion int, payload string, huella
 def webhook_ingest_stream(spark: SparkSession, data_dir: str, source: str = config.DEFAULT_SOURCE_LABEL) -> DataFrame:
     """Stream request bodies into messages and rejects; return messages."""
     run = new_run_dir(spark, "webhook_ingest_stream")
-    stream = pl.file_stream(spark, tables.table_path(data_dir, tables.REQUESTS), tables.REQUEST_SCHEMA)
+    stream = pl.request_stream(spark, tables.table_path(data_dir, tables.REQUESTS))
     query = pl.start_webhook_ingest(stream, f"{run}/mensajes", f"{run}/rechazos", f"{run}/_checkpoint", source)
     query.awaitTermination()
     return storage.read_or_empty(spark, f"{run}/mensajes", MESSAGE_TABLE_SCHEMA)
@@ -29,7 +29,7 @@ def webhook_ingest_stream(spark: SparkSession, data_dir: str, source: str = conf
 def raw_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream broker messages into typed raw and dead letters; return raw."""
     run = new_run_dir(spark, "raw_landing_stream")
-    stream = pl.file_stream(spark, tables.table_path(data_dir, tables.MESSAGES), tables.MESSAGE_SCHEMA)
+    stream = pl.message_stream(spark, tables.table_path(data_dir, tables.MESSAGES))
     query = pl.start_raw_landing(stream, f"{run}/eventos_bruto", f"{run}/eventos_bruto_error_records", f"{run}/_checkpoint")
     query.awaitTermination()
     return storage.read_or_empty(spark, f"{run}/eventos_bruto", tables.RAW_SCHEMA)
@@ -38,7 +38,7 @@ def raw_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_redeliveries_stream(spark: SparkSession, data_dir: str, horizon: str = "10 minutes") -> DataFrame:
     """Stream messages dropping redeliveries within ``horizon``; return them."""
     run = new_run_dir(spark, "dedup_redeliveries_stream")
-    stream = pl.file_stream(spark, tables.table_path(data_dir, tables.MESSAGES), tables.MESSAGE_SCHEMA)
+    stream = pl.message_stream(spark, tables.table_path(data_dir, tables.MESSAGES))
     query = pl.start_redelivery_dedup(stream, f"{run}/mensajes", f"{run}/_checkpoint", horizon)
     query.awaitTermination()
     return tables.conform(storage.read_or_empty(spark, f"{run}/mensajes", tables.MESSAGE_SCHEMA), tables.MESSAGE_SCHEMA)

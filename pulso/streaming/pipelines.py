@@ -31,7 +31,7 @@ from pulso.functions import json as jf
 from pulso.functions import time
 from pulso.operators import clean, enrich, ingest, landing, marts
 from pulso.plans import curate as cur
-from pulso.sources import storage
+from pulso.sources import storage, tables
 from pulso.sources.dimension import product_dimension
 
 
@@ -51,6 +51,18 @@ def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigg
     return reader.parquet(path)
 
 
+def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Webhook requests under ``path`` as a stream; their JSON may repeat keys."""
+    tables.accept_repeated_keys(spark)
+    return file_stream(spark, path, tables.REQUEST_SCHEMA, max_files_per_trigger)
+
+
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Broker messages under ``path`` as a stream; their JSON may repeat keys."""
+    tables.accept_repeated_keys(spark)
+    return file_stream(spark, path, tables.MESSAGE_SCHEMA, max_files_per_trigger)
+
+
 def _active(spark: SparkSession, name: str) -> StreamingQuery | None:
     for q in spark.streams.active:
         if q.name == name:
