@@ -27,3 +27,16 @@ def integrate_sources(curated: DataFrame, history: DataFrame | None = None) -> D
         return unified
     unified = unified.unionByName(history.select(*INTEGRATED_COLUMNS))
     return dedup_by_origin(unified).select(*INTEGRATED_COLUMNS)
+
+
+def source_conflicts(curated: DataFrame, history: DataFrame) -> DataFrame:
+    """History rows whose trade is also curated but described differently:
+    the key and ``campos``, the names of the columns that disagree.
+
+    Null equals null only. Every history row is judged alone.
+    """
+    compared = ("cliente", "genero", "producto", "precio", "cantidad", "forma_pago")
+    live = curated.select(*config.BUSINESS_KEY, *[F.col(c).alias(f"_{c}") for c in compared])
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in compared]
+    both = history.join(live, list(config.BUSINESS_KEY)).withColumn("campos", F.array_compact(F.array(*differs)))
+    return both.filter(F.size("campos") > 0).select(*config.BUSINESS_KEY, "campos")

@@ -6,7 +6,7 @@ one aggregation over a tagged union, so no join combines them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulso import config
@@ -127,3 +127,19 @@ def mart_revenue_consistency(curated: DataFrame, product: DataFrame, payment: Da
     return row.select(
         "total_curada", "total_producto", "total_pago", "total_minuto", "n_curada", "n_marts", same.alias("iguales")
     )
+
+
+def feed_outages(messages: DataFrame, minutes: int = config.FRESHNESS_MINUTES) -> DataFrame:
+    """Silences of each feed longer than ``minutes`` whole minutes: last
+    message before, first message after, and whole minutes between.
+
+    A silence never fits inside one minute, so each minute's first and last
+    message are enough. Tasks find them before the shuffle, and what is put in
+    sequence grows with the time covered, not with the messages.
+    """
+    active = messages.groupBy("fuente", time.utc_minute(F.col("ts_ingesta")).alias("_minuto")).agg(
+        F.min("ts_ingesta").alias("fin"), F.max("ts_ingesta").alias("_ultimo")
+    )
+    before = F.lag("_ultimo").over(Window.partitionBy("fuente").orderBy("_minuto"))
+    silences = active.withColumn("inicio", before).withColumn("minutos_sin_datos", time.whole_minutes_between(F.col("inicio"), F.col("fin")))
+    return silences.filter(F.col("minutos_sin_datos") > minutes).select("fuente", "inicio", "fin", "minutos_sin_datos")

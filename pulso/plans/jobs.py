@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulso import config
 from pulso.functions import time
-from pulso.operators import clean, dashboards, ingest, insights, integration, landing, marts, quality, questions
+from pulso.operators import clean, customers, dashboards, ingest, insights, integration, landing, marts, prices, quality, questions
 from pulso.plans import curate as cur
 from pulso.plans import refresh as rf
 from pulso.session import new_run_dir
@@ -162,6 +162,32 @@ def source_integration(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_table(spark, wh.integrated)
 
 
+def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that the history and the curated rows describe differently."""
+    return integration.source_conflicts(_curated(spark, data_dir), tables.read_batch_history(spark, data_dir))
+
+
+# Prices and customers --------------------------------------------------------
+
+def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.price_bars(_curated(spark, data_dir))
+
+
+def price_outliers(spark: SparkSession, data_dir: str, minutes: int = 60, min_trades: int = 5, limit: float = 3) -> DataFrame:
+    return prices.price_outliers(_curated(spark, data_dir), minutes, min_trades, limit)
+
+
+def customer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_product_mix(_curated(spark, data_dir))
+
+
+def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the customer dimension table; return it."""
+    wh = _warehouse(spark, "customer_dimension")
+    storage.replace_table(customers.customer_dimension(_curated(spark, data_dir), tables.read_batch_history(spark, data_dir)), wh.customers)
+    return storage.read_table(spark, wh.customers)
+
+
 # Live view and dashboards ----------------------------------------------------
 
 def live_operations_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +275,10 @@ def dedup_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.dedup_redeliveries(tables.read_messages(spark, data_dir))
 
 
+def feed_outages(spark: SparkSession, data_dir: str, minutes: int = config.FRESHNESS_MINUTES) -> DataFrame:
+    return quality.feed_outages(tables.read_messages(spark, data_dir), minutes)
+
+
 def landing_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of raw and of the dead letters of the stored messages."""
     wh = _warehouse(spark, "landing_health")

@@ -73,6 +73,10 @@ class Warehouse:
     def dimension(self) -> str:
         return self.path("dim_instrumento")
 
+    @property
+    def customers(self) -> str:
+        return self.path("dim_cliente")
+
     @property
     def raw(self) -> str:
         return self.path("eventos_bruto")

@@ -11,7 +11,9 @@ place without overwriting, which is the only step that must be atomic. So:
   batch all leave earlier files in place (an earlier version stays
   readable; removing unreferenced folders is an operator's choice);
 * appending a batch twice under the same batch id adds it once, so replays
-  after a failure are safe.
+  after a failure are safe;
+* merging the many small files of a long-running stream is one more commit,
+  while others go on appending.
 
 The manifest is read and written with the Hadoop file-system API, so any
 file system Spark writes to works.
@@ -208,6 +210,10 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     _, manifest = _manifest(spark, root)
     if manifest is None:
         raise FileNotFoundError(f"no committed version of table {root}")
+    return _read_parts(spark, root, manifest)
+
+
+def _read_parts(spark: SparkSession, root: str, manifest: dict) -> DataFrame:
     schema = T.StructType.fromJson(json.loads(manifest["schema"]))
     if not manifest["parts"]:
         return spark.createDataFrame([], schema)
@@ -222,6 +228,61 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return frame.select(*schema.fieldNames())
 
 
+def create_live_view(spark: SparkSession, name: str, root: str) -> None:
+    """Name a view that always shows the newest version of the table at ``root``.
+
+    The view is kept as SQL text, so each query looks up the newest manifest and
+    lists the data folders anew. It filters on partition columns, so files of
+    older versions are not read. All writes to the table must be of one kind:
+    whole or partial replacements, or appends.
+    """
+    _, manifest = _manifest(spark, root)
+    if manifest is None or not manifest["parts"]:
+        raise FileNotFoundError(f"no rows in table {root}; its folders tell the view how it is partitioned")
+    levels = [level.split("=", 1)[0] for level in manifest["parts"][0].split("/")]
+    folder = ", ".join(f"concat('{c}=', coalesce(cast(`{c}` AS string), '__HIVE_DEFAULT_PARTITION__'))" for c in levels)
+    fields = T.StructType.fromJson(json.loads(manifest["schema"])).fields
+    columns = ", ".join(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    newest = f"SELECT explode(max_by(parts, _metadata.file_name)) AS part FROM json.`{root}/{_COMMITS}`"
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS SELECT {columns} FROM parquet.`{root}/{_DATA}` "
+        f"WHERE `{levels[-1]}` IN (SELECT regexp_extract(part, '[^=]*$', 0) FROM ({newest})) "
+        f"AND concat_ws('/', {folder}) IN (SELECT part FROM ({newest}))"
+    )
+
+
+def compact_table(spark: SparkSession, root: str, file_bytes: int = 128 << 20) -> int:
+    """Merge the small appended folders of an unpartitioned table; return how many were merged.
+
+    Folders under half of ``file_bytes`` are read and written again as files of
+    about that size, and one commit puts the new folder in place of the old ones.
+    Rows appended meanwhile stay: if another commit came first, the exchange is
+    made on top of it, and given up if that commit took one of the old folders.
+    A run that dies leaves at most a folder that no version names. Batch ids are
+    kept, so a stream that replays a batch still adds nothing.
+    """
+    version, old = _manifest(spark, root)
+    if old is None or old["partition_by"]:
+        raise ValueError(f"{root} is not an unpartitioned table")
+    sizes = {}
+    for part in old["parts"]:
+        fs, path = _fs(spark, f"{root}/{_DATA}/{part}")
+        sizes[part] = fs.getContentSummary(path).getLength()
+    small = {part for part, size in sizes.items() if part.startswith(f"{_BATCH}=") and size < file_bytes / 2}
+    if len(small) < 2:
+        return 0
+    files = max(1, round(sum(sizes[part] for part in small) / file_bytes))
+    rows = _read_parts(spark, root, dict(old, parts=sorted(small))).coalesce(files)
+    merged = _write_parts(rows, root, (), (), _BATCH, f"{version + 1}-{uuid.uuid4().hex[:8]}")
+    while small <= set(old["parts"]):
+        try:
+            _commit(spark, root, version + 1, dict(old, parts=sorted(set(old["parts"]) - small) + merged))
+            return len(small)
+        except CommitConflict:
+            version, old = _manifest(spark, root)
+    return 0
+
+
 def read_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The table at ``root``, or an empty frame with ``schema`` when absent."""
     if not table_exists(spark, root):
