@@ -98,6 +98,19 @@ def product_partials(curated: DataFrame, by: tuple[str, ...] = ("fecha",)) -> Da
     )
 
 
+def payment_partials(curated: DataFrame, by: tuple[str, ...] = ("fecha",)) -> DataFrame:
+    """Payment-mart pieces per ``by`` and payment method."""
+    return curated.groupBy(*by, "forma_pago").agg(F.count(F.lit(1)).alias("n"), F.sum("monto").cast("decimal(38,9)").alias("monto_total"))
+
+
+def merge_payment_partials(partials: DataFrame) -> DataFrame:
+    """The payment mart from its pieces."""
+    merged = partials.groupBy("forma_pago").agg(
+        F.sum("n").cast("bigint").alias("n_flujoeventos"), F.sum("monto_total").cast("decimal(38,9)").alias("monto_total")
+    )
+    return merged.withColumn("ticket_promedio", casts.mean_money(F.col("monto_total"), F.col("n_flujoeventos")))
+
+
 def merge_product_partials(partials: DataFrame) -> DataFrame:
     """The product mart from its pieces (Chan's parallel moments).
 

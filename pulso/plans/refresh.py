@@ -120,9 +120,7 @@ def _mart_pieces(curated: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per-date pieces of the three marts: counts, sums, extremes and
     moments that merge exactly across dates."""
     product = marts.product_partials(curated, ("fecha",))
-    payment = curated.groupBy("fecha", "forma_pago").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("monto").cast(config.MONEY).alias("monto_total")
-    )
+    payment = marts.payment_partials(curated, ("fecha",))
     minute = marts.minute_mart(curated).withColumn("fecha", time.utc_date(F.col("minuto")))
     return product, payment, minute
 
@@ -142,14 +140,7 @@ def build_marts(spark: SparkSession, wh: Warehouse) -> None:
 
 
 def _payment_and_minute_from_pieces(spark: SparkSession, wh: Warehouse) -> None:
-    pay = storage.read_table(spark, wh.payment_pieces).groupBy("forma_pago").agg(
-        F.sum("n").cast("bigint").alias("n_flujoeventos"), F.sum("monto_total").cast(config.MONEY).alias("monto_total")
-    )
-    storage.replace_table(
-        pay.select("forma_pago", "n_flujoeventos", "monto_total",
-                   casts.mean_money(F.col("monto_total"), F.col("n_flujoeventos")).alias("ticket_promedio")),
-        wh.payment_mart,
-    )
+    storage.replace_table(marts.merge_payment_partials(storage.read_table(spark, wh.payment_pieces)), wh.payment_mart)
     storage.replace_table(storage.read_table(spark, wh.minute_pieces).select(*marts.MINUTE_MART_COLUMNS), wh.minute_mart)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulso import config
+from pulso.plans.refresh import LIVE_VIEW_NAME
 from pulso.session import new_run_dir
 from pulso.sources import storage, tables
 from pulso.streaming import pipelines as pl
@@ -44,6 +45,23 @@ def dedup_redeliveries_stream(spark: SparkSession, data_dir: str, horizon: str =
     return tables.conform(storage.read_or_empty(spark, f"{run}/mensajes", tables.MESSAGE_SCHEMA), tables.MESSAGE_SCHEMA)
 
 
+def live_feed_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream messages into the raw table, the live view and all marts; return the minute mart."""
+    run = new_run_dir(spark, "live_feed_marts")
+    state = pl.MartState(f"{run}/estado")
+    stream = pl.message_stream(spark, tables.table_path(data_dir, tables.MESSAGES))
+    # A view of its own: one session may follow several feeds.
+    view = f"{LIVE_VIEW_NAME}_{run.rsplit('-', 1)[1]}"
+    pl.start_live_feed(stream, f"{run}/eventos_bruto", f"{run}/eventos_bruto_error_records", state, f"{run}/_checkpoint", view).awaitTermination()
+    return _minutes(spark, state)
+
+
+def _minutes(spark: SparkSession, state: pl.MartState) -> DataFrame:
+    if not storage.table_exists(spark, state.minutes):
+        return spark.createDataFrame([], "minuto timestamp, producto string, n_flujoeventos bigint, monto_total decimal(38,9), precio_prom decimal(38,9)")
+    return pl.streamed_minute_mart(spark, state)
+
+
 def _stream_marts(spark: SparkSession, data_dir: str, name: str) -> pl.MartState:
     run = new_run_dir(spark, name)
     state = pl.MartState(f"{run}/estado")
@@ -54,10 +72,7 @@ def _stream_marts(spark: SparkSession, data_dir: str, name: str) -> pl.MartState
 
 def streaming_minute_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw rows into the minute mart; return it."""
-    state = _stream_marts(spark, data_dir, "streaming_minute_mart")
-    if not storage.table_exists(spark, state.minutes):
-        return spark.createDataFrame([], "minuto timestamp, producto string, n_flujoeventos bigint, monto_total decimal(38,9), precio_prom decimal(38,9)")
-    return pl.streamed_minute_mart(spark, state)
+    return _minutes(spark, _stream_marts(spark, data_dir, "streaming_minute_mart"))
 
 
 def streaming_product_mart(spark: SparkSession, data_dir: str) -> DataFrame:

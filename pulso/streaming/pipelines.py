@@ -15,6 +15,7 @@ resumes where it stopped.
 * The streaming marts keep the curated survivors by event date. A
   micro-batch re-ranks only the dates its rows touch and rewrites those
   dates' mart pieces; the marts are merged from the pieces on read.
+* The live feed chains landing and marts in one query.
 """
 
 from __future__ import annotations
@@ -29,10 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pulso import config
 from pulso.functions import json as jf
 from pulso.functions import time
-from pulso.operators import clean, enrich, ingest, landing, marts
+from pulso.operators import clean, ingest, landing, marts
 from pulso.plans import curate as cur
+from pulso.plans.refresh import LIVE_VIEW_NAME
 from pulso.sources import storage, tables
-from pulso.sources.dimension import product_dimension
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -134,11 +135,13 @@ def start_raw_landing(
     checkpoint: str,
     name: str = "raw_landing",
     trigger: dict | None = None,
+    follow: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Land messages into typed raw rows and dead letters as they arrive.
 
     Stateless: every copy is landed, nothing is dropped for lateness, and
-    message attributes are not stored in raw.
+    message attributes are not stored in raw. ``follow`` gets the rows of each
+    batch once they have landed, and gets them again if the batch is replayed.
     """
     typed = landing.typed_messages(messages)
 
@@ -149,6 +152,8 @@ def start_raw_landing(
             misfits = staged.filter(F.size("campos") > 0).select("payload", "huella", "ts_ingesta", "campos")
             storage.append_batch(rows, raw_table, batch_key)
             storage.append_batch(misfits, dead_letter_table, batch_key)
+            if follow is not None:
+                follow(rows)
         finally:
             staged.unpersist()
 
@@ -239,35 +244,39 @@ class MartState:
     def products(self) -> str:
         return f"{self.root}/productos"
 
+    @property
+    def payments(self) -> str:
+        return f"{self.root}/pagos"
+
 
 def update_marts(spark: SparkSession, batch: DataFrame, state: MartState, dim: DataFrame | None = None) -> None:
     """Fold one batch of raw rows into the mart state.
 
     Valid rows of the batch are ranked together with the current survivors
-    of the dates they touch; those dates' survivors, minute rows and
-    product pieces are rewritten. Re-running a batch changes nothing.
+    of the dates they touch; those dates' survivors and mart pieces are
+    rewritten. Survivors have the columns of the live view. Re-running a batch
+    changes nothing.
     """
-    candidates = clean.valid_trades(clean.normalize_raw(batch)).withColumn("fecha", time.utc_date(F.col("fecreg")))
-    candidates = clean.dedup_business_key(candidates)
+    candidates = clean.dedup_business_key(clean.valid_trades(clean.normalize_raw(batch)))
     merged = candidates
     if storage.table_exists(spark, state.survivors):
         # One row per calendar day at most, which prunes the survivors scan to
         # the touched date folders.
-        touched = candidates.select("fecha").distinct()
-        old = storage.read_table(spark, state.survivors).join(touched, "fecha", "left_semi")
+        touched = candidates.select(time.utc_date(F.col("fecreg")).alias("fecha")).distinct()
+        old = storage.read_table(spark, state.survivors).join(touched, "fecha", "left_semi").select(*cur.CLEAN_COLUMNS)
         merged = clean.dedup_business_key(old.unionByName(candidates))
-    # The touched dates' new survivors feed all three writes.
-    merged = merged.select(*cur.CLEAN_COLUMNS, "fecha").persist()
+    # The touched dates' new survivors feed all writes.
+    live = cur.enrich_trades(merged, dim, minute=True).select(*cur.LIVE_COLUMNS).persist()
     try:
-        if merged.isEmpty():
+        if live.isEmpty():
             return
-        storage.overwrite_partitions(merged, state.survivors, ("fecha",))
-        minute_rows = marts.minute_mart(merged).withColumn("fecha", time.utc_date(F.col("minuto")))
+        storage.overwrite_partitions(live, state.survivors, ("fecha",))
+        minute_rows = marts.minute_mart(live).withColumn("fecha", time.utc_date(F.col("minuto")))
         storage.overwrite_partitions(minute_rows, state.minutes, ("fecha",))
-        with_sector = enrich.enrich_sector(merged, dim if dim is not None else product_dimension(spark), known_small=dim is None)
-        storage.overwrite_partitions(marts.product_partials(with_sector, ("fecha",)), state.products, ("fecha",))
+        storage.overwrite_partitions(marts.product_partials(live, ("fecha",)), state.products, ("fecha",))
+        storage.overwrite_partitions(marts.payment_partials(live, ("fecha",)), state.payments, ("fecha",))
     finally:
-        merged.unpersist()
+        live.unpersist()
 
 
 def start_mart_upkeep(
@@ -282,6 +291,38 @@ def start_mart_upkeep(
     return _start(raw, name, checkpoint, lambda b, _id: update_marts(spark, b, state), trigger or {"availableNow": True})
 
 
+def start_live_feed(
+    messages: DataFrame,
+    raw_table: str,
+    dead_letter_table: str,
+    state: MartState,
+    checkpoint: str,
+    view: str = LIVE_VIEW_NAME,
+    name: str = "live_feed",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Land messages, and keep the live view and all marts up to date with them.
+
+    One query does both, so the marts never lag behind the raw table by more
+    than the batch at work, and a restart replays that batch as a whole. The
+    named ``view`` is defined with the first trades; every query of it then
+    shows all trades landed so far.
+    """
+    spark = messages.sparkSession
+
+    def follow(rows: DataFrame) -> None:
+        update_marts(spark, rows, state)
+        if not spark.catalog.tableExists(view) and storage.table_exists(spark, state.survivors):
+            storage.create_live_view(spark, view, state.survivors)
+
+    return start_raw_landing(messages, raw_table, dead_letter_table, checkpoint, name, trigger, follow)
+
+
+def streamed_payment_mart(spark: SparkSession, state: MartState) -> DataFrame:
+    """The payment mart merged from the streaming state's per-date pieces."""
+    return marts.merge_payment_partials(storage.read_table(spark, state.payments))
+
+
 def streamed_minute_mart(spark: SparkSession, state: MartState) -> DataFrame:
     """The minute mart from the streaming state."""
     return storage.read_table(spark, state.minutes).select(*marts.MINUTE_MART_COLUMNS)
