@@ -22,6 +22,25 @@ _NEG_INF_TEXT = r"(?i)^-inf(inity)?\z"
 # A decimal number as text (no exponent, no white space), for landing.
 _DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
+# Whole digits, fraction and exponent of a JSON number.
+_NUMBER_PARTS = r"^-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?$"
+# A JSON text in pieces: strings, numbers, and what lies between.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_JSON_TOKENS = _STRING + r'|-?[0-9][0-9.eE+-]*|[^"0-9-]+'
+# An object or array without others in it, unless the text begins with it.
+_INNERMOST = r"(?s)(?<=.)[{\[](?:[^{}\[\]\"]|" + _STRING + r")*+[}\]]"
+_NESTED = r"(?s)^\s*\{.*[{\[]"
+#: Depth to which nested values are taken out of a payload.
+_DEPTH = 4
+
+
+def own_members(payload: Column) -> Column:
+    """An object's text with nested objects and arrays as ``null``, so that only its own keys are left."""
+    flat = payload
+    for _ in range(_DEPTH):
+        flat = F.regexp_replace(flat, _INNERMOST, "null")
+    return F.when(payload.rlike(_NESTED), flat).otherwise(payload)
+
 
 def strict_json(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one strict JSON value, else null.
@@ -92,31 +111,28 @@ def float_value(x: Column) -> Column:
     )
 
 
-def _canonical_number(x: Column) -> Column:
-    """One text per numeric value: 10, 10.0 and 1e1 all give '10'."""
-    exact = F.try_variant_get(x, "$", "decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", "")
-    plain = F.when(trimmed == "-0", F.lit("0")).otherwise(trimmed)
-    return F.coalesce(plain, F.try_variant_get(x, "$", "double").cast("string"))
+def canonical_number(text: Column) -> Column:
+    """One text per numeric value: 10, 10.0 and 1e1 all give '1e1', and all zeros '0'."""
+    whole, fraction, power = (F.regexp_extract(text, _NUMBER_PARTS, i) for i in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    significant = F.rtrim(digits, F.lit("0"))
+    exponent = F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(fraction) + F.length(digits) - F.length(significant)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.when(significant == "", F.lit("0")).otherwise(F.concat(sign, significant, F.lit("e"), exponent.cast("string")))
 
 
 def canonical_json(v: Column) -> Column:
-    """Canonical text of a JSON object: keys sorted, top-level numbers
-    written by value, other values in Spark's compact JSON (whose nested
-    object keys are sorted too). Equal objects give equal text whatever
-    their key order or spacing; objects that differ give different text."""
-    members = F.try_variant_get(v, "$", "map<string,variant>")
-    keys = F.array_sort(F.map_keys(members))
-
-    def member(k: Column) -> Column:
-        value = F.element_at(members, k)
-        text = F.when(json_kind(value) == "number", _canonical_number(value)).otherwise(F.to_json(value))
-        # The key as a one-element JSON array: quoted and escaped, so no key
-        # text can run into its value.
-        return F.concat(F.to_json(F.array(k)), F.lit(":"), text)
+    """Canonical text of a JSON object: keys sorted and numbers written by
+    value, at every depth. Equal objects give equal text whatever their key
+    order or spacing; objects that differ give different text.
 
-    body = F.array_join(F.transform(keys, member), ",")
-    return F.when(members.isNotNull(), F.concat(F.lit("{"), body, F.lit("}")))
+    Spark's compact JSON already sorts the keys, so one scan of it rewrites the
+    numbers and passes over strings. Numbers of more than 38 digits are as exact
+    as a double.
+    """
+    tokens = F.regexp_extract_all(F.to_json(v), F.lit(_JSON_TOKENS), F.lit(0))
+    text = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike("^-?[0-9]"), canonical_number(t)).otherwise(t)), "")
+    return F.when(json_kind(v) == "object", text)
 
 
 def fingerprint(v: Column) -> Column:
@@ -125,12 +141,12 @@ def fingerprint(v: Column) -> Column:
 
 
 def _number_token(payload: Column, key: str) -> Column:
-    """The number after ``"key":`` in the payload text, as written."""
+    """The last number after ``"key":`` in the payload text, as written."""
     pattern = (
         r'[{,]\s*"' + _regex_escape(key) + r'"\s*:\s*'
-        r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}]"
+        r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
     )
-    return F.regexp_extract(payload, pattern, 1)
+    return F.coalesce(F.try_element_at(F.regexp_extract_all(payload, F.lit(pattern), F.lit(1)), F.lit(-1)), F.lit(""))
 
 
 def _regex_escape(text: str) -> str:
@@ -138,7 +154,8 @@ def _regex_escape(text: str) -> str:
 
 
 def member_text_of(payload: Column, x: Column, kind: Column, key: str) -> Column:
-    """Text of an extracted member ``x`` of kind ``kind`` (see member_text)."""
+    """Text of an extracted member ``x`` of kind ``kind`` (see member_text).
+    ``payload`` is the object's text, best without nested values (``own_members``)."""
     token = _number_token(payload, key)
     number_text = F.when(
         (token != "") & (token.try_cast("double") == F.try_variant_get(x, "$", "double")), token
@@ -156,7 +173,7 @@ def member_text(payload: Column, v: Column, key: str) -> Column:
     as written, any other value as its JSON text; null when absent or JSON
     null."""
     x = field(v, key)
-    return member_text_of(payload, x, json_kind(x), key)
+    return member_text_of(own_members(payload), x, json_kind(x), key)
 
 
 def typed_value(payload: Column, x: Column, kind: Column, key: str, target: str) -> Column:
@@ -179,7 +196,7 @@ def typed_value(payload: Column, x: Column, kind: Column, key: str, target: str)
         return F.when(kind == "number", F.try_variant_get(x, "$", "double")).when(kind == "string", from_text)
     if target == "bigint":
         whole = F.try_variant_get(x, "$", "bigint")
-        integral = whole.cast("decimal(38,9)") == F.try_variant_get(x, "$", "decimal(38,9)")
+        integral = ~F.contains(canonical_number(F.to_json(x)), F.lit("e-"))
         return F.when((kind == "number") & integral, whole).when(kind == "string", text_to_long(text))
     if target == "timestamp":
         return F.when(kind == "string", text_to_timestamp(text))

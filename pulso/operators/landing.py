@@ -16,13 +16,13 @@ DEAD_LETTER_SCHEMA = "payload string, huella string, ts_ingesta timestamp, campo
 
 def _members(messages: DataFrame) -> DataFrame:
     """Messages with each field extracted once: ``_m_<field>`` (VARIANT)
-    and ``_k_<field>`` (its JSON kind).
+    and ``_k_<field>`` (its JSON kind), and ``_own``, the payload's own members.
 
     Each step is its own projection; Spark keeps them apart because the
     extracted values are used several times, so every payload is parsed
     once and every member extracted once.
     """
-    parsed = fence(messages.withColumn("_v", F.try_parse_json(F.col("payload"))))
+    parsed = fence(messages.withColumns({"_v": F.try_parse_json(F.col("payload")), "_own": jf.own_members(F.col("payload"))}))
     members = parsed.select("*", *[jf.field(F.col("_v"), f).alias(f"_m_{f}") for f in config.TRADE_FIELDS])
     return members.select("*", *[jf.json_kind(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in config.TRADE_FIELDS])
 
@@ -37,12 +37,12 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     optional offset, as UTC.
     """
     staged = _members(messages)
-    payload = F.col("payload")
+    own = F.col("_own")
     typed = staged.select(
         "payload", "huella", "ts_ingesta", "fuente",
         *[F.col(f"_k_{f}") for f in config.TRADE_FIELDS],
         *[
-            jf.typed_value(payload, F.col(f"_m_{f}"), F.col(f"_k_{f}"), f, RAW_TYPES[f]).cast(RAW_TYPES[f]).alias(f)
+            jf.typed_value(own, F.col(f"_m_{f}"), F.col(f"_k_{f}"), f, RAW_TYPES[f]).cast(RAW_TYPES[f]).alias(f)
             for f in config.TRADE_FIELDS
         ],
     )
@@ -75,7 +75,7 @@ def land_as_strings(messages: DataFrame) -> DataFrame:
     staged = _members(messages)
     return staged.select(
         *[
-            jf.member_text_of(F.col("payload"), F.col(f"_m_{f}"), F.col(f"_k_{f}"), f).alias(f)
+            jf.member_text_of(F.col("_own"), F.col(f"_m_{f}"), F.col(f"_k_{f}"), f).alias(f)
             for f in config.TRADE_FIELDS
         ]
     )
