@@ -7,8 +7,12 @@ against the rest. A score is a product of n-gram presence, landmarks and
 regression weights; the last two are multiplied once, so a batch of texts takes
 one matrix product.
 
+One of the scores is always the highest, even for a text in a language that no
+example has. So the n-grams of a text are also held against how usual they are in
+each language: a text is ``familiar`` if it does about as well as the examples.
+
 A text that is null or has no letter gets ``und`` with score 0, as does every
-text when no example has a language. Very long texts count by the set of their
+text when no example has a language; neither is familiar. Very long texts count by the set of their
 n-grams, like short ones.
 """
 
@@ -35,6 +39,9 @@ MAX_EXAMPLES = 1_500
 LANDMARKS = 400
 RIDGE = 1e-2
 UNKNOWN = "und"
+#: A familiar text may fall this far, in mean log share, below nearly all examples.
+MARGIN = 0.3
+ODD_EXAMPLES = 0.001
 
 _CODES = np.where((np.arange(256) >= 128) | tb.byte_set(bytes(range(97, 123))), np.arange(256), 32)
 
@@ -43,6 +50,8 @@ class Model(NamedTuple):
     languages: list[str]
     weights: np.ndarray  # one row per n-gram bucket, one column per language
     bias: np.ndarray
+    usual: np.ndarray  # logarithm of the share of a language's examples that have each n-gram
+    least: float  # the usualness from which on a text is familiar
 
 
 def presence(column: pa.Array) -> Iterator[np.ndarray]:
@@ -55,11 +64,16 @@ def presence(column: pa.Array) -> Iterator[np.ndarray]:
         yield seen / np.sqrt(np.maximum(seen.sum(1, keepdims=True), 1))
 
 
+def usualness(seen: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """Mean of ``usual`` over each text's n-grams, in the language where it is highest."""
+    return (seen @ usual).max(1) * seen.max(1)
+
+
 def fit(texts: pa.Array, languages: list[str]) -> Model:
     """Kernel ridge regression of each language against the rest."""
     names = sorted(set(languages))
     if not names:
-        return Model([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0, np.float32))
+        return Model([], np.zeros((1 << BITS, 0), np.float32), np.zeros(0, np.float32), np.zeros((1 << BITS, 0), np.float32), 0.0)
     seen = np.concatenate(list(presence(texts)))
     landmarks = seen[np.random.default_rng(0).permutation(len(seen))[:LANDMARKS]]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
@@ -74,7 +88,10 @@ def fit(texts: pa.Array, languages: list[str]) -> Model:
     solved = np.linalg.solve(
         centred.T @ (weight * centred) + RIDGE / len(seen) * np.eye(centred.shape[1]), centred.T @ (weight * (wanted - level))
     )
-    return Model(names, (landmarks.T @ (root @ solved)).astype(np.float32), (level - mean @ solved).astype(np.float32))
+    shares = np.stack([(seen[own] > 0).mean(0) for own in wanted.T], 1)
+    usual = np.log(shares + ODD_EXAMPLES).astype(np.float32)
+    least = float(np.quantile(usualness(seen, usual), ODD_EXAMPLES)) - MARGIN
+    return Model(names, (landmarks.T @ (root @ solved)).astype(np.float32), (level - mean @ solved).astype(np.float32), usual, least)
 
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = MAX_EXAMPLES) -> Model:
@@ -89,23 +106,26 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = M
 
 
 def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every document."""
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    """Add ``lang_pred``, ``score`` (0 to 1) and ``familiar`` to every document."""
+    columns = [c for c in docs.columns if c not in ("lang_pred", "score", "familiar")]
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [seen @ model.weights + model.bias for seen in presence(batch.column(len(columns)))]
-            scores = np.concatenate([*scores, np.zeros((0, len(model.languages)), np.float32)])
+            scores, familiar = [np.zeros((0, len(model.languages)), np.float32)], [np.zeros(0, bool)]
+            for seen in presence(batch.column(len(columns))):
+                scores.append(seen @ model.weights + model.bias)
+                familiar.append(usualness(seen, model.usual) >= model.least if model.languages else np.zeros(len(seen), bool))
+            scores = np.concatenate(scores)
             known = batch.column(len(columns) + 1).to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             names = np.array([*model.languages, UNKNOWN], object)
             best = np.where(known, scores.argmax(1) if model.languages else 0, -1)
             score = np.where(known, np.clip(scores.max(1), 0, 1) if model.languages else 0.0, 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(columns)], pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
-                [*columns, "lang_pred", "score"],
+                [*batch.columns[: len(columns)], pa.array(names[best], pa.string()), pa.array(score, pa.float64()), pa.array(np.concatenate(familiar) & known)],
+                [*columns, "lang_pred", "score", "familiar"],
             )
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
     source = docs.select(*columns, F.col(text).alias("scored_text"), has_letter.alias("has_letter"))
-    return in_batches(source).mapInArrow(run, f"{fields}, lang_pred string, score double")
+    return in_batches(source).mapInArrow(run, f"{fields}, lang_pred string, score double, familiar boolean")

@@ -93,8 +93,8 @@ def blocked_rates(labelled: DataFrame, key: str, prior: float) -> DataFrame:
 def filter_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``p_block`` and ``verdict`` to every page.
 
-    The trees learn from about ``max_examples`` of the urls that rules decide,
-    picked by hash; the blocked rates count all of them.
+    The trees learn from about ``max_examples`` different urls that rules decide,
+    picked by hash; the blocked rates count all rows.
     """
     columns = [c for c in pages.columns if c not in ("host", "path", "rule", "p_block", "verdict")]
     judged = apply_rules(split_url(pages.select(*columns), url), rules)
@@ -111,7 +111,8 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], url: str = "url", max_e
             df = df.join(table, key, "left").fillna(blocked / n, [f"{key}_blocked"])
         return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(df)
 
-    picked = examples.filter(F.pmod(F.xxhash64(url), F.lit(1 << 20)) < int((1 << 20) * min(1.0, max_examples / n)))
+    share = min(1.0, max_examples / examples.select(url).distinct().count())
+    picked = examples.filter(F.pmod(F.xxhash64(url), F.lit(1 << 20)) < int((1 << 20) * share)).dropDuplicates([url])
     trees = GBTClassifier(maxIter=10, maxDepth=3, maxBins=32, stepSize=0.3, seed=1, cacheNodeIds=False)
     model = trees.fit(vectors(picked).select("features", "label").coalesce(8))
     scored = model.transform(vectors(lexical(judged, url)))

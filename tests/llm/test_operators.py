@@ -214,6 +214,16 @@ def test_urls_follow_the_longest_rule(spark):
     assert all(found[i].verdict in ("allow", "block") for i in range(8))
 
 
+def test_few_urls_and_texts_in_many_copies_are_learned_from(spark):
+    copies = spark.range(30_000).withColumn("odd", F.col("id") % 2 == 1)
+    pages = copies.select(F.when(F.col("odd"), "http://a.com/x").otherwise("http://b.net/y").alias("url")).union(spark.createDataFrame([("http://c.org/z",)], "url string"))
+    verdicts = url_filter.filter_urls(pages, {"com/": "allow", "net/": "block"}, max_examples=300).groupBy("url", "verdict").count().collect()
+    assert {(r.url, r.verdict) for r in verdicts if "org" not in r.url} == {("http://a.com/x", "allow"), ("http://b.net/y", "block")} and len(verdicts) == 3
+    texts = copies.select(F.when(F.col("odd"), " ".join(EN)).otherwise(" ".join(ES)).alias("text"), F.when(F.col("odd"), "en").otherwise("es").alias("lang"))
+    model = language_id.learn(texts, most=200)
+    assert {tuple(r) for r in language_id.identify(texts, model).select("lang", "lang_pred").distinct().collect()} == {("en", "en"), ("es", "es")}
+
+
 def test_examples_give_back_the_conversation(spark):
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "a<\\|b"), (1, 2, "user", None), (1, 3, "assistant", "ß<|"), (1, 4, "user", "bye"), (2, 0, None, "x")]
     examples = reply_examples(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string"))
