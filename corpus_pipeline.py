@@ -17,16 +17,14 @@ from pulso.llm.sharding import shard_rows
 from pulso.llm.source_mix import mixed_documents
 from pulso.llm.staging import staged
 
-#: Texts whose best language scores less are in none of the known languages.
-MIN_LANGUAGE_SCORE = 0.2
 SHARDS = 8
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the corpus labels; the model learns from those labels."""
-    scored = language_id.identify(docs, language_id.learn(docs))
-    accepted = (scored["lang_pred"] != language_id.UNKNOWN) & (scored["score"] >= MIN_LANGUAGE_SCORE)
-    return scored.filter(accepted).select(*docs.columns)
+    names = [f"column_{i}" for i in range(len(docs.columns))]  # so no column is taken for a result
+    scored = language_id.identify(docs.toDF(*names), language_id.learn(docs), names[docs.columns.index("text")])
+    return scored.filter("familiar").select(*names).toDF(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
