@@ -18,8 +18,9 @@ leave nearly all words in place. Classes are the connected components.
 Exact copies are merged first and stand as one text. Each bucket of a shared
 sketch is compared with its first text, and then with the text that has the most
 links. Where a bucket still holds several classes, all its pairs from different
-classes are compared, block by block, so no link is lost. A null text, or one without a word, is a class of its own; texts of
-fewer than five words are one shingle. Repeated rows count as copies.
+classes are compared, block by block, so no pair that shares a sketch is lost. A
+null text, or one without a word, is a class of its own; a text of fewer than five
+words is near its exact copies only. Repeated rows count as copies.
 """
 
 from __future__ import annotations
