@@ -74,8 +74,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes of every document."""
-    return mix_sources(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+    """Words that the mix takes of every document, and the slots of the mix in which it begins."""
+    mix = mix_sources(table(spark, data_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
 
 def shards(spark: SparkSession, data_dir: str) -> DataFrame:

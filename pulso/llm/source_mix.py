@@ -5,7 +5,9 @@ cut into blocks of equally many words. Slot i of the mix falls at the
 golden ratio point frac(i * 0.618...), and the source whose share of the
 cumulative weights covers that point fills it with its next block. Any stretch
 of slots therefore holds the sources close to their weights. A source that runs out
-starts over, so a document is repeated at most as often as its source.
+starts over, so a document is repeated at most as often as its source. The mixed
+documents come in the order of their slots, so whoever reads the mix in order, or
+stops half-way, has seen every source in proportion.
 
 Null sources form a source of their own, sorted last. Documents without words
 belong to no block and are taken zero times. Repeated rows are separate
@@ -27,6 +29,8 @@ WORDS = r"[^\x20\x09-\x0D]++"
 BLOCK_WORDS = 128
 #: Rows are numbered within hash ranges of about this many rows, then the ranges are chained.
 RANGE_ROWS = 2_000
+#: Slots whose documents are written together, in order.
+RUN_SLOTS = 2_048
 #: The golden ratio's fraction in units of 2**-64; multiples of it wrap to their own fractions.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
@@ -162,7 +166,8 @@ def mix_sources(
     Sources in code point order weigh ``cycle`` in turn and share ``share``
     times all words; none is taken more than ``most`` times over. Returns the
     columns ``keep`` with ``source``, ``size``, ``source_size``, ``target``,
-    ``taken`` and the row's content hashes ``row_a`` and ``row_b``.
+    ``taken``, the row's content hashes ``row_a`` and ``row_b``, and ``slots``: where
+    in the mix the document begins, once for each time that it comes round.
     """
     content = [c for c in ("doc_id", "source", "text") if c in docs.columns]
     slim = staged(
@@ -179,21 +184,29 @@ def mix_sources(
     columns = [*slim.columns, "source_size", "target"]
     placed = laid_out(slim, sources)
     written, blank = placed.filter("size > 0"), placed.filter("size = 0")
+    begins = F.collect_list(F.when(F.col("from_word") == 0, F.col("slot")))
     taken = (
         pieces(written, schedule(sources))
         .groupBy(*columns, "source_no", "start")
-        .agg(F.sum("n_words").cast("long").alias("taken"))
-        .select(*columns, "taken")
+        .agg(F.sum("n_words").cast("long").alias("taken"), F.sort_array(begins).alias("slots"))
+        .select(*columns, "taken", "slots")
     )
-    return taken.unionByName(blank.select(*columns, F.lit(0).cast("long").alias("taken")))
+    nowhere = F.array().cast("array<bigint>").alias("slots")
+    return taken.unionByName(blank.select(*columns, F.lit(0).cast("long").alias("taken"), nowhere))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix, whole, each as often as the mix takes it over (rounded)."""
+    """The documents of the mix, whole, each as often as the mix takes it over (rounded).
+
+    They come in runs of consecutive slots, so files written from the result hold
+    the sources in the proportions and the order of the schedule.
+    """
     content = [c for c in ("doc_id", "source", "text") if c in docs.columns]
     mix = mix_sources(docs, keep=(), **options).groupBy("row_a", "row_b").agg(
-        F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("mix_times")
+        F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("times"), F.min("slots").alias("slots")
     )
-    keyed = docs.withColumns({"row_a": F.xxhash64(*content), "row_b": F.xxhash64(F.lit(1), *content)})
-    repeats = F.explode(F.when(F.col("mix_times") > 0, F.array_repeat(F.lit(True), F.col("mix_times"))))
-    return keyed.join(mix.filter("mix_times > 0"), ["row_a", "row_b"]).select(*docs.columns, repeats.alias("mix_copy")).drop("mix_copy")
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(*content).alias("row_a"), F.xxhash64(F.lit(1), *content).alias("row_b"))
+    taken = keyed.join(mix.filter("times > 0"), ["row_a", "row_b"])
+    copies = taken.select("doc", "slots", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("copy"))
+    placed = copies.select("doc", F.coalesce(F.get("slots", F.col("copy")), F.element_at("slots", -1)).alias("slot"))
+    return placed.repartition(F.floor(F.col("slot") / RUN_SLOTS)).sortWithinPartitions("slot").select("doc.*")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +172,24 @@ def test_mix_meets_its_targets(docs, none):
     assert source_mix.mix_sources(none).count() == 0
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_in_proportion(spark):
+    rows = [(i, "abc"[i % 3], " ".join([f"w{i}"] * 64), i) for i in range(3_000)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string, row_a int")
+    mix = source_mix.mix_sources(docs).collect()
+    order = [source for _, source in sorted((slot, r.source) for r in mix for slot in r.slots)]
+    for begin in range(0, len(order) - 300, 100):
+        share = Counter(order[begin : begin + 300])
+        for source in "abc":
+            assert abs(share[source] / 300 - order.count(source) / len(order)) < 0.05
+    written = source_mix.mixed_documents(docs)
+    assert written.columns == docs.columns
+    files = [r for r in written.collect() if r.row_a == r.doc_id]
+    times = Counter(r.doc_id for r in files)
+    assert all(times[r.doc_id] == round(r.taken / r.size) for r in mix if r.taken % r.size == 0)
+    first = Counter(r.source for r in files[:400])
+    assert all(abs(first[s] / 400 - order.count(s) / len(order)) < 0.05 for s in "abc")
+
+
 def test_tiny_sources_reach_their_targets(spark):
     targets = [400_000.0, 40.0, 600_000.0, 80.0, 129.0, 300_000.0, 20.0, 1.0]
     sources = spark.createDataFrame(list(enumerate(targets)), "source_no int, target double")
@@ -196,13 +215,30 @@ def test_permutation_is_a_bijection(size):
 
 def test_matrix_rows_add_up(monkeypatch):
     ends, room = np.array([0, 10, 10, 47, 60]), np.array([20, 20, 20])
-    for limit in (sharding.EXACT_POPULATION, 0):
-        monkeypatch.setattr(sharding, "EXACT_POPULATION", limit)
+    for limit in (sharding.NUMPY_POPULATION, 0):
+        monkeypatch.setattr(sharding, "NUMPY_POPULATION", limit)
         rows = [sharding.matrix_row(p, ends, room, 1) for p in range(4)]
         assert [int(own.sum()) for _, own in rows] == [10, 0, 37, 13]
         assert sum(own for _, own in rows).tolist() == room.tolist()
 
 
+@pytest.mark.parametrize("places, others, rows", [(6, 9, 7), (12, 3, 10), (40, 60, 50), (2, 2, 2)])
+def test_large_draws_follow_the_hypergeometric_law(places, others, rows):
+    rng, tries = np.random.default_rng(5), 40_000
+    seen = Counter(sharding.draw_large(rng, places, others, rows) for _ in range(tries))
+    for count in range(rows + 1):
+        law = comb(places, count) * comb(others, rows - count) / comb(places + others, rows)
+        assert abs(seen[count] / tries - law) < 5 * (law * (1 - law) / tries) ** 0.5 + 1e-9
+
+
+def test_draws_from_huge_populations_spread_as_they_should():
+    places, others, rows = 10**13, 7 * 10**13, 3 * 10**13
+    rng = np.random.default_rng(5)
+    drawn = np.array([sharding.draw_large(rng, places, others, rows) - rows // 8 for _ in range(5_000)], float)
+    spread = (rows * (1 / 8) * (7 / 8) * (5 / 8)) ** 0.5
+    assert abs(drawn.mean()) < 5 * spread / 5_000**0.5 and abs(drawn.std() / spread - 1) < 0.05
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = {"com/": "allow", "a.com/x/": "block", "b.a.com/x/": "allow", "net/": "block"}
     urls = ["http://A.com/x/1", "https://c.b.a.com/x/?q=1", "http://a.com/y#z", "http://k.net/1", "http://aa.com", "a.com/x/", None, "http://k.org/9"]
