@@ -17,6 +17,7 @@ are dealt separately. Input columns named like an output column are replaced.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ from pulso.llm.text_bytes import mixed
 
 #: Rows of a shard that are written together.
 RUN_ROWS = 20_000
-#: numpy draws hypergeometric counts below this population; above it the normal law is as good.
-EXACT_POPULATION = 1_000_000_000
+#: numpy draws hypergeometric counts only below this population.
+NUMPY_POPULATION = 1_000_000_000
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -49,16 +50,50 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return value.astype(np.int64)
 
 
+def log_factorials(upper: int, lower: int) -> float:
+    """log(upper! / lower!), by Stirling's series where two large logarithms would cancel."""
+    if min(upper, lower) < 1_000:
+        return math.lgamma(upper + 1) - math.lgamma(lower + 1)
+    step = upper - lower
+    series = (1 / upper - 1 / lower) / 12 - (upper**-3 - lower**-3) / 360
+    return (lower + 0.5) * math.log1p(step / lower) + step * (math.log(upper) - 1) + series
+
+
+def draw_large(rng: np.random.Generator, places: int, others: int, rows: int) -> int:
+    """A hypergeometric count for a population of any size: how many of ``rows`` rows,
+    dealt over ``places`` and ``others``, get one of the ``places``.
+
+    Points are drawn evenly under a curve that covers the law (ratio of uniforms)
+    and kept if they lie under the law itself, so nothing is approximated.
+    """
+    everything = places + others
+    least, most = max(0, rows - others), min(rows, places)
+    if least == most:
+        return least
+    mean = rows * places / everything
+    variance = mean * (others / everything) * ((everything - rows) / (everything - 1))
+    width = math.sqrt(8 / math.e * (variance + 0.5)) + 3 - math.sqrt(12 / math.e)
+    mode = (rows + 1) * (places + 1) // (everything + 2)
+    while True:
+        height = 1 - rng.random()
+        count = math.floor(mean + 0.5 + width * (rng.random() - 0.5) / height)
+        if least <= count <= most and 2 * math.log(height) <= (
+            log_factorials(mode, count)
+            + log_factorials(places - mode, places - count)
+            + log_factorials(rows - mode, rows - count)
+            + log_factorials(others - rows + mode, others - rows + count)
+        ):
+            return count
+
+
 def draw(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
     """How many of ``rows`` rows fall into each shard with ``room`` places left."""
     got, rest = np.zeros(len(room), np.int64), int(room.sum())
     for k, places in enumerate(map(int, room)):
-        if rest < EXACT_POPULATION:
+        if rest < NUMPY_POPULATION:
             got[k] = rng.hypergeometric(places, rest - places, rows) if rest else 0
-        elif rest:
-            part = places / rest
-            spread = np.sqrt(rows * part * (1 - part) * (rest - rows) / max(rest - 1, 1))
-            got[k] = np.clip(round(rng.normal(rows * part, spread)), max(0, rows - (rest - places)), min(rows, places))
+        else:
+            got[k] = draw_large(rng, places, rest - places, rows)
         rest, rows = rest - places, rows - int(got[k])
     return got
 
