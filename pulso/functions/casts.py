@@ -67,18 +67,20 @@ def money(col: Column) -> Column:
 def money_times_units(price: Column, units: Column) -> Column:
     """Exact price x units at scale 9.
 
-    ``decimal(24,9) * decimal(13,0)`` keeps scale 9; values too wide for that
-    fall back to Spark's wide product, null on overflow.
+    ``decimal(24,9) * decimal(13,0)`` keeps scale 9; for wider values the whole
+    and the fractional part of the price are multiplied apart. Null from 10^28 on.
     """
     narrow = price.try_cast("decimal(24,9)") * units.try_cast("decimal(13,0)")
-    return F.coalesce(narrow, F.try_multiply(price, units.cast("decimal(20,0)"))).cast(MONEY)
+    wide = units.cast("decimal(20,0)")
+    whole = F.try_multiply(F.floor(price), wide).try_cast("decimal(28,0)")
+    return F.coalesce(narrow, (whole + F.pmod(price, F.lit(1).cast("decimal(1,0)")) * wide).try_cast(MONEY)).cast(MONEY)
 
 
 def money_minus(a: Column, b: Column) -> Column:
     """Exact a - b at scale 9 (Spark would keep only scale 8 for two
     decimal(38,9) operands)."""
     narrow = a.try_cast("decimal(37,9)") - b.try_cast("decimal(37,9)")
-    return F.coalesce(narrow, F.try_subtract(a, b)).cast(MONEY)
+    return F.coalesce(narrow, F.try_subtract(a, b).try_cast(MONEY))  # equal types, or coalesce drops a digit
 
 
 def round_money(col: Column, places: int = 2) -> Column:
@@ -90,14 +92,15 @@ def _rounded_ratio(part: Column, whole: Column, power: int, places: int) -> Colu
     """part x 10^power / whole rounded to ``places``, half away from zero.
 
     The quotient is a whole-number division and its remainder decides the
-    rounding, so no digit is lost at any size. Null when ``whole`` is 0 or the
-    scaled part needs more than 38 digits.
+    rounding, so no digit is lost at any size. Null when ``whole`` is 0, the
+    scaled part needs more than 38 digits or the quotient more than 64 bits.
     """
     digits = power + places + 1
     scaled = part.try_cast(f"decimal({38 - digits},9)") * F.lit(10 ** (power + places)).cast(f"decimal({digits},0)")
     divisor = F.nullif(whole.try_cast("decimal(36,9)"), F.lit(0))
     half_up = F.when(2 * F.abs(scaled % divisor) >= F.abs(divisor), F.signum(scaled) * F.signum(divisor)).otherwise(0)
-    whole_units = F.call_function("div", scaled, divisor) + half_up.cast("bigint")
+    fits = F.abs(scaled).cast("double") < 9.2e18 * F.abs(divisor).cast("double")
+    whole_units = F.when(fits, F.call_function("div", scaled, divisor) + half_up.cast("bigint"))
     return (whole_units.cast("decimal(20,0)") * F.lit(f"{10 ** -places:.{places}f}").cast(f"decimal({places + 1},{places})")).cast(MONEY)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulso import config
@@ -57,3 +57,43 @@ def customer_product_mix(curated: DataFrame) -> DataFrame:
         F.col("_favorito.id_producto").alias("id_favorito"), F.col("_favorito.n").alias("n_favorito"),
         casts.percent_of(F.col("_favorito.n"), F.col("n_flujoeventos")).alias("pct_favorito"),
     )
+
+
+def customer_totals(trades: DataFrame) -> DataFrame:
+    """Per customer: last trade, number of trades and their amount."""
+    return trades.groupBy("id_cliente").agg(
+        F.max("fecreg").alias("ultima"), F.count(F.lit(1)).alias("n_flujoeventos"), F.sum("monto").cast(config.MONEY).alias("monto_total")
+    )
+
+
+def fifth_limits(values: DataFrame, ranges: int = 200) -> DataFrame:
+    """Per ``medida``: ``limites``, the four values of ``valor`` that end its lower fifths.
+
+    Equal values are counted together, and the counts are added up within value
+    ranges that are then chained, so no task puts all values in order.
+    """
+    cuts = F.percentile_approx("valor", [i / ranges for i in range(1, ranges)]).alias("cortes")
+    spread = values.groupBy("medida").agg(cuts, F.count(F.lit(1)).alias("todos"))
+    counts = values.groupBy("medida", "valor").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(spread), "medida")
+    counts = counts.withColumn("rango", F.size(F.filter("cortes", lambda cut: cut < F.col("valor")))).drop("cortes")
+    order = Window.partitionBy("medida").orderBy("rango")
+    earlier = counts.groupBy("medida", "rango").agg(F.sum("n").alias("suyos")).withColumn("antes", F.sum("suyos").over(order) - F.col("suyos"))
+    within = F.sum("n").over(Window.partitionBy("medida", "rango").orderBy("valor"))
+    reached = counts.withColumn("hasta", within).join(F.broadcast(earlier), ["medida", "rango"])
+    ends = [F.min(F.when(5 * (F.col("antes") + F.col("hasta")) >= k * F.col("todos"), F.col("valor"))) for k in range(1, 5)]
+    return reached.groupBy("medida").agg(F.array(*ends).alias("limites"))
+
+
+def customer_segments(totals: DataFrame) -> DataFrame:
+    """Score each customer from 1 (lowest fifth) to 5 by last trade, number of
+    trades and amount. Customers with equal values share a score."""
+    measures = {"recencia": F.unix_micros("ultima"), "frecuencia": F.col("n_flujoeventos"), "valor": F.col("monto_total")}
+    named = [F.struct(F.lit(name).alias("medida"), value.cast(config.MONEY).alias("valor")) for name, value in measures.items()]
+    limits = fifth_limits(totals.select(F.inline(F.array(*named))))
+    every = limits.agg(F.map_from_entries(F.collect_list(F.struct("medida", "limites")))).scalar()
+
+    def score(name: str, value: Column) -> Column:
+        below = F.filter(F.col("_limites")[name], lambda limit: limit < value.cast(config.MONEY))
+        return (1 + F.size(below)).cast("int").alias(name)
+
+    return totals.withColumn("_limites", every).select(*totals.columns, *[score(name, value) for name, value in measures.items()])
