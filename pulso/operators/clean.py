@@ -115,6 +115,12 @@ def dedup_business_key(df: DataFrame, keys=config.BUSINESS_KEY, order=config.SUR
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def traded_keys(raw: DataFrame) -> DataFrame:
+    """The business keys of valid rows, each once: as many as there are clean
+    trades, found without choosing or cleaning up the rows that survive."""
+    return valid_trades(normalize_raw(raw)).select(*config.BUSINESS_KEY).distinct()
+
+
 def clean_trades(raw: DataFrame) -> DataFrame:
     """Normalised, valid, deduplicated trades (the ten cleaned columns)."""
     return dedup_business_key(valid_trades(normalize_raw(raw)))

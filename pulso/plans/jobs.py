@@ -112,7 +112,7 @@ def recent_pulse(spark: SparkSession, data_dir: str, as_of=AS_OF, minutes: int =
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.read_raw(spark, data_dir)
-    return quality.reconcile_counts(raw, cur.curate(raw, AS_OF))
+    return quality.reconcile_counts(raw, clean.traded_keys(raw))
 
 
 def freshness_monitor(
@@ -177,6 +177,22 @@ def price_outliers(spark: SparkSession, data_dir: str, minutes: int = 60, min_tr
     return prices.price_outliers(_curated(spark, data_dir), minutes, min_trades, limit)
 
 
+def arbitrage_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.best_trades(_curated(spark, data_dir))
+
+
+def price_comovement(spark: SparkSession, data_dir: str, min_common: int = 5) -> DataFrame:
+    return prices.price_comovement(price_bars(spark, data_dir), min_common)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total both sources per customer once, then score from the stored totals."""
+    merged = integration.integrate_sources(_curated(spark, data_dir), tables.read_batch_history(spark, data_dir))
+    wh = _warehouse(spark, "customer_segments")
+    storage.replace_table(customers.customer_totals(merged), wh.customers)
+    return customers.customer_segments(storage.read_table(spark, wh.customers))
+
+
 def customer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_product_mix(_curated(spark, data_dir))
 

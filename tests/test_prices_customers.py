@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import statistics
 from bisect import bisect_left
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -14,7 +15,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from pulso.operators import customers, integration, prices, quality
+from pulso.functions import casts
+from pulso.operators import clean, customers, integration, prices, quality
 from pulso.plans import curate
 from pulso.plans.jobs import AS_OF
 from pulso.sources import tables
@@ -140,3 +142,63 @@ def test_feed_outages(spark):
     silences = quality.feed_outages(messages).select("fuente", F.unix_seconds("inicio"), F.unix_seconds("fin"), "minutos_sin_datos").collect()
     start = int(midnight.timestamp())
     assert sorted((feed, a - start, b - start, n) for feed, a, b, n in silences) == [("a", 359, 719, 6), ("b", -200, 160, 6), ("b", 161, 10_000, 163)]
+
+
+def test_best_trades(trades):
+    days = defaultdict(list)
+    for t in trades.collect():
+        days[t.id_producto, t.fecreg.date()].append(t)
+    expected = {}
+    for key, own in days.items():
+        own = sorted(own, key=lambda t: t.fecreg)[:400]
+        pairs = [(b.precio - a.precio, a, b) for a in own for b in own if a.fecreg < b.fecreg]
+        if pairs and len(own) == len(days[key]):
+            gain = min(pairs, key=lambda p: (-p[0], p[2].fecreg, -p[1].fecreg.timestamp()))
+            fall = min(pairs, key=lambda p: (p[0], p[2].fecreg, -p[1].fecreg.timestamp()))
+            expected[key] = (
+                gain[0], gain[1].fecreg, gain[1].precio, gain[2].fecreg, gain[2].precio, fall[0], fall[1].fecreg, fall[2].fecreg
+            )
+    found = {tuple(r[:2]): tuple(r[2:]) for r in prices.best_trades(trades).collect()}
+    assert expected and found == expected
+
+
+def test_price_comovement(trades):
+    closes = defaultdict(dict)
+    for r in prices.price_bars(trades).collect():
+        closes[r.id_producto][r.tramo] = float(r.cierre)
+    hour = dt.timedelta(hours=1)
+    changes = {p: {t: c / own[t - hour] - 1 for t, c in own.items() if t - hour in own} for p, own in closes.items()}
+    expected = {}
+    for a in changes:
+        for b in changes:
+            common = sorted(changes[a].keys() & changes[b].keys())
+            if a < b and len(common) >= 2:
+                x, y = ([changes[p][t] for t in common] for p in (a, b))
+                flat = max(x) - min(x) < 1e-13 or max(y) - min(y) < 1e-13
+                expected[a, b] = (len(common), None if flat else statistics.correlation(x, y))
+    found = {(r.id_a, r.id_b): (r.n_tramos, r.correlacion) for r in prices.price_comovement(prices.price_bars(trades), 2).collect()}
+    assert found.keys() == expected.keys()
+    for key, (n, value) in expected.items():
+        assert found[key][0] == n and (found[key][1] == value or abs(found[key][1] - value) < 1e-9)
+
+
+def test_customer_segments(trades):
+    totals = customers.customer_totals(trades)
+    rows = customers.customer_segments(totals).collect()
+    assert len(rows) == totals.count() and sum(r.n_flujoeventos for r in rows) == trades.count()
+    for score, measure in (("recencia", "ultima"), ("frecuencia", "n_flujoeventos"), ("valor", "monto_total")):
+        values = sorted(r[measure] for r in rows)
+        assert all(r[score] == 1 + 5 * bisect_left(values, r[measure]) // len(rows) for r in rows)
+
+
+def test_large_amounts_keep_their_decimals(spark):
+    price, units = Decimal("1234567890123456.123456789"), 3
+    row = spark.createDataFrame([(price, units, Decimal("9" * 26), 3)], "p decimal(38,9), u long, total decimal(38,9), n long")
+    found = row.select(casts.money_times_units(F.col("p"), F.col("u")), casts.mean_money(F.col("total"), F.col("n"))).first()
+    assert tuple(found) == (Decimal("3703703670370368.370370367"), None)
+
+
+def test_counts_of_clean_trades_need_no_curation(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        raw = tables.read_raw(spark, f"{data_root}/{folder}")
+        assert clean.traded_keys(raw).count() == curate.curate(raw, AS_OF).count()
