@@ -72,6 +72,28 @@ def json_kind(v: Column) -> Column:
     )
 
 
+def value_type(payload: Column, key: Column, x: Column) -> Column:
+    """Type of the member ``x`` under ``key`` of the object ``payload``, by its Spanish name.
+
+    A number is ``entero`` when written with digits and an optional minus only.
+    Those of up to 64 bits are told by their VARIANT type; only longer ones are
+    looked up in the text.
+    """
+    kind = json_kind(x)
+    entries = F.map_entries(F.from_json(payload, "map<string,string>"))
+    written = F.try_element_at(F.filter(entries, lambda e: e["key"] == key), F.lit(-1))["value"]
+    long = F.abs(F.try_variant_get(x, "$", "double")) >= 2.0**63
+    whole = (F.schema_of_variant(x) == "BIGINT") | (long & F.coalesce(written.rlike(r"^-?[0-9]+\z"), F.lit(False)))
+    return (
+        F.when(kind == "number", F.when(whole, "entero").otherwise("decimal"))
+        .when(kind == "string", "texto")
+        .when(kind == "boolean", "booleano")
+        .when(kind == "null", "nulo")
+        .when(kind == "object", "objeto")
+        .otherwise("lista")
+    )
+
+
 def field(v: Column, key: str) -> Column:
     """The member ``key`` of a JSON object as VARIANT; SQL null when absent,
     a VARIANT null when present with JSON null. Keys match exactly."""

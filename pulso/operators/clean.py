@@ -126,39 +126,45 @@ def clean_trades(raw: DataFrame) -> DataFrame:
     return dedup_business_key(valid_trades(normalize_raw(raw)))
 
 
-def curation_rejects(raw: DataFrame) -> DataFrame:
+CHECKS = ("sin_clave", "no_positivo", "genero_invalido")
+
+
+def failed_checks(prefix: str = "") -> list[Column]:
+    """One flag per rule of ``valid_trades``, true where a row breaks it."""
+    return [(~rule(prefix)).alias(name) for name, rule in zip(CHECKS, (has_keys, is_positive, in_domain))]
+
+
+def survivors(rows: DataFrame, prefix: str = "", then: tuple[str, ...] = ()) -> DataFrame:
+    """``fila`` of the row that stands for each business key, among rows that pass all checks.
+
+    Equal rows are told apart by the columns ``then`` and at last by ``fila``.
+    """
+    valid = rows.filter(~(F.col(CHECKS[0]) | F.col(CHECKS[1]) | F.col(CHECKS[2])))
+    order = (*(prefix + c for c in config.SURVIVOR_ORDER), *then, "fila")
+    return dedup_business_key(valid, [prefix + k for k in config.BUSINESS_KEY], order).select("fila")
+
+
+def flagged_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with their number ``fila``, normalised values (``n_...``) and failed checks.
+
+    Store the result before ``curation_rejects`` reads it, so that every reader
+    sees the same numbers.
+    """
+    columns = [F.col(c) for c in config.TRADE_FIELDS]
+    both = raw.select(F.monotonically_increasing_id().alias("fila"), *columns, *normalized_columns(raw, prefix="n_"))
+    return both.select("*", *failed_checks("n_"))
+
+
+def curation_rejects(flagged: DataFrame) -> DataFrame:
     """Every raw row that does not become a curated trade, with the rule
     that removed it.
 
     ``sin_clave``, ``no_positivo`` and ``genero_invalido`` flag failed
     checks on the normalised values; ``duplicado`` marks a valid row whose
-    business key another row wins. Invalid rows never reach a shuffle. The
-    losing duplicates are the valid rows minus one copy of each key's
-    survivor (a multiset difference): the survivor is a per-task top-1 before
-    its shuffle, and the difference counts copies per distinct row, so even a
-    key holding a large share of all rows is combined on each task first.
+    business key another row wins. ``flagged`` is the stored ``flagged_rows``.
+    Rows meet the survivors by their numbers, which no two rows share, so a
+    key that holds a large share of all rows is spread over all tasks.
     """
-    n = "n_"
-    flagged = raw.select(
-        *[F.col(c) for c in config.TRADE_FIELDS],
-        *normalized_columns(raw, prefix=n),
-    ).select(
-        "*",
-        (~has_keys(n)).alias("sin_clave"),
-        (~is_positive(n)).alias("no_positivo"),
-        (~in_domain(n)).alias("genero_invalido"),
-    )
-    raw_cols = list(config.TRADE_FIELDS)
-    flags = ["sin_clave", "no_positivo", "genero_invalido", "duplicado"]
-    bad = F.col("sin_clave") | F.col("no_positivo") | F.col("genero_invalido")
-    invalid = flagged.filter(bad).withColumn("duplicado", F.lit(False))
-    valid = flagged.filter(~bad).drop("sin_clave", "no_positivo", "genero_invalido")
-    w = Window.partitionBy(*[n + k for k in config.BUSINESS_KEY]).orderBy(
-        *[F.col(n + c).asc_nulls_last() for c in config.SURVIVOR_ORDER]
-    )
-    survivors = valid.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    losers = valid.exceptAll(survivors).select(
-        *raw_cols, F.lit(False).alias("sin_clave"), F.lit(False).alias("no_positivo"),
-        F.lit(False).alias("genero_invalido"), F.lit(True).alias("duplicado"),
-    )
-    return invalid.select(*raw_cols, *flags).unionByName(losers)
+    removed = flagged.join(survivors(flagged, "n_"), "fila", "left_anti")
+    passed = ~(F.col(CHECKS[0]) | F.col(CHECKS[1]) | F.col(CHECKS[2]))
+    return removed.select(*config.TRADE_FIELDS, *CHECKS, passed.alias("duplicado"))

@@ -138,6 +138,21 @@ def split_rejects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records.filter(F.col("motivo").isNull()), records.filter(F.col("motivo").isNotNull())
 
 
+def summarize_records(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """``ingest_summary`` from records that are already validated, without reading a body again.
+
+    A usable body has at least one record, so a request without any was refused.
+    """
+    counts = records.groupBy("request_id").agg(
+        F.count("*").alias("recibidos"), F.count_if(F.col("motivo").isNull()).alias("publicados")
+    )
+    status = F.when(F.col("recibidos").isNull(), config.STATUS_BAD_BODY).otherwise(config.STATUS_OK)
+    return requests.select("request_id").join(counts, "request_id", "left").select(
+        "request_id", status.cast("int").alias("status"), "recibidos", "publicados",
+        (F.col("recibidos") - F.col("publicados")).alias("descartados"),
+    )
+
+
 def ingest_summary(requests: DataFrame) -> DataFrame:
     """Per request: status 200 with records received, published and
     discarded, or 400 with null counts for a bad body.

@@ -11,6 +11,7 @@ from pulso.functions import json as jf
 from pulso.operators.fences import fence
 from pulso.sources.tables import RAW_TYPES
 
+MESSAGE_COLUMNS = ("payload", "huella", "ts_ingesta", "fuente")
 DEAD_LETTER_SCHEMA = "payload string, huella string, ts_ingesta timestamp, campos array<string>"
 
 
@@ -27,8 +28,8 @@ def _members(messages: DataFrame) -> DataFrame:
     return members.select("*", *[jf.json_kind(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in config.TRADE_FIELDS])
 
 
-def typed_messages(messages: DataFrame) -> DataFrame:
-    """Messages with the ten typed raw columns and ``campos``, the fields
+def typed_messages(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_COLUMNS) -> DataFrame:
+    """Messages (their columns ``keep``) with the ten typed raw columns and ``campos``, the fields
     that are present, not null and fail to convert (empty when it fits).
 
     Each field is converted from its JSON kind: strings keep JSON strings
@@ -39,7 +40,7 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     staged = _members(messages)
     own = F.col("_own")
     typed = staged.select(
-        "payload", "huella", "ts_ingesta", "fuente",
+        *keep,
         *[F.col(f"_k_{f}") for f in config.TRADE_FIELDS],
         *[
             jf.typed_value(own, F.col(f"_m_{f}"), F.col(f"_k_{f}"), f, RAW_TYPES[f]).cast(RAW_TYPES[f]).alias(f)
@@ -50,7 +51,7 @@ def typed_messages(messages: DataFrame) -> DataFrame:
     fails = [F.when(present[f] & F.col(f).isNull(), F.lit(f)) for f in config.TRADE_FIELDS]
     return fence(
         typed.select(
-            "payload", "huella", "ts_ingesta", "fuente", *config.TRADE_FIELDS,
+            *keep, *config.TRADE_FIELDS,
             F.array_compact(F.array(*fails)).alias("campos"),
         )
     )
@@ -81,6 +82,32 @@ def land_as_strings(messages: DataFrame) -> DataFrame:
     )
 
 
+def payload_schema_drift(messages: DataFrame, expected: tuple[str, ...] = config.TRADE_FIELDS) -> DataFrame:
+    """Per source, which fields its payloads carry, with which JSON types, how often and since when.
+
+    ``expected`` fields that a payload lacks count as ``ausente``. A payload that
+    is no JSON object counts once, as ``invalido`` without a field. Copies of a
+    message count too. There are few different fields and types, so each task
+    sends only some totals.
+    """
+    parsed = fence(messages.select("fuente", "ts_ingesta", "payload", jf.strict_json(F.col("payload")).alias("valor")))
+    members = F.try_variant_get(F.col("valor"), "$", "map<string,variant>")
+    lacking = F.array_except(F.array(*[F.lit(f) for f in expected]), F.map_keys(members))
+    nothing = F.array_repeat(F.lit(None).cast("variant"), F.size(lacking))
+    fields = parsed.select(
+        "fuente", "ts_ingesta", "payload",
+        F.explode_outer(F.map_concat(members, F.map_from_arrays(lacking, nothing))).alias("campo", "valor"),
+    )
+    kind = (
+        F.when(F.col("campo").isNull(), "invalido")
+        .when(F.col("valor").isNull(), "ausente")
+        .otherwise(jf.value_type(F.col("payload"), F.col("campo"), F.col("valor")))
+    )
+    return fields.groupBy("fuente", "campo", kind.alias("tipo")).agg(
+        F.count("*").alias("n_mensajes"), F.min("ts_ingesta").alias("primera"), F.max("ts_ingesta").alias("ultima")
+    )
+
+
 def redelivery_audit(messages: DataFrame) -> DataFrame:
     """Fingerprints delivered more than once, with count and ingest window."""
     return (

@@ -136,7 +136,7 @@ def latest_raw_rows(spark: SparkSession, data_dir: str, k: int = config.LATEST_R
 
 
 def curation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.curation_rejects(tables.read_raw(spark, data_dir))
+    return rf.curation_rejects(spark, tables.read_raw(spark, data_dir), _warehouse(spark, "curation_rejects"))
 
 
 def incoherent_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +263,10 @@ def feed_end_to_end(spark: SparkSession, data_dir: str, as_of=AS_OF, source: str
     return rf.feed_end_to_end(spark, tables.read_requests(spark, data_dir), _warehouse(spark, "feed_end_to_end"), as_of, source)
 
 
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rf.record_lineage(spark, tables.read_requests(spark, data_dir), _warehouse(spark, "record_lineage"))
+
+
 # Messages and landing --------------------------------------------------------
 
 def land_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,6 +287,10 @@ def raw_recovery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_table(spark, wh.raw_text)
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.payload_schema_drift(tables.read_messages(spark, data_dir))
+
+
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.redelivery_audit(tables.read_messages(spark, data_dir))
 

@@ -93,6 +93,14 @@ class Warehouse:
     def records(self) -> str:
         return self.path("registros_webhook")
 
+    @property
+    def lineage(self) -> str:
+        return self.path("rastro_registros")
+
+    @property
+    def flagged(self) -> str:
+        return self.path("eventos_revisados")
+
     @property
     def messages(self) -> str:
         return self.path("mensajes")
@@ -269,7 +277,7 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, wh: Warehouse, sou
     """Write the webhook outputs: messages, rejects and per-request summary.
 
     Records are parsed, validated and fingerprinted once into a staging
-    table; messages and rejects are cheap filters of it.
+    table; messages, rejects and the summary are read from it.
     """
     records = ingest.exploded(ingest.parse_bodies(requests))
     staged = records.select(
@@ -285,7 +293,7 @@ def ingest_requests(spark: SparkSession, requests: DataFrame, wh: Warehouse, sou
     )
     storage.replace_table(messages, wh.messages)
     storage.replace_table(table.filter(F.col("motivo").isNotNull()).select("request_id", "posicion", "motivo", "record"), wh.rejects)
-    storage.replace_table(ingest.ingest_summary(requests), wh.summary)
+    storage.replace_table(ingest.summarize_records(requests, table), wh.summary)
 
 
 def land_messages(spark: SparkSession, messages: DataFrame, wh: Warehouse, batch_id: str) -> None:
@@ -298,6 +306,49 @@ def land_messages(spark: SparkSession, messages: DataFrame, wh: Warehouse, batch
     )
 
 
+def curation_rejects(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> DataFrame:
+    """The raw rows that do not reach curated, and why. Rows are normalised once, into a stored table."""
+    storage.replace_table(clean.flagged_rows(raw), wh.flagged)
+    return clean.curation_rejects(storage.read_table(spark, wh.flagged))
+
+
+def record_lineage(spark: SparkSession, requests: DataFrame, wh: Warehouse) -> DataFrame:
+    """Where each webhook record ended on its way to the curated table, and why.
+
+    ``destino`` is ``rechazado`` (refused by the webhook; ``detalle`` has the
+    reason), ``no_cargado`` (does not fit the raw table; the fields),
+    ``descartado`` (dropped by cleaning; the failed checks), ``duplicado``
+    (another record stands for its business key) or ``curado``. Of equal records
+    the first to arrive is the curated one.
+
+    All stages run over a record in one pass, into a stored table. Only the
+    choice among records with one business key needs a shuffle.
+    """
+    source = ("request_id", "posicion", "recibido_en", "motivo")
+    records = ingest.exploded(ingest.parse_bodies(requests))
+    sent = records.select(*source, F.when(F.col("motivo").isNull(), F.to_json("record")).alias("payload"))
+    landed = landing.typed_messages(sent, keep=source)
+    cleaned = landed.select(*source, "campos", *clean.normalized_columns(landed))
+    numbered = cleaned.select(F.monotonically_increasing_id().alias("fila"), "*", *clean.failed_checks())
+    storage.replace_table(numbered, wh.lineage)
+
+    traced = storage.read_table(spark, wh.lineage)
+    published = traced.filter(F.col("motivo").isNull() & (F.size("campos") == 0))
+    curated = clean.survivors(published, then=("recibido_en", "request_id", "posicion")).withColumn("curado", F.lit(True))
+    failed = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in clean.CHECKS]))
+    steps = [
+        (F.col("motivo").isNotNull(), "rechazado", F.array("motivo")),
+        (F.size("campos") > 0, "no_cargado", F.col("campos")),
+        (F.size(failed) > 0, "descartado", failed),
+        (F.col("curado").isNull(), "duplicado", failed),
+        (F.lit(True), "curado", failed),
+    ]
+    ends = F.coalesce(*[F.when(here, F.struct(F.lit(name).alias("destino"), why.alias("detalle"))) for here, name, why in steps])
+    return traced.join(curated, "fila", "left").select("request_id", "posicion", ends.alias("fin")).select(
+        "request_id", "posicion", "fin.destino", "fin.detalle"
+    )
+
+
 def feed_end_to_end(
     spark: SparkSession,
     requests: DataFrame,

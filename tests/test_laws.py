@@ -152,9 +152,9 @@ def test_redelivery_stream(spark, sf0001, scratch):
     assert storage.read_table(spark, out).count() == got.count()
 
 
-def test_curation_rejects_law(spark, sf001):
+def test_curation_rejects_law(spark, sf001, scratch):
     raw = tables.read_raw(spark, sf001)
-    rejects = curate.clean.curation_rejects(raw)
+    rejects = rf.curation_rejects(spark, raw, rf.Warehouse(scratch))
     assert rejects.count() == raw.count() - curate.curate(raw, AS_OF).count()
     dup = rejects.filter("duplicado")
     assert dup.filter("sin_clave or no_positivo or genero_invalido").count() == 0
