@@ -9,7 +9,9 @@ in a row (``i d i o t``) are read as one word.
 Labels tell which texts are toxic, not which of their words. A support vector
 machine on Nystrom features therefore alternates: it is trained to separate the
 most suspicious words of toxic texts from words of other texts, then picks the
-most suspicious words anew. A text scores by its two worst words.
+most suspicious words anew. A text scores by its two worst words, a long one by its
+worst word in 200: the more words a text has, the more of them look like insults
+by chance.
 
 Because the kernel is a product of subsequence weights, the trained machine
 folds into one weight per subsequence; scoring a text is a pass over its letters.
@@ -41,8 +43,10 @@ MAX_EXAMPLES = 1_000
 LANDMARKS = 500
 RIDGE = 0.3
 ROUNDS = 3
-#: Words taken from each toxic text, and words of other texts besides their worst.
+#: Worst words that speak for a text: at least so many, and one for so many words.
 WITNESSES = 2
+WORDS_PER_WITNESS = 200
+#: Words of other texts that the machine learns from, besides their worst.
 NEGATIVES = 10_000
 #: How many times more often toxic texts must have a word before it can be an insult.
 SUSPICIOUS = 2.5
@@ -125,18 +129,14 @@ def word_scores(text: Letters, weights: np.ndarray) -> np.ndarray:
 
 
 def worst(scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Mean score of each text's two worst words; a missing or harmless word counts 0."""
-    found = np.zeros(len(bounds) - 1)
-    full = np.flatnonzero(np.diff(bounds))
-    if len(full):
-        scores, first = np.append(scores, 0.0), bounds[full]
-        sizes = np.diff(np.append(first, bounds[-1]))
-        top = np.maximum.reduceat(scores[:-1], first)
-        at = np.flatnonzero(scores[:-1] == np.repeat(top, sizes))
-        texts = np.searchsorted(first, at, "right") - 1
-        scores[at[np.unique(texts, return_index=True)[1]]] = -np.inf
-        found[full] = (np.maximum(top, 0) + np.maximum(np.maximum.reduceat(scores[:-1], first), 0)) / 2
-    return found
+    """Mean score of each text's worst words; a missing or harmless word counts 0."""
+    sizes = np.diff(bounds)
+    most = np.maximum(WITNESSES, -(-sizes // WORDS_PER_WITNESS))
+    bad = np.flatnonzero(scores > 0)
+    text = np.searchsorted(bounds, bad, "right") - 1
+    ranked = scores[bad[np.lexsort((-scores[bad], text))]]
+    taken = np.arange(len(bad)) - np.searchsorted(text, text) < most[text]
+    return np.bincount(text[taken], ranked[taken], len(sizes)) / most
 
 
 def machine(features: np.ndarray, toxic: np.ndarray, ridge: float = RIDGE) -> np.ndarray:

@@ -89,6 +89,26 @@ def test_insults_are_found_in_disguise(spark, docs):
     assert toxicity.score_toxicity(docs, model, ["doc_id"]).filter("score is null").count() == 0
 
 
+def test_texts_score_by_their_share_of_worst_words():
+    rng = np.random.default_rng(3)
+    sizes = [0, 1, 2, 3, 399, 400, 401, 0, 2500, 0]
+    texts = [np.round(rng.normal(size=n), 1) for n in sizes]
+    found = toxicity.worst(np.concatenate(texts), np.cumsum([0, *sizes]))
+    for text, score in zip(texts, found):
+        most = max(2, -(-len(text) // 200))
+        assert score == pytest.approx(sum(x for x in sorted(text)[-most:] if x > 0) / most)
+    assert len(toxicity.worst(np.zeros(0), np.zeros(1, int))) == 0
+
+
+def test_long_clean_texts_may_hold_a_suspicious_word_or_two(spark):
+    """Made-up insults: two in a short text are toxic, two in a book are chance."""
+    rows = [(prose(EN, 50, i) + (" blorfnak so quizzup" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(90)]
+    model = toxicity.learn(spark.createDataFrame(rows, "text string, label int"))
+    texts = [(prose(EN, n, 7) + " blorfnak so quizzup" * times, toxic) for n, times, toxic in ((60, 1, True), (5000, 1, False), (5000, 60, True))]
+    scored = toxicity.score_toxicity(spark.createDataFrame(texts, "text string, toxic boolean"), model, ["toxic"]).collect()
+    assert [(r.score >= 0.5) == r.toxic for r in scored] == [True] * 3
+
+
 def test_near_duplicates_share_a_class(docs, none):
     found = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicates.near_duplicates(docs).collect()}
     assert found[7] == found[100] == found[101] == (7, 3) and found[3] == (3, 2)
