@@ -71,7 +71,7 @@ def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _refreshed(spark, data_dir, "minute_mart")
-    return storage.read_table(spark, wh.minute_mart)
+    return storage.read_table(spark, wh.minute_mart).select(*marts.MINUTE_MART_COLUMNS)
 
 
 def audited_refresh(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:

@@ -54,16 +54,8 @@ class Warehouse:
         return self.path("mart_flujo_minuto")
 
     @property
-    def product_pieces(self) -> str:
-        return self.path("piezas_instrumento")
-
-    @property
-    def payment_pieces(self) -> str:
-        return self.path("piezas_forma_pago")
-
-    @property
-    def minute_pieces(self) -> str:
-        return self.path("piezas_flujo_minuto")
+    def mart_pieces(self) -> str:
+        return self.path("piezas_marts")
 
     @property
     def audit(self) -> str:
@@ -124,39 +116,23 @@ def write_curated(curated: DataFrame, wh: Warehouse) -> None:
     storage.replace_table(curated, wh.curated, cur.CURATED_PARTITION, cur.CURATED_CLUSTER)
 
 
-def _mart_pieces(curated: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per-date pieces of the three marts: counts, sums, extremes and
-    moments that merge exactly across dates."""
-    product = marts.product_partials(curated, ("fecha",))
-    payment = marts.payment_partials(curated, ("fecha",))
-    minute = marts.minute_mart(curated).withColumn("fecha", time.utc_date(F.col("minuto")))
-    return product, payment, minute
-
+def _write_marts(spark: SparkSession, wh: Warehouse, curated: DataFrame, write) -> None:
+    """Write the marts of the dates in ``curated`` with ``write``, then merge the small ones.
 
-def build_marts(spark: SparkSession, wh: Warehouse) -> None:
-    """Rebuild the marts and their per-date pieces from the written curated
-    table. The product mart is aggregated directly (its standard deviation
-    exactly as one pass gives it); the payment and minute marts are merged
-    from their pieces, which is exact and saves two scans of curated."""
-    written = storage.read_table(spark, wh.curated)
-    storage.replace_table(marts.product_mart(written), wh.product_mart)
-    product, payment, minute = _mart_pieces(written)
-    storage.replace_table(product, wh.product_pieces, ("fecha",))
-    storage.replace_table(payment, wh.payment_pieces, ("fecha",))
-    storage.replace_table(minute, wh.minute_pieces, ("fecha",))
-    _payment_and_minute_from_pieces(spark, wh)
-
-
-def _payment_and_minute_from_pieces(spark: SparkSession, wh: Warehouse) -> None:
-    storage.replace_table(marts.merge_payment_partials(storage.read_table(spark, wh.payment_pieces)), wh.payment_mart)
-    storage.replace_table(storage.read_table(spark, wh.minute_pieces).select(*marts.MINUTE_MART_COLUMNS), wh.minute_mart)
+    One scan gives pieces per date, product and payment method: counts, sums,
+    extremes and moments that merge exactly into both the product and the payment
+    mart. The minute mart, the only large one, is stored by date itself.
+    """
+    write(marts.product_partials(curated, ("fecha", "forma_pago")), wh.mart_pieces, ("fecha",))
+    write(marts.minute_mart(curated).withColumn("fecha", time.utc_date(F.col("minuto"))), wh.minute_mart, ("fecha",))
+    pieces = storage.read_table(spark, wh.mart_pieces)
+    storage.replace_table(marts.merge_product_partials(pieces), wh.product_mart)
+    storage.replace_table(marts.merge_payment_partials(pieces), wh.payment_mart)
 
 
-def _marts_from_pieces(spark: SparkSession, wh: Warehouse) -> None:
-    """Replace the marts by merging their per-date pieces, which are as
-    small as the marts themselves."""
-    storage.replace_table(marts.merge_product_partials(storage.read_table(spark, wh.product_pieces)), wh.product_mart)
-    _payment_and_minute_from_pieces(spark, wh)
+def build_marts(spark: SparkSession, wh: Warehouse) -> None:
+    """Rebuild the marts from the written curated table."""
+    _write_marts(spark, wh, storage.read_table(spark, wh.curated), storage.replace_table)
 
 
 def refresh(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, dim: DataFrame | None = None) -> None:
@@ -216,14 +192,14 @@ def audited_refresh(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, d
 
 def incremental_refresh(spark: SparkSession, new_raw: DataFrame, wh: Warehouse, as_of, dim: DataFrame | None = None) -> None:
     """Bring curated up to date with ``new_raw`` by rebuilding only the
-    event dates it touches, then rebuild the marts.
+    event dates it touches, in curated and in the marts.
 
     A date is touched when a new row, once normalised, has an event time on
     it. Its curated rows are re-ranked together with the new valid rows;
     since the survivor of a business key is the minimum under a total
     order, and the key holds the event time, this equals a full rebuild.
-    Only the touched date folders of curated, and of the marts' per-date
-    pieces, are read and written; the marts are merged from the pieces.
+    Only the touched date folders of curated, of the minute mart and of the
+    pieces of the other marts are read and written.
     """
     normalized = clean.normalize_raw(new_raw)
     touched = normalized.filter(F.col("fecreg").isNotNull()).select(time.utc_date(F.col("fecreg")).alias("fecha")).distinct()
@@ -234,15 +210,11 @@ def incremental_refresh(spark: SparkSession, new_raw: DataFrame, wh: Warehouse,
     merged = clean.dedup_business_key(old.unionByName(clean.valid_trades(normalized)))
     rebuilt = cur.curate_clean(merged, as_of, dim)
     storage.overwrite_partitions(rebuilt, wh.curated, cur.CURATED_PARTITION, cur.CURATED_CLUSTER)
-    if not storage.table_exists(spark, wh.product_pieces):
+    if not storage.table_exists(spark, wh.mart_pieces):
         build_marts(spark, wh)
         return
-    # Only the touched dates' mart pieces are recomputed, from their curated
-    # folders; the marts are then merged from the pieces.
     current = storage.read_table(spark, wh.curated).join(touched, "fecha", "left_semi")
-    for table, piece in zip((wh.product_pieces, wh.payment_pieces, wh.minute_pieces), _mart_pieces(current)):
-        storage.overwrite_partitions(piece, table, ("fecha",))
-    _marts_from_pieces(spark, wh)
+    _write_marts(spark, wh, current, storage.overwrite_partitions)
 
 
 def _curated(spark: SparkSession, wh: Warehouse, as_of) -> DataFrame:

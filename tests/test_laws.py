@@ -65,7 +65,9 @@ def test_incremental_equals_full(spark, sf0001, scratch):
         assert r["cargado_en"].replace(tzinfo=UTC) == (AS_OF if r["fecha"] in touched else T0)
     assert same_rows(storage.read_table(spark, wh.product_mart), marts.product_mart(full))
     assert same_rows(storage.read_table(spark, wh.payment_mart), marts.payment_mart(full))
-    assert same_rows(storage.read_table(spark, wh.minute_mart), marts.minute_mart(full))
+    minutes = storage.read_table(spark, wh.minute_mart)  # stored by date
+    assert same_rows(minutes.drop("fecha"), marts.minute_mart(full))
+    assert minutes.filter(F.to_date("minuto") != F.col("fecha")).isEmpty()
     before = [sorted(map(tuple, storage.read_table(spark, wh.curated).collect()), key=repr)]
     rf.incremental_refresh(spark, new.limit(0), wh, AS_OF)
     assert sorted(map(tuple, storage.read_table(spark, wh.curated).collect()), key=repr) == before[0]
