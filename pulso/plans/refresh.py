@@ -110,10 +110,15 @@ class Warehouse:
         return self.path("operaciones_integradas")
 
 
-def write_curated(curated: DataFrame, wh: Warehouse) -> None:
-    """Replace the curated table: partitioned by event date, clustered by
-    product and payment method."""
-    storage.replace_table(curated, wh.curated, cur.CURATED_PARTITION, cur.CURATED_CLUSTER)
+def write_curated(clean_rows: DataFrame, wh: Warehouse, as_of, dim: DataFrame | None = None, write=storage.replace_table) -> None:
+    """Store cleaned trades in the curated table with ``write``: partitioned by
+    event date, clustered by product and payment method.
+
+    Only the cleaned columns, date and sector are shuffled to the date folders;
+    the other columns are computed where the rows are written.
+    """
+    dated = cur.add_sector(clean_rows, dim).withColumn("fecha", time.utc_date(F.col("fecreg")))
+    write(dated, wh.curated, cur.CURATED_PARTITION, cur.CURATED_CLUSTER, lambda rows: cur.complete_trades(rows, as_of))
 
 
 def _write_marts(spark: SparkSession, wh: Warehouse, curated: DataFrame, write) -> None:
@@ -142,7 +147,7 @@ def refresh(spark: SparkSession, raw: DataFrame, wh: Warehouse, as_of, dim: Data
     on the same raw gives the same tables and readers never see a partial
     one.
     """
-    write_curated(cur.curate(raw, as_of, dim), wh)
+    write_curated(clean.clean_trades(raw), wh, as_of, dim)
     build_marts(spark, wh)
 
 
@@ -202,18 +207,14 @@ def incremental_refresh(spark: SparkSession, new_raw: DataFrame, wh: Warehouse,
     pieces of the other marts are read and written.
     """
     normalized = clean.normalize_raw(new_raw)
-    touched = normalized.filter(F.col("fecreg").isNotNull()).select(time.utc_date(F.col("fecreg")).alias("fecha")).distinct()
-    existing = storage.read_table(spark, wh.curated)
-    # One row per calendar day at most, which prunes the curated scan to the
-    # touched date folders.
-    old = existing.join(touched, "fecha", "left_semi").select(*cur.CLEAN_COLUMNS)
+    touched = cur.on_dates_of(normalized)
+    old = storage.read_table(spark, wh.curated).filter(touched).select(*cur.CLEAN_COLUMNS)
     merged = clean.dedup_business_key(old.unionByName(clean.valid_trades(normalized)))
-    rebuilt = cur.curate_clean(merged, as_of, dim)
-    storage.overwrite_partitions(rebuilt, wh.curated, cur.CURATED_PARTITION, cur.CURATED_CLUSTER)
+    write_curated(merged, wh, as_of, dim, storage.overwrite_partitions)
     if not storage.table_exists(spark, wh.mart_pieces):
         build_marts(spark, wh)
         return
-    current = storage.read_table(spark, wh.curated).join(touched, "fecha", "left_semi")
+    current = storage.read_table(spark, wh.curated).filter(touched)
     _write_marts(spark, wh, current, storage.overwrite_partitions)
 
 

@@ -257,13 +257,11 @@ def update_marts(spark: SparkSession, batch: DataFrame, state: MartState, dim: D
     rewritten. Survivors have the columns of the live view. Re-running a batch
     changes nothing.
     """
-    candidates = clean.dedup_business_key(clean.valid_trades(clean.normalize_raw(batch)))
+    valid = clean.valid_trades(clean.normalize_raw(batch))
+    candidates = clean.dedup_business_key(valid)
     merged = candidates
     if storage.table_exists(spark, state.survivors):
-        # One row per calendar day at most, which prunes the survivors scan to
-        # the touched date folders.
-        touched = candidates.select(time.utc_date(F.col("fecreg")).alias("fecha")).distinct()
-        old = storage.read_table(spark, state.survivors).join(touched, "fecha", "left_semi").select(*cur.CLEAN_COLUMNS)
+        old = storage.read_table(spark, state.survivors).filter(cur.on_dates_of(valid)).select(*cur.CLEAN_COLUMNS)
         merged = clean.dedup_business_key(old.unionByName(candidates))
     # The touched dates' new survivors feed all writes.
     live = cur.enrich_trades(merged, dim, minute=True).select(*cur.LIVE_COLUMNS).persist()

@@ -4,6 +4,7 @@ restarts, audit states and table commits."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -73,6 +74,35 @@ def test_incremental_equals_full(spark, sf0001, scratch):
     assert sorted(map(tuple, storage.read_table(spark, wh.curated).collect()), key=repr) == before[0]
 
 
+def test_incremental_reads_only_touched_dates(spark, scratch):
+    def trade(customer, day):  # made up for the test
+        return (customer, "Ana", "M", "7", "Meta", 2.0, 3, 6.0, "credito", dt.datetime(2026, 2, day, 12, tzinfo=UTC))
+
+    wh = rf.Warehouse(scratch)
+    rf.refresh(spark, spark.createDataFrame([trade("1", 3), trade("1", 4)], RAW_SCHEMA), wh, T0)
+    # Deliberately spoilt for the test: any scan of the other date now fails.
+    for spoilt in glob.glob(f"{wh.curated}/data/fecha=2026-02-03/*/*.parquet"):
+        with open(spoilt, "wb") as file:
+            file.write(b"not a table")
+    rf.incremental_refresh(spark, spark.createDataFrame([trade("2", 4)], RAW_SCHEMA), wh, AS_OF)
+    got = storage.read_table(spark, wh.curated).filter("fecha = '2026-02-04'")
+    assert sorted(r["id_cliente"] for r in got.collect()) == [1, 2]
+    assert storage.read_table(spark, wh.product_mart).first()["n_flujoeventos"] == 3
+
+
+def test_columns_completed_after_the_shuffle(spark, scratch):
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "k int, p string")
+
+    def doubled(df):
+        return df.select("k", (F.col("k") * 2).alias("twice"), "p")
+
+    storage.replace_table(rows, f"{scratch}/t", ("p",), complete=doubled)
+    storage.overwrite_partitions(spark.createDataFrame([(5, "y")], rows.schema), f"{scratch}/t", ("p",), complete=doubled)
+    table = storage.read_table(spark, f"{scratch}/t")
+    assert table.columns == ["k", "twice", "p"]
+    assert sorted(map(tuple, table.collect())) == [(1, 2, "x"), (5, 10, "y")]
+
+
 def test_storage_commits(spark, scratch):
     root = f"{scratch}/t"
     a = spark.createDataFrame([(1, "x"), (2, "y")], "k int, p string")
